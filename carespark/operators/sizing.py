@@ -1,0 +1,23 @@
+"""Broadcast only what is proven small.
+
+``broadcast_checked`` counts at most ``max_rows + 1`` rows of a dimension before hinting a
+broadcast. A table above the bound is returned unhinted, so the planner falls back to a
+shuffled join instead of shipping an unbounded table to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` as is."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
