@@ -1,0 +1,77 @@
+"""Keyed current-state tables kept as committed snapshots.
+
+A target folder holds numbered snapshots, each with the current row per key and the set of
+``(key, version)`` pairs seen so far, plus a commit log. A merge reads the newest committed
+snapshot below its own number, combines it with the incoming rows, writes the next snapshot and
+only then appends its number to the log. A job stopped mid-write leaves an uncommitted snapshot
+that the next run overwrites, so a restart ends in the same table; merging the same rows again
+yields the same content.
+
+Rules of the merge: the row with the greatest version wins whatever the arrival order, rows
+equal in key and version are copies, and ``count_col`` counts the distinct versions seen.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carespark.operators.versions import latest_version
+
+
+def _commits(target: str) -> str:
+    return f"{target}/commits"
+
+
+def _snapshot(target: str, version: int) -> str:
+    return f"{target}/snapshots/v={version}"
+
+
+def committed_versions(spark: SparkSession, target: str) -> list[int]:
+    try:
+        rows = spark.read.schema("version long").json(_commits(target)).distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(int(r["version"]) for r in rows)
+
+
+def latest_committed(spark: SparkSession, target: str, below: int | None = None) -> int | None:
+    versions = [v for v in committed_versions(spark, target) if below is None or v < below]
+    return versions[-1] if versions else None
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    """The current table of the newest committed snapshot."""
+    version = latest_committed(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no committed snapshot under {target}")
+    return spark.read.parquet(f"{_snapshot(target, version)}/current")
+
+
+def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_col: str,
+          count_col: str, version: int | None = None) -> int:
+    """Merge ``rows`` into the keyed table at ``target``; returns the snapshot number written."""
+    if version is None:
+        last = latest_committed(spark, target)
+        version = (last or 0) + 1
+    previous = latest_committed(spark, target, below=version)
+    incoming_seen = rows.select(key, version_col).where(F.col(version_col).isNotNull()).distinct()
+    columns = [c for c in rows.columns if c != count_col]
+    if previous is None:
+        seen = incoming_seen
+        candidates = rows.select(*columns)
+    else:
+        base = _snapshot(target, previous)
+        seen = spark.read.parquet(f"{base}/seen").unionByName(incoming_seen).distinct()
+        old = spark.read.parquet(f"{base}/current").select(*columns)
+        candidates = old.unionByName(rows.select(*columns))
+    out = _snapshot(target, version)
+    seen.write.mode("overwrite").parquet(f"{out}/seen")
+    counts = spark.read.parquet(f"{out}/seen").groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    current = (latest_version(candidates, key, version_col).join(counts, key, "left")
+               .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long")))
+    current.write.mode("overwrite").parquet(f"{out}/current")
+    spark.createDataFrame([(version,)], "version long").coalesce(1) \
+        .write.mode("append").json(_commits(target))
+    return version
