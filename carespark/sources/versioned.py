@@ -50,8 +50,12 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_col: str,
-          count_col: str, version: int | None = None) -> int:
-    """Merge ``rows`` into the keyed table at ``target``; returns the snapshot number written."""
+          count_col: str, version: int | None = None, partition_by: list[str] | None = None) -> int:
+    """Merge ``rows`` into the keyed table at ``target``; returns the snapshot number written.
+
+    ``partition_by`` lays the current table out in folders by those columns, so readers that
+    filter on them skip whole partitions.
+    """
     if version is None:
         last = latest_committed(spark, target)
         version = (last or 0) + 1
@@ -71,7 +75,10 @@ def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_c
     counts = spark.read.parquet(f"{out}/seen").groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     current = (latest_version(candidates, key, version_col).join(counts, key, "left")
                .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long")))
-    current.write.mode("overwrite").parquet(f"{out}/current")
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{out}/current")
     spark.createDataFrame([(version,)], "version long").coalesce(1) \
         .write.mode("append").json(_commits(target))
     return version
