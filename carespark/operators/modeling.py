@@ -116,10 +116,16 @@ def assign_folds(train: DataFrame, folds: int = 3) -> DataFrame:
 DEFAULT_GRID = [GbtParams(d, t, s) for d in (3, 5) for t in (50, 100) for s in (0.05, 0.1)]
 
 
-def cross_validate(train: DataFrame, grid: list[GbtParams] = DEFAULT_GRID, folds: int = 3,
-                   parallelism: int = 4) -> list[dict]:
-    """Fold AUCs and recall per candidate; statistics are refit on each fold's training part."""
-    with_folds = assign_folds(train, folds).cache()
+def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams] = DEFAULT_GRID,
+                   folds: int = 3, parallelism: int = 8) -> list[dict]:
+    """Fold AUCs and recall per candidate; statistics are refit on each fold's training part.
+
+    The fold assignment is written once under ``work_dir`` so every candidate, fitted in
+    parallel threads, reads the same rows and the lineage of each fit starts at that table.
+    """
+    spark = train.sparkSession
+    assign_folds(train, folds).write.mode("overwrite").parquet(f"{work_dir}/folds")
+    with_folds = spark.read.parquet(f"{work_dir}/folds")
     fold_stats = {}
     for k in range(folds):
         fit_rows = with_folds.where(F.col("fold") != k)
@@ -141,7 +147,6 @@ def cross_validate(train: DataFrame, grid: list[GbtParams] = DEFAULT_GRID, folds
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, grid))
-    with_folds.unpersist()
     best = sorted(results, key=lambda r: (-round(r["mean_roc_auc"], 12), r["num_trees"],
                                           r["max_depth"], r["step_size"]))[0]
     for r in results:

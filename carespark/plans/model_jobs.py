@@ -102,7 +102,8 @@ def tune_dropout_model(spark, root, home=None, grid=None):
     """Cross-validate candidates on the train part, refit the best on it and save it."""
     home = home or default_home(spark, root) + "_tuned"
     rows = training_rows(spark, root)
-    results = M.cross_validate(rows.where(F.col("split") == "train"), grid or M.DEFAULT_GRID)
+    results = M.cross_validate(rows.where(F.col("split") == "train"), f"{home}/cv",
+                               grid or M.DEFAULT_GRID)
     best = next(r for r in results if r["best"])
     model = M.fit_model(rows.where(F.col("split") == "train"),
                         M.GbtParams(best["max_depth"], best["num_trees"], best["step_size"]))
