@@ -82,3 +82,26 @@ def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_c
     spark.createDataFrame([(version,)], "version long").coalesce(1) \
         .write.mode("append").json(_commits(target))
     return version
+
+
+def add_to_totals(spark: SparkSession, target: str, deltas: DataFrame, keys: list[str],
+                  values: list[str], version: int) -> int:
+    """Add ``deltas`` (summed by ``keys``) to the totals of the newest committed snapshot below
+    ``version`` and commit the result as snapshot ``version``; a replay rewrites the same one."""
+    previous = latest_committed(spark, target, below=version)
+    parts = deltas.select(*keys, *values)
+    if previous is not None:
+        parts = spark.read.parquet(f"{_snapshot(target, previous)}/totals").select(*keys, *values) \
+            .unionByName(parts)
+    totals = parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    totals.write.mode("overwrite").parquet(f"{_snapshot(target, version)}/totals")
+    spark.createDataFrame([(version,)], "version long").coalesce(1) \
+        .write.mode("append").json(_commits(target))
+    return version
+
+
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    version = latest_committed(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no committed totals under {target}")
+    return spark.read.parquet(f"{_snapshot(target, version)}/totals")
