@@ -8,6 +8,7 @@ test or a local script) decides where scratch data lives.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,22 @@ def local_session(app_name: str = "carespark", cores: int = 8, shuffle_partition
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``."""
+    """The shared folder for checkpoints and written tables, from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting gets a private temporary folder; a cluster session
+    without it is an error, since executors must all see the folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="carespark-"))
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
             "that write intermediate tables, models or stream checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -1,9 +1,10 @@
 """Training, saving and exporting the boosted-tree dropout model with MLlib.
 
-The saved ``PipelineModel`` has two stages: ``ParticipantFeatures`` (cleaning rules plus the
-fitted imputation, scaling and encoding statistics, kept as a JSON parameter) and MLlib's
-``GBTClassificationModel``. Loading it therefore reproduces the whole path from current form
-records to probabilities. Classes are balanced with per-row weights ``n / (2 x class size)``.
+The saved ``PipelineModel`` has three named stages: ``ClinicalRules`` (normalization, clamping,
+visit dependency and missingness flags), ``FeatureEncoder`` (the fitted imputation, scaling and
+encoding statistics, kept as a JSON parameter) and MLlib's ``GBTClassificationModel``. Loading
+it reproduces the whole path from current form records to probabilities, and each step can be
+fetched by name with ``stage``. Classes are balanced with weights ``n / (2 x class size)``.
 """
 
 from __future__ import annotations
@@ -30,8 +31,18 @@ THRESHOLD = 0.30
 SEED = 42
 
 
-class ParticipantFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Clean current form records and add the ``features`` vector from fitted statistics."""
+class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Normalize form records and apply the clinical consistency rules and missingness flags.
+
+    It fits nothing and leaves its input unchanged; absent columns are skipped.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return P.clean(P.normalize_records(dataset))
+
+
+class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Add the ``features`` vector (imputed, scaled, one-hot) from fitted statistics."""
 
     stats = Param(Params._dummy(), "stats", "fitted feature statistics as JSON",
                   typeConverter=TypeConverters.toString)
@@ -43,11 +54,23 @@ class ParticipantFeatures(Transformer, DefaultParamsReadable, DefaultParamsWrita
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         stats = FeatureStats.from_json(self.getOrDefault(self.stats))
-        cleaned = P.clean(P.normalize_records(dataset))
-        return with_features(cleaned, stats, "_feature_array") \
+        return with_features(dataset, stats, "_feature_array") \
             .withColumn("features", array_to_vector("_feature_array")).drop("_feature_array")
 
 
+def build_pipeline(stages: list) -> Pipeline:
+    """Compose steps that offer ``fit``/``transform`` into one pipeline."""
+    return Pipeline(stages=list(stages))
+
+
+def stage(model: PipelineModel, name: str):
+    """Fetch a fitted step by its class name, e.g. ``ClinicalRules`` or ``GBTClassificationModel``."""
+    for step in model.stages:
+        if type(step).__name__ == name:
+            return step
+    raise KeyError(f"no stage named {name}")
+
+
 @dataclass
 class GbtParams:
     max_depth: int = 3
@@ -63,15 +86,14 @@ def weighted(train: DataFrame, label: str = "dropout") -> DataFrame:
 
 def fit_model(train: DataFrame, params: GbtParams, stats: FeatureStats | None = None) -> PipelineModel:
     """Fit statistics (on ``train`` only, unless given) and the weighted GBT classifier."""
-    cleaned_train = P.clean(P.normalize_records(train))
-    stats = stats or fit_feature_stats(cleaned_train)
-    features = ParticipantFeatures(stats.to_json())
+    rules = ClinicalRules()
+    stats = stats or fit_feature_stats(rules.transform(train))
+    features = FeatureEncoder(stats.to_json())
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxDepth=params.max_depth, maxIter=params.num_trees,
                         stepSize=params.step_size, seed=SEED, maxBins=64)
     rows = weighted(train).withColumn("label", F.col("dropout").cast("double"))
-    pipeline = Pipeline(stages=[features, gbt])
-    return pipeline.fit(rows)
+    return build_pipeline([rules, features, gbt]).fit(rows)
 
 
 def probability_of_dropout(model: PipelineModel, rows: DataFrame) -> DataFrame:

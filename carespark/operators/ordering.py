@@ -4,6 +4,11 @@
 range-partition on the order, sort inside each partition, and add per-partition offsets taken
 from a table with one row per partition (broadcast; its size is the partition count). Every
 task handles one key range, so the work spreads over the cluster at any size.
+
+Range bounds come from sampling the input, and shuffle reads arrive in no fixed order, so two
+evaluations of the same range partitioning can cut at different keys. The partitioned rows are
+therefore checkpointed once (to the shared checkpoint folder) and both the offsets and the
+per-row positions are read from that one copy.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.config import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -26,10 +33,12 @@ def _ranged(df: DataFrame, order: Sequence[Column], num_partitions: int | None)
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return ranged.withColumn("_mid", mid).withColumns({
+    positioned = ranged.withColumn("_mid", mid).withColumns({
         "_pid": F.shiftright(F.col("_mid"), _LOCAL_BITS),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     }).drop("_mid")
+    shared_dir(df.sparkSession)
+    return positioned.checkpoint(eager=True)
 
 
 def _offsets(ranged: DataFrame, sums: dict[str, Column]) -> DataFrame:

@@ -26,9 +26,13 @@ from carespark.sources.sinks import write_table
 from carespark.sources.tables import read_enrollments, read_participant_records
 
 
+# Saved-model layout; a new layout gets a new default folder instead of reading old models.
+MODEL_LAYOUT = "v2"
+
+
 def default_home(spark: SparkSession, root: str) -> str:
     digest = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/carespark/dropout_model/{digest}"
+    return f"{shared_dir(spark)}/carespark/dropout_model_{MODEL_LAYOUT}/{digest}"
 
 
 def current_records(spark, root) -> DataFrame:

@@ -44,3 +44,9 @@ def test_trained_tree_shap_is_additive(spark, sf001, home):
     worst = per.select(F.max(F.abs(F.col("b") + F.col("s") - F.col("m")))).first()[0]
     assert worst < 1e-6
     assert ex.select("feature").distinct().count() == 27
+
+
+def test_stages_fetched_by_name(spark, home):
+    model = ml.load_saved_model(spark, f"{home}/model")
+    assert type(M.stage(model, "ClinicalRules")).__name__ == "ClinicalRules"
+    assert M.stage(model, "GBTClassificationModel").getNumTrees == 20

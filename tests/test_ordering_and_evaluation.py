@@ -56,3 +56,14 @@ def test_shares_and_weights(spark, sf001):
     assert all(r["s"] == pytest.approx(100.0) for r in sums)
     w = T.balance_class_weights(spark, sf001).collect()
     assert sum(r["participants"] * r["weight"] for r in w) == pytest.approx(sum(r["participants"] for r in w))
+
+
+def test_exact_medians_match_percentile_on_shuffled_input(spark, sf001):
+    from carespark.operators.features import exact_medians
+    from carespark.schemas import NUMERIC_FIELDS
+    cleaned = T.cleaned(spark, sf001).repartition(5).cache()
+    got = {r["field"]: r["median"] for r in exact_medians(cleaned, list(NUMERIC_FIELDS)).collect()}
+    ref = cleaned.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c)
+                        for c in NUMERIC_FIELDS]).first().asDict()
+    for c in NUMERIC_FIELDS:
+        assert got[c] == pytest.approx(ref[c], abs=1e-12), c
