@@ -153,3 +153,25 @@ def explain_trained_model(spark, root, home=None):
         "participant_id", "feature",
         F.coalesce(F.element_at("_m", F.col("feature")), F.lit(0.0)).alias("shap_value"),
         "base_value", F.log(p / (F.lit(1.0) - p)).alias("margin"), "probability")
+
+
+# -- reference SQL (DuckDB) -------------------------------------------------------------------
+
+def _impute_sql() -> str:
+    from carespark.plans.trial_reports import CLEANED_SQL, _FORM_FIELDS
+    parts = []
+    for f in _FORM_FIELDS:
+        if f in ("sex", "race"):
+            parts.append(
+                f"SELECT '{f}' AS field, 'mode' AS statistic, NULL::DOUBLE AS numeric_value, "
+                f"(SELECT {f} FROM cleaned WHERE {f} IS NOT NULL GROUP BY {f} ORDER BY count(*) DESC, {f} LIMIT 1) "
+                f"AS text_value, (SELECT count({f}) FROM cleaned) AS non_null")
+        else:
+            parts.append(
+                f"SELECT '{f}' AS field, 'median' AS statistic, "
+                f"(SELECT median({f}::DOUBLE) FROM cleaned) AS numeric_value, NULL::VARCHAR AS text_value, "
+                f"(SELECT count({f}) FROM cleaned) AS non_null")
+    return CLEANED_SQL + " UNION ALL ".join(parts)
+
+
+IMPUTE_MISSING_SQL = _impute_sql()

@@ -547,3 +547,13 @@ SELECT codes.code, coalesce(sum(l.rows), 0) AS rows, count(DISTINCT l.claim_id)
   100.0 * coalesce(sum(l.rows), 0) / nullif((SELECT count(*) FROM claims), 0) AS pct_rows
 FROM codes LEFT JOIN l USING (code) GROUP BY codes.code
 """
+
+FORMAT_TREND_REPORT_SQL = _MONTHLY_TREND_CTE + """
+, recent AS (SELECT * FROM (SELECT * FROM trend ORDER BY month DESC LIMIT 6))
+SELECT month, strftime(month, '%b %Y') AS month_label,
+  printf('%.1f%%', collection_rate) AS collection_rate,
+  '$' || printf('%.1f', amount_collected::DOUBLE / 1000000.0) || 'M' AS amount_collected,
+  printf('%.1f%%', denial_rate) AS denial_rate,
+  trunc(avg_days_in_ar)::BIGINT::VARCHAR || ' days' AS days_in_ar
+FROM recent ORDER BY month
+"""
