@@ -76,21 +76,24 @@ def normalize_records(df: DataFrame) -> DataFrame:
                            for c, vals in CATEGORIES.items() if c in df.columns})
 
 
-def out_of_domain(field: str) -> Column:
+def out_of_domain(field: str, domains: dict | None = None, categories: dict | None = None) -> Column:
     """True when a non-NULL value lies outside the field's domain; NULL is never a violation."""
+    domains, categories = domains or DOMAINS, categories or CATEGORIES
     c = F.col(field)
-    if field in CATEGORIES:
-        bad = ~c.isin(*CATEGORIES[field])
+    if field in categories:
+        bad = ~c.isin(*categories[field])
     else:
-        lo, hi = DOMAINS[field]
+        lo, hi = domains[field]
         bad = (c < lo) | (c > hi) | F.isnan(c.cast("double"))
     return F.coalesce(c.isNotNull() & bad, F.lit(False))
 
 
-def with_violations(df: DataFrame) -> DataFrame:
-    """Add ``violations``: names of fields out of domain, in form order."""
-    present = [f for f in FORM_FIELD_NAMES if f in df.columns]
-    names = F.array(*[F.when(out_of_domain(f), F.lit(f)) for f in present])
+def with_violations(df: DataFrame, domains: dict | None = None,
+                    categories: dict | None = None) -> DataFrame:
+    """Add ``violations``: names of fields out of domain, in form order; drops nothing."""
+    domains, categories = domains or DOMAINS, categories or CATEGORIES
+    present = [f for f in FORM_FIELD_NAMES if f in df.columns and (f in domains or f in categories)]
+    names = F.array(*[F.when(out_of_domain(f, domains, categories), F.lit(f)) for f in present])
     return df.withColumn("violations", F.filter(names, lambda x: x.isNotNull()))
 
 

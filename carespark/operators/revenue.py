@@ -287,6 +287,16 @@ def rank_payers_by_collection_rate(scorecard: DataFrame) -> DataFrame:
         F.rank().over(Window.orderBy(F.col("collection_rate").asc())).cast("int").alias("worst_rank"))
 
 
+def rank_groups(df: DataFrame, key: str, measure: str, n: int | None = None,
+                ascending: bool = False) -> DataFrame:
+    """Competition rank of groups by ``measure`` (best first unless ``ascending``); NULL keys
+    and measures are left out; keep ranks <= ``n`` when given."""
+    order = F.col(measure).asc() if ascending else F.col(measure).desc()
+    rows = df.where(F.col(key).isNotNull() & F.col(measure).isNotNull())
+    ranked = rows.withColumn("rank", F.rank().over(Window.orderBy(order)).cast("int"))
+    return ranked if n is None else ranked.where(F.col("rank") <= n)
+
+
 def rank_departments_by_denial_rate(dept: DataFrame, n: int = 3, min_claims: int = 1) -> DataFrame:
     """Worst-first competition rank of departments by denial rate, top ``n`` kept."""
     rows = dept.where(F.col("department").isNotNull() & F.col("denial_rate").isNotNull()

@@ -105,6 +105,19 @@ def risk_bucket_expr(probability: Column, low: float = LOW_CUT,
     return (F.when(p < low, "Low").when(p < high, "Moderate").when(p.isNotNull(), "High"))
 
 
+def classify_at_threshold(df: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                          probability: str = "probability") -> DataFrame:
+    """Add ``prediction`` (1 when probability >= threshold) and its label text."""
+    pred = prediction_expr(F.col(probability), threshold)
+    return df.withColumn("prediction", pred).withColumn(
+        "prediction_label", F.when(pred == 1, "Dropout (1)").when(pred == 0, "Completer (0)"))
+
+
+def risk_bucket(df: DataFrame, low: float = LOW_CUT, high: float = DEFAULT_THRESHOLD,
+                probability: str = "probability") -> DataFrame:
+    return df.withColumn("risk_bucket", risk_bucket_expr(F.col(probability), low, high))
+
+
 def score(df: DataFrame, model: TreeModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``margin``, ``probability``, ``prediction`` and ``risk_bucket``."""
     missing = [f for f in model.features if f not in df.columns]
@@ -264,6 +277,13 @@ def drivers_expr(features: list[str], k: int = 10) -> Column:
         (s["shap_value"] > 0).alias("raises_risk")))
 
 
+def top_drivers(explained: DataFrame, features: list[str], k: int = 10) -> DataFrame:
+    """Per participant, the ``k`` strongest contributions, one row each, rank from 1."""
+    return explained.select("participant_id", F.posexplode(drivers_expr(features, k)).alias("pos", "d")) \
+        .select("participant_id", (F.col("pos") + 1).alias("rank"), "d.feature", "d.shap_value",
+                "d.raises_risk")
+
+
 def main_driver_expr(features: list[str]) -> Column:
     """The largest positive contribution (rounded to 9 decimals, ties by name), or NULL."""
     names = F.array(*[F.lit(f) for f in features])
