@@ -33,24 +33,33 @@ def ingest_claims(spark, root, out=None):
 
 
 def upsert_current_claims(spark: SparkSession, claims: DataFrame, target: str,
-                          version: int | None = None) -> int:
+                          version: int | None = None, compact_every: int | None = 1) -> int:
     """Merge claim versions into the current-claims table at ``target``, laid out by service
-    month; newer ``updated_at`` wins and ``versions`` counts distinct versions."""
+    month; newer ``updated_at`` wins and ``versions`` counts distinct versions. A one-off load
+    compacts at once; a stream passes a larger ``compact_every``."""
     rows = C.with_service_month(claims.select(*CLAIM_COLUMNS))
     return versioned.merge(spark, target, rows, "claim_id", "updated_at", "versions",
-                           version=version, partition_by=["service_month"])
+                           version=version, partition_by=["service_month"],
+                           compact_every=compact_every)
+
+
+def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
+    """Current claims with ``versions`` and the ``service_month`` layout column."""
+    current = versioned.read_current(spark, target, "claim_id", "updated_at", "versions")
+    return current.select(*CLAIM_COLUMNS, "versions", "service_month")
 
 
 def claims_current_upsert(spark, root, target=None):
     target = _out(spark, target, "claims_current")
     upsert_current_claims(spark, read_claims(spark, root), target)
-    return versioned.read_current(spark, target).select(*CLAIM_COLUMNS, "versions")
+    return read_current_claims(spark, target).select(*CLAIM_COLUMNS, "versions")
 
 
 def claims_for_period_from_table(spark: SparkSession, target: str, start="2024-01-01",
                                  end="2025-12-31") -> DataFrame:
-    """Current claims in a period, read from the current table with partition pruning."""
-    current = versioned.read_current(spark, target)
+    """Current claims in a period, read from the current table; on a compacted table the month
+    bounds prune whole service-month folders."""
+    current = read_current_claims(spark, target)
     return C.claims_for_period(current, start, end).select(*CLAIM_COLUMNS)
 
 

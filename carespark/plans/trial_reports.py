@@ -60,8 +60,9 @@ def participant_current_upsert(spark, root, target=None):
     """Merge submissions into the current-participant table; returns the current table."""
     target = _out(spark, target, "participants_current")
     rows = P.normalize_records(read_participant_records(spark, root))
-    versioned.merge(spark, target, rows, "participant_id", "submitted_at", "n_submissions")
-    return versioned.read_current(spark, target)
+    versioned.merge(spark, target, rows, "participant_id", "submitted_at", "n_submissions",
+                    compact_every=1)
+    return versioned.read_current(spark, target, "participant_id", "submitted_at", "n_submissions")
 
 
 def clean_participants(spark, root, out=None):

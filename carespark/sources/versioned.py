@@ -1,14 +1,20 @@
-"""Keyed current-state tables kept as committed snapshots.
-
-A target folder holds numbered snapshots, each with the current row per key and the set of
-``(key, version)`` pairs seen so far, plus a commit log. A merge reads the newest committed
-snapshot below its own number, combines it with the incoming rows, writes the next snapshot and
-only then appends its number to the log. A job stopped mid-write leaves an uncommitted snapshot
-that the next run overwrites, so a restart ends in the same table; merging the same rows again
-yields the same content.
-
-Rules of the merge: the row with the greatest version wins whatever the arrival order, rows
-equal in key and version are copies, and ``count_col`` counts the distinct versions seen.
+"""Keyed current-state tables kept as a committed base plus small delta batches.
+
+Layout under a target folder:
+
+* ``delta/v=<n>``: the rows of merge ``n`` only (copies within the batch dropped), so a merge
+  writes work proportional to its batch, not to the table;
+* ``base/v=<n>/current`` and ``base/v=<n>/seen``: a compaction, the current row per key and the
+  set of ``(key, version)`` pairs seen up to merge ``n``;
+* ``commits``: a log of ``(version, kind)`` rows appended after each write completes.
+
+The current table is the newest base combined with the later deltas: the row with the greatest
+version wins whatever the arrival order, rows equal in key and version are copies, and the count
+column counts distinct versions seen. A merge rewrites only its own delta folder, and a replay of
+the same merge number (a restarted stream batch) overwrites the same folder, so restarts neither
+lose nor repeat versions. Every ``compact_every`` merges the deltas are folded into a new base;
+reads of a table with no pending deltas scan the base alone, so filters on its partition
+columns prune whole folders.
 """
 
 from __future__ import annotations
@@ -19,21 +25,35 @@ from pyspark.sql import functions as F
 
 from carespark.operators.versions import latest_version
 
+DEFAULT_COMPACT_EVERY = 8
+
 
 def _commits(target: str) -> str:
     return f"{target}/commits"
 
 
+def _base(target: str, version: int) -> str:
+    return f"{target}/base/v={version}"
+
+
+def _delta(target: str, version: int) -> str:
+    return f"{target}/delta/v={version}"
+
+
 def _snapshot(target: str, version: int) -> str:
     return f"{target}/snapshots/v={version}"
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
+def commit_log(spark: SparkSession, target: str) -> list[tuple[int, str]]:
     try:
-        rows = spark.read.schema("version long").json(_commits(target)).distinct().collect()
+        rows = spark.read.schema("version long, kind string").json(_commits(target)).distinct().collect()
     except AnalysisException:
         return []
-    return sorted(int(r["version"]) for r in rows)
+    return sorted((int(r["version"]), r["kind"] or "delta") for r in rows)
+
+
+def committed_versions(spark: SparkSession, target: str) -> list[int]:
+    return sorted({v for v, _ in commit_log(spark, target)})
 
 
 def latest_committed(spark: SparkSession, target: str, below: int | None = None) -> int | None:
@@ -41,53 +61,108 @@ def latest_committed(spark: SparkSession, target: str, below: int | None = None)
     return versions[-1] if versions else None
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current table of the newest committed snapshot."""
-    version = latest_committed(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no committed snapshot under {target}")
-    return spark.read.parquet(f"{_snapshot(target, version)}/current")
+def _commit(spark: SparkSession, target: str, version: int, kind: str) -> None:
+    spark.createDataFrame([(version, kind)], "version long, kind string").coalesce(1) \
+        .write.mode("append").json(_commits(target))
+
+
+def _state(spark: SparkSession, target: str, upto: int, base_below: int | None = None):
+    """(base version or None, delta versions after it) committed at or below ``upto``."""
+    log = [(v, k) for v, k in commit_log(spark, target) if v <= upto]
+    bases = [v for v, k in log if k == "base" and (base_below is None or v < base_below)]
+    base = bases[-1] if bases else None
+    deltas = sorted({v for v, k in log if k == "delta" and (base is None or v > base)})
+    return base, deltas
+
+
+def _combine(spark: SparkSession, target: str, base: int | None, deltas: list[int], key: str,
+             version_col: str, count_col: str, extra: DataFrame | None = None):
+    """Current rows with version counts, and the seen set, from a base plus deltas."""
+    parts, seen_parts = [], []
+    if base is not None:
+        cur = spark.read.parquet(f"{_base(target, base)}/current").drop(count_col)
+        parts.append(cur)
+        seen_parts.append(spark.read.parquet(f"{_base(target, base)}/seen"))
+    for v in deltas:
+        d = spark.read.parquet(_delta(target, v))
+        parts.append(d)
+        seen_parts.append(d.select(key, version_col))
+    if extra is not None:
+        parts.append(extra)
+        seen_parts.append(extra.select(key, version_col))
+    columns = parts[0].columns
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p.select(*columns))
+    seen = seen_parts[0]
+    for p in seen_parts[1:]:
+        seen = seen.unionByName(p)
+    seen = seen.where(F.col(version_col).isNotNull()).distinct()
+    counts = seen.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
+    current = (latest_version(rows, key, version_col).join(counts, key, "left")
+               .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long")))
+    return current, seen
+
+
+def _compact(spark: SparkSession, target: str, version: int, key: str, version_col: str,
+             count_col: str, partition_by: list[str] | None) -> None:
+    base, deltas = _state(spark, target, version, base_below=version)
+    current, seen = _combine(spark, target, base, deltas, key, version_col, count_col)
+    out = _base(target, version)
+    seen.write.mode("overwrite").parquet(f"{out}/seen")
+    writer = current.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{out}/current")
+    _commit(spark, target, version, "base")
 
 
 def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_col: str,
-          count_col: str, version: int | None = None, partition_by: list[str] | None = None) -> int:
-    """Merge ``rows`` into the keyed table at ``target``; returns the snapshot number written.
+          count_col: str, version: int | None = None, partition_by: list[str] | None = None,
+          compact_every: int | None = DEFAULT_COMPACT_EVERY) -> int:
+    """Merge ``rows`` into the keyed table at ``target``; returns the merge number.
 
-    ``partition_by`` lays the current table out in folders by those columns, so readers that
-    filter on them skip whole partitions.
+    Writes the batch as delta ``version`` (next number by default); compacts when the number of
+    pending deltas reaches ``compact_every`` (``1`` compacts every merge, ``None`` never).
     """
     if version is None:
         last = latest_committed(spark, target)
         version = (last or 0) + 1
-    previous = latest_committed(spark, target, below=version)
-    incoming_seen = rows.select(key, version_col).where(F.col(version_col).isNotNull()).distinct()
-    columns = [c for c in rows.columns if c != count_col]
-    if previous is None:
-        seen = incoming_seen
-        candidates = rows.select(*columns)
-    else:
-        base = _snapshot(target, previous)
-        seen = spark.read.parquet(f"{base}/seen").unionByName(incoming_seen).distinct()
-        old = spark.read.parquet(f"{base}/current").select(*columns)
-        candidates = old.unionByName(rows.select(*columns))
-    out = _snapshot(target, version)
-    seen.write.mode("overwrite").parquet(f"{out}/seen")
-    counts = spark.read.parquet(f"{out}/seen").groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-    current = (latest_version(candidates, key, version_col).join(counts, key, "left")
-               .withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long")))
-    writer = current.write.mode("overwrite")
+    batch = rows.select(*[c for c in rows.columns if c != count_col]) \
+        .dropDuplicates([key, version_col])
+    writer = batch.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{out}/current")
-    spark.createDataFrame([(version,)], "version long").coalesce(1) \
-        .write.mode("append").json(_commits(target))
+    writer.parquet(_delta(target, version))
+    _commit(spark, target, version, "delta")
+    _, pending = _state(spark, target, version)
+    if compact_every and len(pending) >= compact_every:
+        _compact(spark, target, version, key, version_col, count_col, partition_by)
     return version
 
 
+def read_current(spark: SparkSession, target: str, key: str | None = None,
+                 version_col: str | None = None, count_col: str | None = None) -> DataFrame:
+    """The current table: the newest base alone when no deltas follow it, else base plus deltas
+    (``key``, ``version_col`` and ``count_col`` are then needed; recorded ones are used)."""
+    last = latest_committed(spark, target)
+    if last is None:
+        raise FileNotFoundError(f"no committed data under {target}")
+    base, deltas = _state(spark, target, last)
+    if not deltas:
+        return spark.read.parquet(f"{_base(target, base)}/current")
+    if not (key and version_col and count_col):
+        raise ValueError("the table has uncompacted deltas; pass key, version_col and count_col")
+    current, _ = _combine(spark, target, base, deltas, key, version_col, count_col)
+    return current
+
+
 def add_to_totals(spark: SparkSession, target: str, deltas: DataFrame, keys: list[str],
                   values: list[str], version: int) -> int:
     """Add ``deltas`` (summed by ``keys``) to the totals of the newest committed snapshot below
-    ``version`` and commit the result as snapshot ``version``; a replay rewrites the same one."""
+    ``version`` and commit the result as snapshot ``version``; a replay rewrites the same one.
+
+    Totals tables are small (one row per key such as a month), so each batch rewrites them."""
     previous = latest_committed(spark, target, below=version)
     parts = deltas.select(*keys, *values)
     if previous is not None:
@@ -95,8 +170,7 @@ def add_to_totals(spark: SparkSession, target: str, deltas: DataFrame, keys: lis
             .unionByName(parts)
     totals = parts.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
     totals.write.mode("overwrite").parquet(f"{_snapshot(target, version)}/totals")
-    spark.createDataFrame([(version,)], "version long").coalesce(1) \
-        .write.mode("append").json(_commits(target))
+    _commit(spark, target, version, "totals")
     return version
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState
 from carespark import schemas
 from carespark.operators import participants as P
 from carespark.operators import trees
-from carespark.plans.claims_jobs import upsert_current_claims
+from carespark.plans.claims_jobs import read_current_claims, upsert_current_claims
 from carespark.sources import versioned
 
 KPI_COUNTS = ("claims", "paid_claims", "denied_claims", "pending_claims")
@@ -54,17 +54,20 @@ def _run(query) -> None:
 # -- current claims ---------------------------------------------------------------------------
 
 def stream_current_claims(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          glob: str | None = None) -> DataFrame:
-    """Keep ``target`` equal to the current version of every claim seen on the stream."""
+                          glob: str | None = None,
+                          compact_every: int = versioned.DEFAULT_COMPACT_EVERY) -> DataFrame:
+    """Keep ``target`` equal to the current version of every claim seen on the stream; each
+    micro-batch writes only its own rows, and deltas are compacted every ``compact_every``."""
     stream = file_stream(spark, source, schemas.CLAIMS, glob)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_claims(batch.sparkSession, batch, target, version=batch_id + 1)
+        upsert_current_claims(batch.sparkSession, batch, target, version=batch_id + 1,
+                              compact_every=compact_every)
 
     query = (stream.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return versioned.read_current(spark, target).select(*schemas.CLAIM_COLUMNS, "versions")
+    return read_current_claims(spark, target).select(*schemas.CLAIM_COLUMNS, "versions")
 
 
 # -- monthly KPIs -----------------------------------------------------------------------------

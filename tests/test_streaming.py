@@ -41,9 +41,10 @@ def test_claims_upsert_survives_restart(spark, sf0001, workdir):
     paths = _split_files(f"{sf0001}/claims.parquet", staged, "loaded_at", 4, "claims")
     target, ckpt = f"{workdir}/current", f"{workdir}/ckpt"
     _stage(paths, landing, 2)
-    feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet")
+    feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet", compact_every=3)
     _stage(paths, landing, 4)
-    streamed = feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet")
+    streamed = feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet",
+                                           compact_every=3)
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf0001}/claims.parquet")
     batch = C.current_claims_with_versions(raw).select(*schemas.CLAIM_COLUMNS, "versions")
     assert streamed.count() == batch.count()
@@ -97,10 +98,10 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, workdir):
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf0001}/claims.parquet")
     target = f"{workdir}/t"
     jobs.upsert_current_claims(spark, raw, target)
-    first = versioned.read_current(spark, target)
+    first = jobs.read_current_claims(spark, target)
     first_rows = first.collect()
-    jobs.upsert_current_claims(spark, raw, target)
-    again = versioned.read_current(spark, target)
+    jobs.upsert_current_claims(spark, raw, target, compact_every=None)
+    again = jobs.read_current_claims(spark, target)
     assert sorted(map(tuple, first_rows)) == sorted(map(tuple, again.collect()))
 
 
@@ -123,7 +124,7 @@ def test_older_version_never_wins(spark, workdir, n):
     target = f"{workdir}/t"
     newer = spark.createDataFrame([row(dt.datetime(2025, 3, 1), "Paid")], schemas.CLAIMS)
     older = spark.createDataFrame([row(dt.datetime(2025, 2, 1), "Pending")], schemas.CLAIMS)
-    jobs.upsert_current_claims(spark, newer, target)
-    jobs.upsert_current_claims(spark, older, target)
-    cur = versioned.read_current(spark, target).first()
+    jobs.upsert_current_claims(spark, newer, target, compact_every=None)
+    jobs.upsert_current_claims(spark, older, target, compact_every=None)
+    cur = jobs.read_current_claims(spark, target).first()
     assert cur["status"] == "Paid" and cur["versions"] == 2
