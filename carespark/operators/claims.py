@@ -103,7 +103,7 @@ def check_claims(claims: DataFrame, payers: DataFrame) -> DataFrame:
 def feed_quality(claims: DataFrame, payers: DataFrame) -> DataFrame:
     """Rows and claims per problem code, plus duplicate and late-loaded rows.
 
-    Rows are first combined per ``(claim_id, updated_at)`` (identical by contract), so the
+    Rows are first combined per ``(claim_id, updated_at)`` (such rows are copies), so the
     per-code counts come from hash aggregations that combine map-side.
     """
     spark = claims.sparkSession
