@@ -105,9 +105,10 @@ def _combine(spark: SparkSession, target: str, base: int | None, deltas: list[in
 
 
 def _compact(spark: SparkSession, target: str, version: int, key: str, version_col: str,
-             count_col: str, partition_by: list[str] | None) -> None:
+             count_col: str, partition_by: list[str] | None, extra: DataFrame | None = None) -> None:
     base, deltas = _state(spark, target, version, base_below=version)
-    current, seen = _combine(spark, target, base, deltas, key, version_col, count_col)
+    deltas = [v for v in deltas if extra is None or v != version]
+    current, seen = _combine(spark, target, base, deltas, key, version_col, count_col, extra)
     out = _base(target, version)
     seen.write.mode("overwrite").parquet(f"{out}/seen")
     writer = current.write.mode("overwrite")
@@ -130,14 +131,17 @@ def merge(spark: SparkSession, target: str, rows: DataFrame, key: str, version_c
         version = (last or 0) + 1
     batch = rows.select(*[c for c in rows.columns if c != count_col]) \
         .dropDuplicates([key, version_col])
+    _, pending = _state(spark, target, version - 1)
+    if compact_every and len(pending) + 1 >= compact_every:
+        # This merge compacts: write the new base from the old one, the pending deltas and the
+        # batch directly, without a delta folder of its own.
+        _compact(spark, target, version, key, version_col, count_col, partition_by, extra=batch)
+        return version
     writer = batch.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_delta(target, version))
     _commit(spark, target, version, "delta")
-    _, pending = _state(spark, target, version)
-    if compact_every and len(pending) >= compact_every:
-        _compact(spark, target, version, key, version_col, count_col, partition_by)
     return version
 
 
