@@ -63,10 +63,33 @@ def load_tree_model(nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> TreeM
     trees: dict[int, dict[int, dict]] = {}
     for row in nodes.dropDuplicates(["tree", "node"]).collect():
         trees.setdefault(int(row["tree"]), {})[int(row["node"])] = row.asDict()
+    problems = structure_problems(trees)
+    if problems:
+        raise ValueError(f"node table is not a sound tree model ({len(problems)} problems, first: "
+                         f"{'; '.join(problems[:3])}); validate_risk_model lists them all")
     features = sorted({n["feature"] for t in trees.values() for n in t.values() if n["feature"]})
     return TreeModel(trees, features)
 
 
+def structure_problems(trees: dict[int, dict[int, dict]]) -> list[str]:
+    """Problems that make a collected model unusable for scoring: a missing root, a split
+    without threshold or children, a child that does not exist, a leaf without a value."""
+    out = []
+    for t, tree in sorted(trees.items()):
+        if 0 not in tree:
+            out.append(f"tree {t} has no root")
+        for n, node in sorted(tree.items()):
+            if _is_split(node):
+                if node["threshold"] is None:
+                    out.append(f"tree {t} node {n} has no threshold")
+                for side in ("left_child", "right_child"):
+                    if node[side] is None or node[side] not in tree:
+                        out.append(f"tree {t} node {n} has no {side}")
+            elif node["value"] is None:
+                out.append(f"tree {t} node {n} is a leaf without value")
+    return out
+
+
 def _is_split(node: dict) -> bool:
     return node.get("feature") is not None
 

@@ -163,3 +163,9 @@ def test_validate_flags_broken_tables(spark):
 
 def test_given_model_is_sound(spark, sf001):
     assert T.validate_risk_model(spark, sf001).count() == 0
+
+
+def test_broken_model_fails_with_clear_message(spark):
+    broken = SMALL_MODEL[:2] + [(0, 2, "visit2_adherence_rate", 0.7, 3, None, None, 40.0)] + SMALL_MODEL[3:]
+    with pytest.raises(ValueError, match="tree 0 node 2 has no right_child"):
+        _model(spark, broken)
