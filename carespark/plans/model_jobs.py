@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carespark.config import shared_dir
+from carespark.config import scratch_path, shared_dir
 from carespark.operators import features as FT
 from carespark.operators import modeling as M
 from carespark.operators import participants as P
@@ -52,14 +52,22 @@ def impute_missing(spark, root):
 
 
 def build_feature_table(spark, root, stats_out=None):
-    """Feature vector per participant; the fitted statistics are written next to it."""
+    """Feature vector per participant. The fitted statistics are written to ``stats_out`` (a
+    fresh shared folder by default) so later rows can be encoded the same way with
+    ``load_feature_stats``."""
     cleaned = P.cleaned_participants(read_participant_records(spark, root))
     stats = FT.fit_feature_stats(cleaned)
-    if stats_out:
-        spark.createDataFrame([(stats.to_json(),)], "stats string").write.mode("overwrite").json(stats_out)
+    stats_out = stats_out or scratch_path(spark, "feature_stats")
+    spark.createDataFrame([(stats.to_json(),)], "stats string").coalesce(1) \
+        .write.mode("overwrite").json(stats_out)
     return FT.with_features(cleaned, stats).select("participant_id", "features")
 
 
+def load_feature_stats(spark: SparkSession, path: str) -> FT.FeatureStats:
+    """Statistics written by ``build_feature_table``."""
+    return FT.FeatureStats.from_json(spark.read.schema("stats string").json(path).first()["stats"])
+
+
 def load_saved_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved pipeline; a missing path and an unreadable model fail differently."""
     try:

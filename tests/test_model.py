@@ -50,3 +50,15 @@ def test_stages_fetched_by_name(spark, home):
     model = ml.load_saved_model(spark, f"{home}/model")
     assert type(M.stage(model, "ClinicalRules")).__name__ == "ClinicalRules"
     assert M.stage(model, "GBTClassificationModel").getNumTrees == 20
+
+
+def test_feature_stats_are_kept_and_reusable(spark, sf001, workdir):
+    from carespark.operators import features as FT
+    from carespark.operators import participants as P
+    path = f"{workdir}/stats"
+    table = ml.build_feature_table(spark, sf001, stats_out=path)
+    stats = ml.load_feature_stats(spark, path)
+    cleaned = P.cleaned_participants(ml.read_participant_records(spark, sf001))
+    again = FT.with_features(cleaned, stats).select("participant_id", "features")
+    assert table.exceptAll(again).count() == 0
+    assert len(table.first()["features"]) == 27
