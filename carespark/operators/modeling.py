@@ -29,6 +29,7 @@ from carespark.operators.trees import prediction_expr, risk_bucket_expr
 
 THRESHOLD = 0.30
 SEED = 42
+ROWS_PER_FIT_PARTITION = 100_000
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -146,7 +147,10 @@ def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams] = DEFA
     parallel threads, reads the same rows and the lineage of each fit starts at that table.
     """
     spark = train.sparkSession
-    assign_folds(train, folds).write.mode("overwrite").parquet(f"{work_dir}/folds")
+    # About 100k rows per partition: boosting runs a job per tree, so tiny partitions of a
+    # small training set would mostly pay task overhead, while large sets keep their spread.
+    parts = max(1, -(-train.count() // ROWS_PER_FIT_PARTITION))
+    assign_folds(train, folds).repartition(parts).write.mode("overwrite").parquet(f"{work_dir}/folds")
     with_folds = spark.read.parquet(f"{work_dir}/folds")
     fold_stats = {}
     for k in range(folds):
