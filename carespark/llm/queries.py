@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carespark.llm import repeats
+from carespark.llm import jaccard, repeats
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +16,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats 100-byte strings found earlier in the corpus."""
     return repeats.removal_report(_table(spark, root, "documents"), length=100)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingle sets are at least 90% alike."""
+    return jaccard.similar_components(_table(spark, root, "documents"), width=3, percent=90)
