@@ -4,9 +4,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
 
-from carespark.llm import jaccard, repeats
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carespark.config import shared_dir
+from carespark.llm import chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,3 +26,62 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 90% alike."""
     return jaccard.similar_components(_table(spark, root, "documents"), width=3, percent=90)
+
+
+def _fold(count: int) -> Column:
+    """A repeatable fold number per document."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(count))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, from a classifier that never saw the held-out quarter."""
+    shared_dir(spark)
+    described = quality.describe(_table(spark, root, "documents")).checkpoint()
+    labels = _table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_discriminant(described.where(_fold(4) != 2).join(labels, "doc_id"))
+    return quality.score_quality(described, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, from samples that leave out a fifth of them."""
+    documents = _table(spark, root, "documents")
+    model = language.fit_languages(language.sample_languages(documents.where(_fold(5) != 0)))
+    return language.identify(documents, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Base counts of every document and the verdict of the rules that adapt to its source."""
+    return rules.judge_documents(_table(spark, root, "documents"))
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json")).drop("ids")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token-id files and report what the files hold."""
+    path = f"{shared_dir(spark)}/codes-{uuid.uuid4().hex}"
+    codes.write_codes(_table(spark, root, "documents"), path, _vocabulary("word_bpe_49k.json"), end_id=2)
+    return codes.read_documents(spark, path)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with replaced words allowed."""
+    return decontaminate.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation rendered as training turns from each participant's side."""
+    return chat.rotate_perspectives(_table(spark, root, "conversations"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of every web page, laid out as on the page."""
+    return html.extract_text(_table(spark, root, "pages"))
