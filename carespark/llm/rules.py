@@ -60,7 +60,7 @@ def count_text(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     feeds = np.flatnonzero(data == 10)
     line_starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], feeds + 1)
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
+    line_ends = np.append(line_starts[1:], len(data))[:len(line_starts)]
     line_ends = line_ends - (data[line_ends - 1] == 10)
     line_ends = np.maximum(line_ends, line_starts)
     words_before = np.concatenate([[0], np.cumsum(in_word)])

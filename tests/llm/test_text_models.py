@@ -1,9 +1,11 @@
 """Language, quality and rule operators: held-out accuracy and brute-force counts."""
 
-import os
 import re
 import zlib
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from carespark.llm import language, quality, queries, rules
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -42,16 +44,17 @@ def test_rules_follow_their_source(spark):
 
 
 def longest_phrases(sample, text):
-    """Greedy parse of a text into phrases found in a sample, cut at segment borders."""
+    """Greedy parse into phrases of a sample, cut at segment borders; an unknown letter ends a phrase."""
     phrases = 0
     for begin in range(0, len(text), language.SEGMENT):
-        part, at = text[begin:begin + language.SEGMENT], 0
-        while at < len(part):
-            size = 1
-            while at + size < len(part) + 1 and part[at:at + size] in sample:
-                size += 1
-            at += max(1, size - 1)
-            phrases += 1
+        phrase = ""
+        phrases += 1
+        for letter in text[begin:begin + language.SEGMENT]:
+            if phrase + letter in sample:
+                phrase += letter
+            else:
+                phrases += 1
+                phrase = letter if letter in sample else ""
     return phrases
 
 
@@ -59,7 +62,6 @@ def test_phrase_counts_match_plain_search():
     samples = {"a": "the river and the stone and the sea " * 3, "b": "der fluss und das meer und der stein"}
     model = language.fit_languages(samples)
     texts = [b"the sea and the river", b"und das ist der stein", b"the sun", (b"stone and sea und fluss " * 30)]
-    import numpy as np
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     got = language.count_phrases(model, np.frombuffer(b"".join(texts), np.uint8), offsets)
     for row, text in zip(got.tolist(), texts, strict=True):
@@ -90,7 +92,6 @@ def test_quality_accuracy_on_held_out_rows(spark, sf001):
 
 def test_quality_of_empty_texts_and_tables(spark):
     described = quality.describe(spark.createDataFrame([(1, None), (2, ""), (3, "some words here.")], "doc_id long, text string"))
-    from pyspark.sql import functions as F
     model = quality.fit_discriminant(described.withColumn("label", F.lit(1)))
     assert all(0 <= r.score <= 1 for r in quality.score_quality(described, model).collect())
     empty = quality.describe(spark.createDataFrame([], "doc_id long, text string"))
