@@ -22,7 +22,7 @@ from carespark.llm.textbytes import text_slices
 from carespark.llm.tokens import text_encoder
 
 #: Documents of one shard; a task holds one shard's rests at a time.
-SHARD_DOCUMENTS = 2000
+SHARD_DOCUMENTS = 1000
 #: Neighbours tried whole before one is cut.
 TRIED = 32
 K1, B = 1.2, 0.75

@@ -10,18 +10,39 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _PIECES = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
-_UNUSUAL = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+_UNUSUAL = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
+#: Starts the keys of pieces that stand as they are. Other keys are words after a space, or start
+#: with their line feed.
+_AS_IS = "\x00"
+
+
+def _cut(text: str) -> list[str]:
+    """Keys of the pieces of a text. Single spaces and line feeds, the usual case, are cut fastest."""
+    spaced = text.replace("\n", " \n")
+    if "  " not in spaced and "\n " not in spaced and text.replace("\n", "").isprintable():
+        keys = spaced.split(" ")
+        if text[:1] == "\n":
+            return keys[1:]
+        keys[0] = _AS_IS + keys[0]
+        return keys
+    return [_AS_IS + piece for piece in ([text] if _UNUSUAL.search(text) else _PIECES.findall(text))]
+
+
+def _piece(key: str) -> str:
+    return key[1:] if key[:1] == _AS_IS else key if key[:1] == "\n" else " " + key
 
 
 class TextEncoder:
     """Token ids of texts, with a bounded memory of pieces seen before."""
 
-    def __init__(self, path: str, remembered: int = 300_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_200_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -34,12 +55,12 @@ class TextEncoder:
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _learn(self, keys: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(list(map(_piece, keys)), add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         base = len(self.known)
-        self.known.update(zip(pieces, range(base, base + len(pieces)), strict=True))
+        self.known.update(zip(keys, range(base, base + len(keys)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, flat])
@@ -48,16 +69,15 @@ class TextEncoder:
         """All ids of the texts in a row, and where each text ends (starting with 0)."""
         if len(self.known) > self.remembered:
             self._forget()
-        pieces: list[str] = []
+        keys: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for n, text in enumerate(texts):
-            pieces += [text] if _UNUSUAL.search(text) else _PIECES.findall(text)
-            ends[n + 1] = len(pieces)
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
+            keys += _cut(text)
+            ends[n + 1] = len(keys)
+        new = set(keys).difference(self.known)
         if new:
-            self._learn(new)
-        index = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+            self._learn(list(new))
+        index = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
         sizes = self.sizes[index]
         before = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(before[-1]) + np.repeat(self.starts[index] - before[:-1], sizes)
