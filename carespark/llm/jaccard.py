@@ -34,6 +34,8 @@ from carespark.llm.textbytes import U64, combine, mix, shingle_sets, text_slices
 #: Shingles of one block of a family that a task holds at a time (8 bytes each).
 BLOCK_SHINGLES = 1 << 21
 
+ALL_SIZES = 1 << 62
+
 _SETS = "doc_id long, n_shingles long, name1 long, name2 long"
 _KEYS = "key long, common int, size long, doc_id long, peer long"
 _LINKS = "a long, b long, exact boolean"
@@ -89,7 +91,8 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _part_keys(rows: np.ndarray, names: np.ndarray, sizes: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+def _part_keys(rows: np.ndarray, names: np.ndarray, sizes: np.ndarray, percent: int, boundary: int,
+               sure_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and names of the parts of each set that may link with a large one."""
     first, parts, differing = _levels(percent)
     low = np.searchsorted(first, np.maximum(sizes, boundary + 1), side="right") - 1
@@ -112,7 +115,7 @@ def _part_keys(rows: np.ndarray, names: np.ndarray, sizes: np.ndarray, percent:
         # empty parts, that a partner might agree on nothing else.
         strong = np.bincount(row[held > 1], minlength=len(sizes))
         weak = parts[level] - strong
-        needs_weak = weak >= parts[level] - differing[level]
+        needs_weak = (weak >= parts[level] - differing[level]) & (sizes <= sure_size)
         keep = (held > 1) | needs_weak[row]
         label = level[row].astype(np.uint64) * U64(1 << 40) + part
         out_rows.append(row[keep])
@@ -135,7 +138,7 @@ def _subset_keys(names: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
             yield (total - sum(gone)) & 0xFFFFFFFFFFFFFFFF, len(names) - drop
 
 
-def _list_keys(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _list_keys(width: int, percent: int, sure_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     boundary = size_boundary(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +160,7 @@ def _list_keys(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
                     small += [(key, common, sizes[r], ids[r]) for key, common in
                               _subset_keys(names[ends[r] - sizes[r]:ends[r]], percent)]
                 keep = new[rows]
-                row, key = _part_keys(rows[keep], names[keep], np.where(new, sizes, 0), percent, boundary)
+                row, key = _part_keys(rows[keep], names[keep], np.where(new, sizes, 0), percent, boundary, sure_size)
                 part_ids.append(ids[row])
                 part_keys.append(key)
             if not part_ids:
@@ -311,13 +314,19 @@ def _scan_families(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def similar_components(documents: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
+def similar_components(documents: DataFrame, width: int = 3, percent: int = 90, sure_size: int = ALL_SIZES) -> DataFrame:
     """Groups of documents that links of at least ``percent`` Jaccard similarity connect.
 
     ``documents`` has a unique long ``doc_id`` and a ``text``. Returns for each document its number of
     distinct ``width``-word shingles and ``component_id``, the smallest id it can reach. Words are
     split at white space and compared without ASCII case. A document with fewer words has one shingle,
     its whole sequence; one without words (or a NULL text) has none and links with nothing.
+
+    No link is missed among sets of up to ``sure_size`` shingles, by default all. At low similarities this
+    guarantee makes large sets agree on single shingles, which ties unrelated documents into one huge
+    family. With a bound, larger sets are compared only where they agree on two shingles of a part. A
+    pair right at the threshold then has several such parts; the chance of none is about 1 in 10,000 at
+    40 shingles and vanishes for longer texts.
     """
     shared_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text")
@@ -326,7 +335,7 @@ def similar_components(documents: DataFrame, width: int = 3, percent: int = 90)
              .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     copies = (sets.join(equal.where("copies > 1"), ["n_shingles", "name1", "name2"])
               .where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).checkpoint())
-    found = (texts.mapInArrow(_list_keys(width, percent), _KEYS)
+    found = (texts.mapInArrow(_list_keys(width, percent, sure_size), _KEYS)
              .repartition("key").sortWithinPartitions("key", "common", "size", "doc_id")
              .mapInArrow(_pair_with_smallest(percent), _LINKS).distinct().checkpoint())
 
@@ -353,7 +362,7 @@ def similar_components(documents: DataFrame, width: int = 3, percent: int = 90)
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_similar(documents: DataFrame, width: int = 5, percent: int = 80, sure_size: int = 40) -> DataFrame:
     """The documents with one of each similar group kept: the one with the smallest id."""
-    groups = similar_components(documents, width, percent).where("doc_id = component_id").select("doc_id")
+    groups = similar_components(documents, width, percent, sure_size).where("doc_id = component_id").select("doc_id")
     return documents.join(groups, "doc_id", "left_semi")
