@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,6 @@ from carespark.schemas import NUMERIC_FIELDS
 
 # Features a node may split on: the numeric form fields and the missingness flags.
 KNOWN_FEATURES = tuple(NUMERIC_FIELDS) + FLAG_COLUMNS
-MAX_DEPTH = 512
 
 
 def _problem(df: DataFrame, name: str) -> DataFrame:
@@ -18,21 +18,21 @@ def _problem(df: DataFrame, name: str) -> DataFrame:
                      F.lit(name).alias("problem"))
 
 
-def reachable_nodes(nodes: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """(tree, node) pairs reachable from node 0 by following child links, level by level."""
-    links = nodes.select("tree", "node", "left_child", "right_child").distinct()
-    reach = nodes.where(F.col("node") == 0).select("tree", "node").distinct()
-    frontier = reach
-    for _ in range(max_depth):
-        children = frontier.join(links, ["tree", "node"]).select(
-            "tree", F.explode(F.array("left_child", "right_child")).alias("node")
-        ).where(F.col("node").isNotNull()).distinct()
-        fresh = children.join(reach, ["tree", "node"], "left_anti").cache()
-        if fresh.isEmpty():
-            break
-        reach = reach.unionByName(fresh).cache()
-        frontier = fresh
-    return reach
+def reachable_nodes(nodes: DataFrame) -> DataFrame:
+    """(tree, node) pairs reachable from node 0 by following child links; each tree is walked once."""
+    def walk(tree: pd.DataFrame) -> pd.DataFrame:
+        links: dict[int, list[int]] = {}
+        for node, *children in tree[["node", "left_child", "right_child"]].itertuples(index=False):
+            links.setdefault(int(node), []).extend(int(c) for c in children if pd.notna(c))
+        seen, waiting = set(), [0]
+        while waiting:
+            node = waiting.pop()
+            if node in links and node not in seen:
+                seen.add(node)
+                waiting += links[node]
+        return pd.DataFrame({"tree": tree["tree"].iloc[0], "node": sorted(seen)})
+    return (nodes.select("tree", "node", "left_child", "right_child")
+            .groupBy("tree").applyInPandas(walk, "tree int, node int"))
 
 
 def validate_node_table(nodes: DataFrame) -> DataFrame:

@@ -559,14 +559,27 @@ def approx_distinct_patients(rs: DataFrame, rsd: float = 0.01) -> DataFrame:
                       F.col("patients").cast("long"), F.col("encounters").cast("long"))
 
 
-def approx_days_to_resolve_quantiles(rs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, p90 and p99 of days from service to resolution per payer type."""
-    days = F.datediff("resolved_date", "service_date")
-    per = rs.where(F.col("resolved_date").isNotNull()).groupBy("payer_type").agg(
-        F.count(F.lit(1)).alias("resolved"),
-        F.percentile_approx(days, [0.5, 0.9, 0.99], accuracy).alias("q"))
-    return per.select("payer_type", F.col("resolved").cast("long"),
-                      *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+def approx_days_to_resolve_quantiles(rs: DataFrame) -> DataFrame:
+    """Median, p90 and p99 of days from service to resolution per payer type.
+
+    Rows are counted per day first; each quantile is the day whose running count is nearest to its
+    share of the rows, within 1% of them. Where ties leave no such day, it is the day that holds that rank.
+    """
+    per_day = (rs.where(F.col("resolved_date").isNotNull())
+               .groupBy("payer_type", F.datediff("resolved_date", "service_date").alias("days"))
+               .agg(F.count(F.lit(1)).alias("n")).where(F.col("days").isNotNull()))
+    group = Window.partitionBy("payer_type")
+    ranked = per_day.withColumn("upto", F.sum("n").over(group.orderBy("days"))) \
+        .withColumn("total", F.sum("n").over(group))
+
+    def quantile(q: float) -> Column:
+        off = F.abs(F.col("upto") - q * F.col("total"))
+        close = off <= 0.01 * F.col("total")
+        return F.min_by("days", F.struct(
+            F.when(close, 0).when(F.col("upto") >= q * F.col("total"), 1).otherwise(2),
+            F.when(close, off).otherwise(F.col("upto")), F.col("days"))).cast("int")
+    quantiles = [quantile(q).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return ranked.groupBy("payer_type").agg(F.sum("n").cast("long").alias("resolved"), *quantiles)
 
 
 def approx_billed_quantiles_by_department(rs: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -574,7 +587,7 @@ def approx_billed_quantiles_by_department(rs: DataFrame, accuracy: int = 10000)
     per = rs.groupBy("department").agg(
         F.count(F.lit(1)).alias("claims"),
         F.percentile_approx("billed_amount", [0.25, 0.5, 0.75, 0.95], accuracy).alias("q"),
-        F.avg("billed_amount").cast("double").alias("mean_billed"))
+        (F.sum("billed_amount").cast("double") / F.count("billed_amount")).alias("mean_billed"))
     names = ("p25", "p50", "p75", "p95")
     return per.select("department", F.col("claims").cast("long"),
                       *[F.col("q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(names)],

@@ -315,7 +315,7 @@ def main_driver_expr(features: list[str]) -> Column:
     keyed = F.transform(positive, lambda p: F.struct(
         (-F.round(p["shap_value"], 9)).alias("k"), p["feature"].alias("feature"),
         p["shap_value"].alias("shap_value")))
-    return F.element_at(F.sort_array(keyed), 1)
+    return F.get(F.sort_array(keyed), 0)
 
 
 def shap_long(explained: DataFrame, features: list[str]) -> DataFrame:

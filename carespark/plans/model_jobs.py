@@ -98,10 +98,13 @@ def train(spark: SparkSession, root: str, home: str, params: M.GbtParams | None
 
 
 def ensure_model(spark: SparkSession, root: str, home: str | None = None) -> str:
-    home = home or default_home(spark, root)
+    """The folder of a trained model. A named folder must hold one; the default one is filled if empty."""
+    named, home = home is not None, home or default_home(spark, root)
     try:
         spark.read.parquet(f"{home}/quality").limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as err:
+        if named:
+            raise FileNotFoundError(f"no trained dropout model in {home}") from err
         train(spark, root, home)
     return home
 

@@ -1,6 +1,7 @@
 """Streaming jobs run to completion over the files present (``availableNow``).
 
-Each job streams the ``<name>.parquet`` files of the input folder in arrival order.
+Each job streams the ``<name>.parquet`` table of the input folder, a single file or a folder of part
+files, in arrival order.
 """
 
 from __future__ import annotations
@@ -17,18 +18,18 @@ def _dirs(spark, work, name):
 
 def claims_stream_upsert(spark, root, work=None):
     target, checkpoint = _dirs(spark, work, "claims_stream")
-    return feeds.stream_current_claims(spark, root, target, checkpoint, "claims*.parquet")
+    return feeds.stream_current_claims(spark, f"{root}/claims*.parquet", target, checkpoint)
 
 
 def claims_kpi_stream(spark, root, work=None):
     target, checkpoint = _dirs(spark, work, "claims_kpi_stream")
-    return feeds.stream_claim_kpis(spark, root, target, checkpoint, "claims*.parquet")
+    return feeds.stream_claim_kpis(spark, f"{root}/claims*.parquet", target, checkpoint)
 
 
 def score_submission_stream(spark, root, work=None):
     sink, checkpoint = _dirs(spark, work, "submission_scores")
-    return feeds.stream_submission_scores(spark, root, model(spark, root), sink, checkpoint,
-                                          glob="participant_records*.parquet")
+    return feeds.stream_submission_scores(spark, f"{root}/participant_records*.parquet",
+                                          model(spark, root), sink, checkpoint)
 
 
 # -- reference SQL (DuckDB) -------------------------------------------------------------------
