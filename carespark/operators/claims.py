@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.functions.metrics import DENIED, PAID, PENDING, as_date
-from carespark.operators.sizing import broadcast_checked
 from carespark.operators.versions import latest_version, latest_with_counts
 
 # Row-level problem codes, in the order they are listed on a row.
@@ -69,10 +68,9 @@ def with_service_month(df: DataFrame) -> DataFrame:
 def problem_flags(claims: DataFrame, payers: DataFrame) -> DataFrame:
     """Add one boolean column ``_p_<code>`` per problem code.
 
-    ``payer_unknown`` needs the payer list; it is joined after reducing it to its distinct ids,
-    broadcast only when its row count is within the checked bound.
+    ``payer_unknown`` needs the payer list; it is joined after reducing it to its distinct ids.
     """
-    known = broadcast_checked(payers.select(F.col("payer_id").alias("_known_payer")).distinct())
+    known = payers.select(F.col("payer_id").alias("_known_payer")).distinct()
     df = claims.join(known, claims["payer_id"] == known["_known_payer"], "left")
     flags = {
         "status_invalid": F.col("status").isNull() | ~F.col("status").isin(PAID, DENIED, PENDING),

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from carespark.functions.metrics import pct
 from carespark.operators.ordering import global_row_number
-from carespark.operators.sizing import broadcast_checked
 
 BUCKETS = ("Low", "Moderate", "High")
 
 
 def with_trial_phase(df: DataFrame, trials: DataFrame) -> DataFrame:
     """Add ``trial_phase`` by ``trial_id``; unknown trials get NULL."""
-    phases = broadcast_checked(trials.select("trial_id", "trial_phase"))
+    phases = trials.select("trial_id", "trial_phase")
     return df.join(phases, "trial_id", "left")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.operators.ordering import global_row_number, running_sums
+from carespark.operators.totals import with_blank_group
 
 DEFAULT_GRID = tuple(round(k / 20, 2) for k in range(1, 20))
 
@@ -46,10 +47,12 @@ def confusion_metrics(labelled: DataFrame, threshold: float = 0.30,
                       by: str = "trial_phase", overall: str = "ALL") -> DataFrame:
     """Confusion counts and rates per ``by`` group plus one overall row."""
     predicted = F.col("probability") >= F.lit(threshold)
-    agg = labelled.rollup(by).agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("labelled"),
-                                  *_counts(F.col("dropout"), predicted))
+    counts = ("labelled", "tp", "fp", "tn", "fn")
+    groups = labelled.groupBy(by).agg(F.count(F.lit(1)).alias("labelled"), *_counts(F.col("dropout"), predicted))
+    agg = (with_blank_group(groups).rollup(by).agg(F.grouping_id().alias("_gid"), *[F.sum(c).alias(c) for c in counts])
+           .where("_gid = 1 or labelled > 0"))
     out = agg.select(F.when(F.col("_gid") == 1, F.lit(overall)).otherwise(F.col(by)).alias(by),
-                     *[F.col(c).cast("long") for c in ("labelled", "tp", "fp", "tn", "fn")])
+                     *[F.col(c).cast("long") for c in counts])
     return out.select("*", *rates(out))
 
 
@@ -57,14 +60,20 @@ def threshold_sweep(labelled: DataFrame, thresholds: Sequence[float] = DEFAULT_G
                     min_recall: float = 0.90) -> DataFrame:
     """Confusion counts at each cut-off, marking the highest cut-off meeting ``min_recall``.
 
-    Each row is paired with the cut-off grid inside its task and partially aggregated there,
-    so only one row per cut-off and task crosses the shuffle.
+    Rows are counted once, by how many cut-offs they reach; every cut-off then adds up those counts.
     """
-    grid = F.array(*[F.lit(float(t)) for t in thresholds])
-    rows = labelled.select("dropout", "probability", F.explode(grid).alias("threshold"))
-    predicted = F.col("probability") >= F.col("threshold")
-    agg = rows.groupBy("threshold").agg(*_counts(F.col("dropout"), predicted))
-    out = agg.select("threshold", *[F.col(c).cast("long") for c in ("tp", "fp", "tn", "fn")])
+    cuts = sorted({float(t) for t in thresholds})
+    reached = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda t: t <= F.col("probability")))
+    levels = labelled.where(F.col("probability").isNotNull()).groupBy(reached.alias("reached")).agg(
+        F.count_if(F.col("dropout") == 1).alias("pos"), F.count_if(F.col("dropout") == 0).alias("neg"))
+
+    def at(level: int) -> Column:
+        above = F.col("reached") > level
+        total = lambda count, rows: F.coalesce(F.sum(F.when(rows, F.col(count))), F.lit(0))
+        return F.struct(F.lit(cuts[level]).alias("threshold"), total("pos", above).alias("tp"), total("neg", above).alias("fp"),
+                        total("neg", ~above).alias("tn"), total("pos", ~above).alias("fn"))
+
+    out = levels.agg(F.array(*map(at, range(len(cuts)))).alias("rows")).select(F.inline("rows"))
     out = out.select("*", *rates(out))
     out = out.withColumn("meets_min_recall",
                          F.coalesce(F.col("recall") >= F.lit(min_recall), F.lit(False)))

@@ -18,7 +18,7 @@ from carespark.functions.metrics import (
     days_in_ar, is_open, is_status, is_underpaid, normalized_reason, open_amount, pct, ratio,
     underpaid_amount,
 )
-from carespark.operators.sizing import broadcast_checked
+from carespark.operators.totals import with_blank_group
 
 AR_EDGES = (30, 60, 90, 120)
 
@@ -115,11 +115,13 @@ def department_denials(rs: DataFrame) -> DataFrame:
 
 def department_performance(rs: DataFrame) -> DataFrame:
     """Collection and denial rates per department and service line, with subtotals."""
-    agg = rs.rollup("department", "service_line").agg(
-        F.grouping_id().alias("_gid"),
+    lines = rs.groupBy("department", "service_line").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("billed_amount").alias("billed"), F.sum("paid_amount").alias("paid"),
         count_status(DENIED).alias("denied"))
+    agg = (with_blank_group(lines).rollup("department", "service_line")
+           .agg(F.grouping_id().alias("_gid"), *[F.sum(c).alias(c) for c in ("claims", "billed", "paid", "denied")])
+           .where("_gid = 3 or claims > 0"))
     level = (F.when(F.col("_gid") == 0, "line").when(F.col("_gid") == 1, "department")
              .otherwise("total"))
     return agg.select(
@@ -176,10 +178,13 @@ def denial_reasons(rs: DataFrame, preventable: Sequence[str] = PREVENTABLE_REASO
 
 def denials_by_reason_and_payer(rs: DataFrame) -> DataFrame:
     """Denials by every grouping set of (reason, payer_type), subtotal rows marked."""
-    agg = (rs.where(is_status(DENIED)).withColumn("reason", normalized_reason())
-           .cube("reason", "payer_type")
+    pairs = (rs.where(is_status(DENIED)).withColumn("reason", normalized_reason())
+             .groupBy("reason", "payer_type")
+             .agg(F.count(F.lit(1)).alias("denials"), F.sum("billed_amount").alias("denied_billed")))
+    agg = (with_blank_group(pairs).cube("reason", "payer_type")
            .agg(F.grouping("reason").alias("_gr"), F.grouping("payer_type").alias("_gp"),
-                F.count(F.lit(1)).alias("denials"), F.sum("billed_amount").alias("denied_billed")))
+                F.sum("denials").alias("denials"), F.sum("denied_billed").alias("denied_billed"))
+           .where("(_gr = 1 and _gp = 1) or denials > 0"))
     return agg.select(
         "reason", "payer_type", (F.col("_gr") == 1).alias("all_reasons"),
         (F.col("_gp") == 1).alias("all_payers"), F.col("denials").cast("long"),
@@ -235,8 +240,7 @@ def payer_scorecard(rs: DataFrame, as_of="2025-12-31", by: str = "payer_type") -
 def payer_plan_scorecard(rs: DataFrame, payers: DataFrame, as_of="2025-12-31") -> DataFrame:
     """The scorecard per payer plan, named from the payer list after aggregation."""
     per = payer_scorecard(rs, as_of, by="payer_id")
-    names = broadcast_checked(payers.select("payer_id", "payer_name",
-                                            F.col("payer_type").alias("plan_type")))
+    names = payers.select("payer_id", "payer_name", F.col("payer_type").alias("plan_type"))
     return per.join(names, "payer_id", "left").select(
         "payer_id", "payer_name", "plan_type", "claims", "billed", "paid", "collection_rate",
         "denial_rate", "avg_days_in_ar")
@@ -267,9 +271,11 @@ def payer_revenue(rs: DataFrame) -> DataFrame:
 
 def collection_opportunity(rs: DataFrame, target: float = 65.0) -> DataFrame:
     """Dollars gained by lifting collection to ``target`` percent, per payer type and overall."""
-    agg = rs.rollup("payer_type").agg(F.grouping_id().alias("_gid"),
-                                      F.sum("billed_amount").alias("billed"),
-                                      F.sum("paid_amount").alias("paid"))
+    types = rs.groupBy("payer_type").agg(F.count(F.lit(1)).alias("claims"), F.sum("billed_amount").alias("billed"),
+                                         F.sum("paid_amount").alias("paid"))
+    agg = (with_blank_group(types).rollup("payer_type")
+           .agg(F.grouping_id().alias("_gid"), *[F.sum(c).alias(c) for c in ("claims", "billed", "paid")])
+           .where("_gid = 1 or claims > 0"))
     gap = F.lit(target / 100.0) * F.col("billed").cast("double") - F.col("paid").cast("double")
     return agg.select(
         F.when(F.col("_gid") == 1, F.lit("ALL")).otherwise(F.col("payer_type")).alias("payer_type"),

@@ -4,9 +4,7 @@ A node table has one row per node: ``tree, node, feature, threshold, left_child,
 value, cover``. A row goes to ``left_child`` when its feature value is ``<= threshold`` or NULL.
 The margin is the sum of the reached leaves; the probability is ``1 / (1 + exp(-margin))``.
 
-Scoring compiles every tree into nested ``CASE WHEN`` expressions, so it runs inside Spark's
-generated code with no Python. Explanation runs per Arrow batch in ``mapInPandas``: the model is
-small and fixed (its node count is checked before it is collected and broadcast), while the rows
+Scoring and explanation run per Arrow batch with NumPy. The model is broadcast, while the rows
 stream through partitions, so the work grows only with the rows and needs no shuffle.
 
 TreeSHAP here uses the closed form of the path-dependent game. For a leaf with value ``v`` whose
@@ -22,17 +20,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import add
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_THRESHOLD = 0.30
 LOW_CUT = 0.15
-MAX_MODEL_NODES = 2_000_000
 
 
 @dataclass
@@ -56,10 +52,8 @@ class TreeModel:
         return sum(len(t) for t in self.trees.values())
 
 
-def load_tree_model(nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> TreeModel:
-    """Collect a node table after checking its size; duplicate (tree, node) rows collapse."""
-    if nodes.limit(max_nodes + 1).count() > max_nodes:
-        raise ValueError(f"node table has more than {max_nodes} rows")
+def load_tree_model(nodes: DataFrame) -> TreeModel:
+    """Collect a node table; duplicate (tree, node) rows collapse. A model has to fit in memory to score."""
     trees: dict[int, dict[int, dict]] = {}
     for row in nodes.dropDuplicates(["tree", "node"]).collect():
         trees.setdefault(int(row["tree"]), {})[int(row["node"])] = row.asDict()
@@ -87,29 +81,67 @@ def structure_problems(trees: dict[int, dict[int, dict]]) -> list[str]:
                         out.append(f"tree {t} node {n} has no {side}")
             elif node["value"] is None:
                 out.append(f"tree {t} node {n} is a leaf without value")
-    return out
+    return out or [f"tree {t} reaches node {n} twice" for t, tree in sorted(trees.items()) for n in _reached_again(tree)]
+
+
+def _reached_again(tree: dict[int, dict]) -> list[int]:
+    """Nodes with more than one way from the root, as in a cycle."""
+    seen, again, waiting = set(), set(), [0]
+    while waiting:
+        node_id = waiting.pop()
+        if node_id in seen:
+            again.add(node_id)
+            continue
+        seen.add(node_id)
+        if _is_split(tree[node_id]):
+            waiting += [tree[node_id]["left_child"], tree[node_id]["right_child"]]
+    return sorted(again)
 
 
 def _is_split(node: dict) -> bool:
     return node.get("feature") is not None
 
 
-def _tree_expr(tree: dict[int, dict], node_id: int, depth: int = 0) -> Column:
-    node = tree.get(node_id)
-    if node is None or depth > 256:
-        raise ValueError(f"node {node_id} is missing or the tree has a cycle")
-    if not _is_split(node):
-        return F.lit(float(node["value"]))
-    feature = F.col(node["feature"]).cast("double")
-    goes_left = feature.isNull() | (feature <= F.lit(float(node["threshold"])))
-    return F.when(goes_left, _tree_expr(tree, node["left_child"], depth + 1)) \
-        .otherwise(_tree_expr(tree, node["right_child"], depth + 1))
+def node_arrays(model: TreeModel) -> list[tuple[np.ndarray, ...]]:
+    """Per tree, in order: feature index (-1 at leaves), threshold, children and value by position; the root is first."""
+    index = {f: i for i, f in enumerate(model.features)}
+    out = []
+    for _, tree in sorted(model.trees.items()):
+        place = {n: i for i, n in enumerate(sorted(tree, key=lambda n: (n != 0, n)))}
+        rows = [(index[n["feature"]], n["threshold"], place[n["left_child"]], place[n["right_child"]], 0.0)
+                if _is_split(n) else (-1, 0.0, 0, 0, n["value"]) for n in map(tree.get, place)]
+        feature, threshold, left, right, value = zip(*rows)
+        out.append((np.array(feature), np.array(threshold, float), np.array(left), np.array(right), np.array(value, float)))
+    return out
+
 
+def margins(x: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Sum of the reached leaves for a batch ``x`` (rows x features, NaN = NULL), tree by tree."""
+    total = np.zeros(len(x))
+    for feature, threshold, left, right, value in trees:
+        at = np.zeros(len(x), dtype=np.int64)
+        moving = np.flatnonzero(feature[at] >= 0)
+        while len(moving):
+            node = at[moving]
+            tested = x[moving, feature[node]]
+            at[moving] = np.where(np.isnan(tested) | (tested <= threshold[node]), left[node], right[node])
+            moving = moving[feature[at[moving]] >= 0]
+        total = total + value[at]
+    return total
 
-def margin_expr(model: TreeModel) -> Column:
-    """Sum of the reached leaf values over all trees, as one Spark expression."""
-    parts = [_tree_expr(model.trees[t], 0) for t in sorted(model.trees)]
-    return reduce(add, parts, F.lit(0.0))
+
+def margin_column(df: DataFrame, model: TreeModel) -> Column:
+    """The margin as a column of ``df``; only the model's features are sent to Python."""
+    shared = df.sparkSession.sparkContext.broadcast(node_arrays(model))
+
+    @F.pandas_udf("double")
+    def margin(first: pd.Series, *features: pd.Series) -> pd.Series:
+        x = np.zeros((len(first), len(features)))
+        for i, values in enumerate(features):
+            x[:, i] = values.to_numpy(dtype=float, na_value=np.nan)
+        return pd.Series(margins(x, shared.value))
+
+    return margin(F.lit(0), *[F.col(f).cast("double") for f in model.features])
 
 
 def probability_expr(margin: Column) -> Column:
@@ -146,12 +178,7 @@ def score(df: DataFrame, model: TreeModel, threshold: float = DEFAULT_THRESHOLD)
     missing = [f for f in model.features if f not in df.columns]
     if missing:
         raise ValueError(f"model features not in the input: {missing}")
-    scored = df.withColumn("margin", margin_expr(model))
-    scored = scored.withColumn("probability", probability_expr(F.col("margin")))
-    return scored.withColumns({
-        "prediction": prediction_expr(F.col("probability"), threshold),
-        "risk_bucket": risk_bucket_expr(F.col("probability"), LOW_CUT, threshold),
-    })
+    return with_scores(df.withColumn("margin", margin_column(df, model)), threshold)
 
 
 # -- TreeSHAP ---------------------------------------------------------------------------------
@@ -197,7 +224,7 @@ def _shapley_weights(d: int) -> np.ndarray:
 def shap_values(x: np.ndarray, paths: list[LeafPath], n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """Exact path-dependent TreeSHAP and the margin for a batch ``x`` (rows x features, NaN = NULL).
 
-    The margin adds one reached leaf per tree in tree order, as the scoring expression does.
+    The margin adds one reached leaf per tree in tree order, as ``margins`` does.
     """
     n = x.shape[0]
     phi = np.zeros((n, n_features))

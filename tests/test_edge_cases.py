@@ -45,3 +45,29 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001, workdir):
         streamed = stream_jobs.claims_stream_upsert(spark, root).select("claim_id", "updated_at")
         current = claims_jobs.claims_current_upsert(spark, root).select("claim_id", "updated_at")
         assert streamed.count() == current.count() > 0 and streamed.exceptAll(current).isEmpty()
+
+
+def test_totals_stay_when_nothing_is_left(spark, sf0001):
+    from carespark.operators import evaluation, revenue
+    from carespark.plans import revenue_reports
+    none = revenue_reports.reporting(spark, sf0001).where("false")
+    assert [(r.level, r.claims) for r in revenue.department_performance(none).collect()] == [("total", 0)]
+    assert [(r.payer_type, r.billed) for r in revenue.collection_opportunity(none).collect()] == [("ALL", None)]
+    total = revenue.denials_by_reason_and_payer(none).collect()
+    assert [(r.all_reasons, r.all_payers, r.denials) for r in total] == [(True, True, 0)]
+    scored = spark.createDataFrame([], "trial_phase string, probability double, dropout int")
+    assert [(r.trial_phase, r.labelled, r.recall) for r in evaluation.confusion_metrics(scored).collect()] == [("ALL", 0, None)]
+    sweep = evaluation.threshold_sweep(scored).collect()
+    assert len(sweep) == 19 and {(r.tp, r.fp, r.tn, r.fn, r.chosen) for r in sweep} == {(0, 0, 0, 0, False)}
+
+
+def test_deep_tree_scores(spark):
+    from carespark import schemas
+    from carespark.operators import trees
+    # A made-up chain of 600 splits: a row leaves it at the first threshold that its age reaches.
+    rows = [(0, 2 * n, "age", float(n), 2 * n + 1, 2 * n + 2, None, 1200.0 - n) for n in range(600)]
+    rows += [(0, 2 * n + 1, None, None, None, None, float(n), 1.0) for n in range(600)]
+    rows += [(0, 1200, None, None, None, None, -1.0, 600.0)]
+    model = trees.load_tree_model(spark.createDataFrame(rows, schemas.RISK_MODEL_NODES))
+    people = spark.createDataFrame([(1, 597.5), (2, None), (3, 9999.0)], "participant_id long, age double")
+    assert {r.participant_id: r.margin for r in trees.score(people, model).collect()} == {1: 598.0, 2: 0.0, 3: -1.0}
