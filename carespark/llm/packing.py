@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
 from carespark.llm.textbytes import text_slices
-from carespark.llm.tokens import text_encoder
+from carespark.llm.tokens import forget_encoders, text_encoder
 
 #: Documents of one shard; a task holds one shard's rests at a time.
 SHARD_DOCUMENTS = 1000
@@ -62,6 +62,7 @@ def term_weights(rests: DataFrame) -> np.ndarray:
     One count per token id reaches the driver, so the vocabulary bounds its size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         counts = np.zeros(1, np.int64)
         total = 0
         for batch in batches:
@@ -172,6 +173,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, windo
                                           names=[part.split()[0] for part in _PACKED.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         held: list[pa.RecordBatch] = []
         for batch in batches:
             shard = batch.column("shard").to_numpy()

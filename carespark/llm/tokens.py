@@ -88,3 +88,8 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a vocabulary file, kept between the batches of a Python worker."""
     return TextEncoder(path)
+
+
+def forget_encoders() -> None:
+    """Free what this Python worker remembers of vocabularies, for tasks that only handle token ids."""
+    text_encoder.cache_clear()
