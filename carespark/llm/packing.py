@@ -23,6 +23,8 @@ from carespark.llm.tokens import forget_encoders, text_encoder
 
 #: Documents of one shard; a task holds one shard's rests at a time.
 SHARD_DOCUMENTS = 1000
+#: Text pieces whose tokens a Python worker remembers, about 200 bytes each.
+REMEMBERED = 250_000
 #: Neighbours tried whole before one is cut.
 TRIED = 32
 K1, B = 1.2, 0.75
@@ -37,8 +39,8 @@ def cut_windows(documents: DataFrame, vocabulary: str, end_id: int, window: int)
     Rows with ``ids`` are the rests, shorter than a window. Whole windows carry their ids as well.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary)
-        for rows, data, offsets in text_slices(batches, max_bytes=1 << 21):
+        encoder = text_encoder(vocabulary, REMEMBERED)
+        for rows, data, offsets in text_slices(batches, max_bytes=1 << 19):
             content = data.tobytes()
             texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
             ids, ends = encoder.encode(texts)

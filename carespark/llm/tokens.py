@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 _PIECES = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 _UNUSUAL = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -22,6 +22,9 @@ _UNUSUAL = re.compile("[\x00\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u20
 #: with their line feed.
 _AS_IS = "\x00"
 
+#: Stands between pieces that are tokenized in one call, and how many share a call.
+_BREAK, _JOINED = "\x00\x01", 50
+
 
 def _cut(text: str) -> list[str]:
     """Keys of the pieces of a text. Single spaces and line feeds, the usual case, are cut fastest."""
@@ -40,35 +43,71 @@ def _piece(key: str) -> str:
 
 
 class TextEncoder:
-    """Token ids of texts, with a bounded memory of pieces seen before."""
+    """Token ids of texts, with a bounded memory of pieces seen before.
+
+    When it is full, the half of the pieces that were used least is forgotten.
+    """
 
-    def __init__(self, path: str, remembered: int = 1_200_000) -> None:
+    def __init__(self, path: str, remembered: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.path = path
+        self.joiner = Tokenizer.from_file(path)
+        self.joiner.encode_special_tokens = True
+        self.joiner.add_tokens([AddedToken(_BREAK, normalized=False)])
+        self.break_id = self.joiner.token_to_id(_BREAK)
         self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self._remember([], np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The vocabulary without the break; few texts need it."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _remember(self, keys: list[str], ids: np.ndarray, sizes: np.ndarray, uses: np.ndarray) -> None:
+        """Remember these pieces only; ``ids`` are theirs in a row."""
+        self.known = dict(zip(keys, range(len(keys)), strict=True))
+        self.ids, self.sizes, self.starts, self.uses = ids, sizes, np.cumsum(sizes) - sizes, uses
+
+    def _forget_rare(self) -> None:
+        keys = list(self.known)
+        kept = np.argsort(-self.uses, kind="stable")[:self.remembered // 2]
+        self._remember([keys[n] for n in kept.tolist()], self._look_up(kept)[0], self.sizes[kept], self.uses[kept])
+
+    def _look_up(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of remembered pieces in a row, and where each piece ends (starting with 0)."""
+        sizes = self.sizes[index]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.starts[index] - ends[:-1], sizes)], ends
+
+    def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
+        joined = [_BREAK.join([*pieces[at:at + _JOINED], ""]) for at in range(0, len(pieces), _JOINED)]
+        if sum(text.count(_BREAK) for text in joined) == len(pieces):
+            # One text at a time: the library's result takes many times the memory of the ids.
+            encoded = (self.joiner.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
+            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            breaks = ids == self.break_id
+            return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+        # A text holds the break itself: its pieces are tokenized one by one.
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
 
     def _learn(self, keys: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(list(map(_piece, keys)), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        ids, sizes = self._tokenize(list(map(_piece, keys)))
         base = len(self.known)
         self.known.update(zip(keys, range(base, base + len(keys)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, ids])
+        self.uses = np.concatenate([self.uses, np.zeros(len(keys), np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text ends (starting with 0)."""
         if len(self.known) > self.remembered:
-            self._forget()
+            self._forget_rare()
         keys: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for n, text in enumerate(texts):
@@ -78,16 +117,15 @@ class TextEncoder:
         if new:
             self._learn(list(new))
         index = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
-        sizes = self.sizes[index]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(before[-1]) + np.repeat(self.starts[index] - before[:-1], sizes)
-        return self.ids[at], before[ends]
+        self.uses += np.bincount(index, minlength=len(self.uses))
+        ids, before = self._look_up(index)
+        return ids, before[ends]
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, remembered: int = 500_000) -> TextEncoder:
     """The encoder of a vocabulary file, kept between the batches of a Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
 
 
 def forget_encoders() -> None:

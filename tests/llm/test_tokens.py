@@ -12,7 +12,7 @@ from carespark.llm import codes, packing
 from carespark.llm.tokens import TextEncoder
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ODD = ["", " ", "\n\n  a\t\tb \n", "It's  the end  x", "a\x1cb c", "<|endoftext|> no marker", "É́ é ÇA\r\nİ", "trailing  ",
+ODD = ["", " ", "\n\n  a\t\tb \n", "It's  the end  x", "a\x1cb c", "a\x00\x01b", "ends\x00", "\x01starts", "<|endoftext|> no marker", "É́ é ÇA\r\nİ", "trailing  ",
        "  leading", "x" * 3000, "1234 56.78!? ...", "日本 語 text", "tab\t\n word", "don't we'll\n\n\nstop"]
 
 
