@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carespark.functions.metrics import pct
+from carespark.functions.metrics import as_date, pct
 from carespark.operators.ordering import global_row_number
 
 BUCKETS = ("Low", "Moderate", "High")
@@ -169,3 +169,32 @@ def importance_shift(long: DataFrame, enrollments: DataFrame) -> DataFrame:
                       F.col("participants").cast("long"), "mean_abs_shap",
                       (F.col("mean_abs_shap") - F.col("_prev")).alias("change"))
 
+
+def site_enrollment_pace(enrollments: DataFrame, trials: DataFrame, as_of="2025-12-31",
+                         plan_months: int = 24) -> DataFrame:
+    """Monthly enrollment of every trial site against its equal part of the trial's target.
+
+    A site is expected to reach its part evenly over ``plan_months`` from its first month;
+    ``slow`` marks months in which it is behind. Months without enrollments are listed too.
+    """
+    site = Window.partitionBy("trial_id", "site_code").orderBy("month")
+    per_month = (enrollments.where(F.col("enrolled_on") <= as_date(as_of))
+                 .groupBy("trial_id", "site_code", F.trunc("enrolled_on", "month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("enrolled")))
+    sites = (per_month.groupBy("trial_id", "site_code")
+             .agg(F.min("month").alias("first"),
+                  F.map_from_entries(F.collect_list(F.struct("month", "enrolled"))).alias("counts"))
+             .withColumn("sites", F.count(F.lit(1)).over(Window.partitionBy("trial_id"))))
+    months = F.sequence("first", F.trunc(as_date(as_of), "month"), F.expr("INTERVAL 1 MONTH"))
+    paced = (sites.join(trials.select("trial_id", "target_enrollment"), "trial_id")
+             .select("*", F.explode(months).alias("month"))
+             .withColumn("enrolled", F.coalesce(F.try_element_at("counts", F.col("month")), F.lit(0)))
+             .withColumn("enrolled_to_date", F.sum("enrolled").over(site))
+             .withColumn("planned", F.least(F.row_number().over(site), F.lit(plan_months)).cast("long")))
+    target = F.col("target_enrollment") / F.col("sites")
+    return paced.select(
+        "trial_id", "site_code", "month", "enrolled", "enrolled_to_date", target.alias("site_target"),
+        pct(F.col("enrolled_to_date"), target).alias("target_pct"),
+        (target * F.col("planned") / plan_months).alias("expected_to_date"),
+        (F.col("enrolled_to_date") * F.col("sites") * plan_months
+         < F.col("target_enrollment") * F.col("planned")).alias("slow"))

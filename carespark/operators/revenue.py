@@ -545,6 +545,26 @@ def flag_immature_months(trend: DataFrame, as_of="2025-12-31", days: int = 90) -
 
 # -- distribution sketches --------------------------------------------------------------------
 
+def claim_resolution_cohorts(rs: DataFrame, as_of="2025-12-31",
+                             horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
+    """Share of each service month's claims resolved within so many days of service.
+
+    ``complete`` tells whether every claim of the month has had that many days by ``as_of``.
+    """
+    month = F.trunc("service_date", "month")
+    days = F.datediff("resolved_date", "service_date")
+    seen = F.col("resolved_date") <= as_date(as_of)
+    per_month = rs.groupBy(month.alias("service_month")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        *[F.count_if(seen & (days <= h)).alias(f"within_{h}") for h in horizons])
+    curve = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("days"), F.col(f"within_{h}").alias("resolved")) for h in horizons]))
+    return per_month.select("service_month", "claims", curve.alias("h")).select(
+        "service_month", "h.days", "claims", "h.resolved",
+        pct(F.col("h.resolved"), F.col("claims")).alias("resolved_pct"),
+        (F.date_add(F.last_day("service_month"), F.col("h.days")) <= as_date(as_of)).alias("complete"))
+
+
 def claims_per_encounter(rs: DataFrame) -> DataFrame:
     """How many encounters carry exactly n claims."""
     per_enc = rs.groupBy("encounter_id").agg(F.count_distinct("claim_id").alias("n"))

@@ -12,7 +12,7 @@ from carespark.operators import claims as C
 from carespark.operators import revenue as R
 from carespark.schemas import CLAIM_COLUMNS
 from carespark.sources import versioned
-from carespark.sources.sinks import read_report, write_report
+from carespark.sources.sinks import read_report, remove_table, write_report
 from carespark.sources.tables import read_claims, read_payers
 
 AS_OF = "2025-12-31"
@@ -64,9 +64,13 @@ def claims_for_period_from_table(spark: SparkSession, target: str, start="2024-0
 
 
 def claims_for_period(spark, root, start="2024-01-01", end="2025-12-31", target=None):
-    """Build the month-partitioned current table, then read only the months of the period."""
-    target = _out(spark, target, "claims_current")
-    upsert_current_claims(spark, read_claims(spark, root), target)
+    """Read the months of the period from the current-claims table at ``target``.
+
+    Without ``target`` the table is first built from the change feed.
+    """
+    if target is None:
+        target = scratch_path(spark, "claims_current")
+        upsert_current_claims(spark, read_claims(spark, root), target)
     return claims_for_period_from_table(spark, target, start, end)
 
 
@@ -105,18 +109,21 @@ def refresh_dashboard(spark: SparkSession, claims: DataFrame, out: str, as_of=AS
     """Recompute and write every dashboard report for ``as_of`` under ``out/as_of=<date>/``.
 
     The reporting set is written once as a table and every report reads it back, so the
-    change feed is deduplicated once per run and report lineage stays short. Reruns for the
+    change feed is deduplicated once per run and report lineage stays short. That table holds
+    patient rows: it lies in the session's shared folder and is removed at the end. Reruns for the
     same ``as_of`` overwrite that folder's reports.
     """
     base = f"{out.rstrip('/')}/as_of={as_of}"
-    rs_path = f"{base}/_reporting_set"
-    write_report(C.reporting_claims(claims, as_of), rs_path)
-    rs = spark.read.parquet(rs_path)
+    rs_path = scratch_path(spark, "reporting_set")
     counts = []
-    for name, df in dashboard_tables(rs, as_of).items():
-        path = f"{base}/{name}"
-        write_report(df, path, fmt)
-        counts.append((name, read_report(spark, path, fmt, df.schema if fmt != "parquet" else None).count()))
+    try:
+        write_report(C.reporting_claims(claims, as_of), rs_path)
+        for name, df in dashboard_tables(spark.read.parquet(rs_path), as_of).items():
+            path = f"{base}/{name}"
+            write_report(df, path, fmt)
+            counts.append((name, read_report(spark, path, fmt, df.schema if fmt != "parquet" else None).count()))
+    finally:
+        remove_table(spark, rs_path)
     return spark.createDataFrame(counts, "report string, rows long")
 
 

@@ -158,6 +158,10 @@ def flag_immature_months(spark, root, as_of=AS_OF, days=90):
     return R.flag_immature_months(monthly_trend(spark, root, as_of), as_of, days)
 
 
+def claim_resolution_cohorts(spark, root, as_of=AS_OF, horizons=(30, 60, 90)):
+    return R.claim_resolution_cohorts(reporting(spark, root, as_of), as_of, horizons)
+
+
 def claims_per_encounter(spark, root, as_of=AS_OF):
     return R.claims_per_encounter(reporting(spark, root, as_of))
 
@@ -557,3 +561,16 @@ SELECT month, strftime(month, '%b %Y') AS month_label,
   trunc(avg_days_in_ar)::BIGINT::VARCHAR || ' days' AS days_in_ar
 FROM recent ORDER BY month
 """
+
+CLAIM_RESOLUTION_COHORTS_SQL = """
+WITH current AS (
+  SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at DESC) = 1)
+SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, days, count(*) AS claims,
+       count(*) FILTER (resolved_date <= DATE '2025-12-31' AND resolved_date - service_date <= days) AS resolved,
+       100.0 * count(*) FILTER (resolved_date <= DATE '2025-12-31' AND resolved_date - service_date <= days)
+         / count(*) AS resolved_pct,
+       last_day(min(service_date)) + any_value(days) <= DATE '2025-12-31' AS complete
+FROM current, (VALUES (30), (60), (90)) horizons(days)
+WHERE service_date <= DATE '2025-12-31'
+GROUP BY ALL
+"""

@@ -185,6 +185,10 @@ def cohort_risk_distribution(spark, root):
     return K.cohort_risk_distribution(_enrolled(spark, root))
 
 
+def site_enrollment_pace(spark, root, as_of="2025-12-31", plan_months=24):
+    return K.site_enrollment_pace(read_enrollments(spark, root), read_trials(spark, root), as_of, plan_months)
+
+
 def site_risk_summary(spark, root):
     return K.site_risk_summary(scored(spark, root), read_enrollments(spark, root))
 
@@ -423,3 +427,24 @@ WITH l AS (SELECT dropout FROM enrollments WHERE dropout IS NOT NULL
   AND participant_id IN (SELECT participant_id FROM participant_records))
 SELECT dropout, count(*) AS participants, sum(count(*)) OVER () / (2.0 * count(*)) AS weight FROM l GROUP BY dropout
 """
+
+SITE_ENROLLMENT_PACE_SQL = """
+WITH e AS (
+  SELECT trial_id, site_code, CAST(date_trunc('month', enrolled_on) AS DATE) AS month, target_enrollment
+  FROM enrollments JOIN trials USING (trial_id) WHERE enrolled_on <= DATE '2025-12-31'),
+s AS (
+  SELECT trial_id, site_code, min(month) AS first, any_value(target_enrollment) AS target,
+         count(*) OVER (PARTITION BY trial_id) AS sites
+  FROM e GROUP BY trial_id, site_code),
+m AS (
+  SELECT *, CAST(unnest(generate_series(first, DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month FROM s),
+n AS (
+  SELECT m.*, (SELECT count(*) FROM e WHERE (e.trial_id, e.site_code, e.month) = (m.trial_id, m.site_code, m.month)) AS enrolled,
+         (SELECT count(*) FROM e WHERE (e.trial_id, e.site_code) = (m.trial_id, m.site_code) AND e.month <= m.month) AS to_date
+  FROM m)
+SELECT trial_id, site_code, month, enrolled, to_date AS enrolled_to_date, target / sites AS site_target,
+       100.0 * to_date / nullif(target / sites, 0) AS target_pct,
+       target / sites * least(date_diff('month', first, month) + 1, 24) / 24 AS expected_to_date,
+       to_date * sites * 24 < target * least(date_diff('month', first, month) + 1, 24) AS slow
+FROM n
+"""

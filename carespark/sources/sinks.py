@@ -33,3 +33,9 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet", schema=Non
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.format(fmt).load(path)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling job wrote itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from carespark.plans import claims_jobs as jobs
 from carespark.plans import revenue_reports as rev
 from carespark.sources.sinks import read_report
@@ -13,6 +15,7 @@ def test_refresh_writes_each_report(spark, sf0001, workdir):
     assert set(counts) == set(jobs.DASHBOARD_REPORTS)
     again = {r["report"]: r["rows"] for r in jobs.revenue_dashboard_refresh(spark, sf0001, out=out).collect()}
     assert again == counts
+    assert {p.name for p in Path(f"{out}/as_of=2025-12-31").iterdir()} == set(jobs.DASHBOARD_REPORTS)
     for name in jobs.DASHBOARD_REPORTS:
         written = spark.read.parquet(f"{out}/as_of=2025-12-31/{name}")
         direct = getattr(rev, name)(spark, sf0001)

@@ -27,6 +27,7 @@ CASES = [
     ("calibration_by_decile", T.calibration_by_decile, T.CALIBRATION_BY_DECILE_SQL),
     ("dropout_forecast", T.dropout_forecast, T.DROPOUT_FORECAST_SQL),
     ("cohort_risk_distribution", T.cohort_risk_distribution, T.COHORT_RISK_DISTRIBUTION_SQL),
+    ("site_enrollment_pace", T.site_enrollment_pace, T.SITE_ENROLLMENT_PACE_SQL),
     ("site_risk_summary", T.site_risk_summary, T.SITE_RISK_SUMMARY_SQL),
     ("balance_class_weights", T.balance_class_weights, T.BALANCE_CLASS_WEIGHTS_SQL),
 ]

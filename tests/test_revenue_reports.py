@@ -49,6 +49,7 @@ CASES = [
     ("period_delta", rev.period_delta, rev.PERIOD_DELTA_SQL),
     ("trend_change", rev.trend_change, rev.TREND_CHANGE_SQL),
     ("flag_immature_months", rev.flag_immature_months, rev.FLAG_IMMATURE_MONTHS_SQL),
+    ("claim_resolution_cohorts", rev.claim_resolution_cohorts, rev.CLAIM_RESOLUTION_COHORTS_SQL),
     ("claims_per_encounter", rev.claims_per_encounter, rev.CLAIMS_PER_ENCOUNTER_SQL),
     ("claims_data_quality", rev.claims_data_quality, rev.CLAIMS_DATA_QUALITY_SQL),
     ("ingest_claims", jobs.ingest_claims, jobs.INGEST_CLAIMS_SQL),
