@@ -29,7 +29,8 @@ from carespark.operators.trees import prediction_expr, risk_bucket_expr
 
 THRESHOLD = 0.30
 SEED = 42
-ROWS_PER_FIT_PARTITION = 100_000
+#: Partitions that training rows are dealt into by participant; raise it with the number of executors.
+FIT_PARTITIONS = 8
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -85,8 +86,13 @@ def weighted(train: DataFrame, label: str = "dropout") -> DataFrame:
     return train.join(F.broadcast(weights), label)
 
 
-def fit_model(train: DataFrame, params: GbtParams, stats: FeatureStats | None = None) -> PipelineModel:
-    """Fit statistics (on ``train`` only, unless given) and the weighted GBT classifier."""
+def fit_model(train: DataFrame, params: GbtParams, stats: FeatureStats | None = None,
+              partitions: int = FIT_PARTITIONS) -> PipelineModel:
+    """Fit statistics (on ``train`` only, unless given) and the weighted GBT classifier.
+
+    Split points come from a seeded sample that depends on where rows lie, so rows are dealt and
+    sorted by participant first: the same rows and ``partitions`` give the same model.
+    """
     rules = ClinicalRules()
     stats = stats or fit_feature_stats(rules.transform(train))
     features = FeatureEncoder(stats.to_json())
@@ -94,6 +100,7 @@ def fit_model(train: DataFrame, params: GbtParams, stats: FeatureStats | None =
                         maxDepth=params.max_depth, maxIter=params.num_trees,
                         stepSize=params.step_size, seed=SEED, maxBins=64)
     rows = weighted(train).withColumn("label", F.col("dropout").cast("double"))
+    rows = rows.repartition(partitions, "participant_id").sortWithinPartitions("participant_id")
     return build_pipeline([rules, features, gbt]).fit(rows)
 
 
@@ -140,17 +147,15 @@ DEFAULT_GRID = [GbtParams(d, t, s) for d in (3, 5) for t in (50, 100) for s in (
 
 
 def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams] = DEFAULT_GRID,
-                   folds: int = 3, parallelism: int = 8) -> list[dict]:
+                   folds: int = 3, parallelism: int = 8, partitions: int = FIT_PARTITIONS) -> list[dict]:
     """Fold AUCs and recall per candidate; statistics are refit on each fold's training part.
 
     The fold assignment is written once under ``work_dir`` so every candidate, fitted in
     parallel threads, reads the same rows and the lineage of each fit starts at that table.
     """
     spark = train.sparkSession
-    # About 100k rows per partition: boosting runs a job per tree, so tiny partitions of a
-    # small training set would mostly pay task overhead, while large sets keep their spread.
-    parts = max(1, -(-train.count() // ROWS_PER_FIT_PARTITION))
-    assign_folds(train, folds).repartition(parts).write.mode("overwrite").parquet(f"{work_dir}/folds")
+    dealt = assign_folds(train, folds).repartition(partitions, "participant_id")
+    dealt.write.mode("overwrite").parquet(f"{work_dir}/folds")
     with_folds = spark.read.parquet(f"{work_dir}/folds")
     fold_stats = {}
     for k in range(folds):
@@ -160,7 +165,7 @@ def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams] = DEFA
     def run(params: GbtParams) -> dict:
         aucs, recalls = [], []
         for k in range(folds):
-            model = fit_model(with_folds.where(F.col("fold") != k), params, fold_stats[k])
+            model = fit_model(with_folds.where(F.col("fold") != k), params, fold_stats[k], partitions)
             held = probability_of_dropout(model, with_folds.where(F.col("fold") == k))
             q = quality(held).first()
             aucs.append(q["roc_auc"])

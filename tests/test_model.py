@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def test_saved_model_scores_equal_fitted(spark, sf001, home):
     assert a.where(F.col("probability").isNull()).count() == 0
 
 
+def test_reshuffled_rows_train_the_same_model(spark, sf001):
+    # Above 10,000 rows split points come from a sample.
+    rows = ml.training_rows(spark, os.path.join(os.path.dirname(sf001), "sf0.1")).cache()
+    assert rows.count() > 10_000
+    first, second = (
+        M.probability_of_dropout(M.fit_model(rows.repartition(n), M.GbtParams(3, 3, 0.1)), rows)
+        .select("participant_id", F.col("probability").alias(f"p{n}")) for n in (3, 7))
+    worst = first.join(second, "participant_id").select(F.max(F.abs(F.col("p3") - F.col("p7")))).first()[0]
+    rows.unpersist()
+    assert worst < 1e-9
+
+
 def test_missing_model_path_is_a_clear_error(spark, home):
     with pytest.raises(FileNotFoundError):
         ml.load_saved_model(spark, f"{home}/no_such_model")
