@@ -127,22 +127,30 @@ def count_phrases(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -
     return out
 
 
-def sample_languages(documents: DataFrame, sample_chars: int = 20_000, sample_rows: int = 50,
-                     longest: int = 2_000) -> dict[str, str]:
-    """Labelled text per language: whole documents, up to ``sample_rows`` and about ``sample_chars`` characters.
-
-    Documents of 100 to ``longest`` characters are taken in the order of a hash of their text, so the
-    sample does not depend on how rows are stored. Rows without a language or text are skipped.
+def sample_languages(documents: DataFrame, sample_chars: int = 20_000, sample_rows: int = 1000,
+                     excerpt_chars: int = 400) -> dict[str, str]:
+    """Labelled text per language: excerpts of distinct texts, about ``sample_chars`` characters in all.
+
+    An excerpt starts at a text's first letter and has at most ``excerpt_chars`` characters, so texts of
+    any length count and a long one does not fill the sample. Equal excerpts count once. They are taken in
+    the order of their hash, so the sample does not depend on how rows are stored. Rows without a language
+    or letters are skipped.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (documents.where(F.col("lang").isNotNull() & F.length("text").between(100, longest))
-            .select("lang", "text", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_rows)
-            .orderBy("lang", "n").collect())
+    excerpts = (documents.where(F.col("lang").isNotNull())
+                .select("lang", F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{excerpt_chars - 1}}}", 0).alias("excerpt"))
+                .where("excerpt != ''").withColumn("name", F.xxhash64("excerpt")))
+    order = Window.partitionBy("lang").orderBy("name")
+    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (excerpts.groupBy("lang", "name").agg(F.max(F.length("excerpt")).alias("size"))
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
+              .withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < sample_chars)
+              .select("lang", "name"))
+    # The chosen names are few per language; only their texts are fetched, once each.
+    rows = (excerpts.join(F.broadcast(chosen), ["lang", "name"])
+            .groupBy("lang", "name").agg(F.min("excerpt").alias("excerpt")).collect())
     samples: dict[str, str] = {}
-    for row in rows:
-        have = samples.get(row.lang, "")
-        if len(have) < sample_chars:
-            samples[row.lang] = have + row.text + "\n"
+    for row in sorted(rows):
+        samples[row.lang] = samples.get(row.lang, "") + row.excerpt + "\n"
     return samples
 
 

@@ -60,6 +60,12 @@ def test_every_participant_takes_the_assistant_part(spark):
     assert ana.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=ben\n")
 
 
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "the river", None), (2, "日本", None), (3, "12 #", None), (4, "", None), (5, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, documents, "").collect()} == {1, 2}
+
+
 def test_stages_keep_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, left = docs.dtypes, docs.count()

@@ -81,6 +81,19 @@ def test_language_accuracy_and_odd_texts(spark, sf001):
     assert {r.lang_pred for r in language.identify(odd, language.fit_languages({})).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_sampled_from_distinct_texts(spark):
+    """Made-up texts: one language has only long texts, one only short ones, one mostly copies."""
+    rows = [(i, f"{i} das meer und der stein " * 200, "de") for i in range(3)] + [(10 + i, f"la mer {i}", "fr") for i in range(3)]
+    rows += [(100 + i, "the same notice again and again " * 5, "en") for i in range(200)]
+    rows += [(400 + i, f"the river number {i} runs to the sea " * 4, "en") for i in range(5)] + [(500, "12", "xx"), (501, None, "xx"), (502, "no label", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = language.sample_languages(documents)
+    assert set(samples) == {"de", "en", "fr"}
+    assert samples["en"].count("the same notice") == 5 and all(f"number {i} " in samples["en"] for i in range(5))
+    got = {r.doc_id: r.lang_pred for r in language.identify(documents, language.fit_languages(samples)).collect()}
+    assert (got[0], got[10], got[400], got[500]) == ("de", "fr", "en", "und")
+
+
 def test_quality_accuracy_on_held_out_rows(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     rows = [r for r in queries.document_quality(spark, sf001).join(labels, "doc_id").collect() if r.held_out]
