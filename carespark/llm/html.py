@@ -15,19 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose content is never shown.
-HIDDEN = frozenset("script style template noscript head iframe object svg canvas datalist select textarea".split())
+HIDDEN = frozenset("script style template noscript head title iframe object canvas datalist".split())
+#: Elements that are not shown inside a drawing.
+HIDDEN_IN_SVG = frozenset("defs desc metadata symbol clippath mask pattern marker".split())
+#: Elements that can stand in a head; any other opening tag ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements set apart by an empty line, and by a new line.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside details dialog dd div dt fieldset figcaption footer form header hr legend li main nav "
-    "section summary body html caption tr".split())
+    "section summary body html caption tr option optgroup text".split())
 #: What an opening tag closes, and the elements that such a search does not leave.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
-    "th": ({"td", "th"}, {"table", "tr"}), "body": ({"head"}, {"html"}),
+    "th": ({"td", "th"}, {"table", "tr"}), "option": ({"option"}, {"select", "datalist"}),
+    "body": ({"head"}, {"html"}), "optgroup": ({"option", "optgroup"}, {"select"}), "text": ({"text"}, {"svg"}),
     **{tag: ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"}) for tag in ("thead", "tbody", "tfoot")},
 }
 #: Cells wider than this are not padded, so one long cell does not widen a whole column.
@@ -79,12 +84,15 @@ class _Page(HTMLParser):
         self.tables: list[list[list[str]]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in CLOSES:
             self._close_implied(*CLOSES[tag])
         elif tag in BLOCKS:
             self._close_implied({"p"}, {"li", "td", "th", "div", "section", "article", "blockquote", "table"})
         values = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
+        hidden = (tag in HIDDEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
+                  or (tag in HIDDEN_IN_SVG and any(name == "svg" for name, _ in self.open)))
         if tag in VOID:
             if not self.hidden and not hidden:
                 if tag == "br":
@@ -98,7 +106,7 @@ class _Page(HTMLParser):
             return
         if tag in BLOCKS:
             self.areas[-1].breaks(self._lines(tag))
-        if tag == "pre":
+        if tag in ("pre", "textarea"):
             self.pre += 1
         elif tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
@@ -109,6 +117,11 @@ class _Page(HTMLParser):
         elif tag in ("td", "th", "li"):
             self.areas.append(_Area())
 
+    def _leave_head(self) -> None:
+        """Close a head that is open with nothing open inside it; authors may omit its end tag."""
+        if self.open and self.open[-1][0] == "head":
+            self._close_to(len(self.open) - 1)
+
     def _lines(self, tag: str) -> int:
         return 2 if tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists) else 1
 
@@ -139,7 +152,7 @@ class _Page(HTMLParser):
                 self._finish(tag)
 
     def _finish(self, tag: str) -> None:
-        if tag == "pre":
+        if tag in ("pre", "textarea"):
             self.pre -= 1
         elif tag in ("ul", "ol"):
             self.lists.pop()
@@ -167,6 +180,8 @@ class _Page(HTMLParser):
             self.areas[-1].breaks(self._lines(tag))
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._leave_head()
         if not self.hidden:
             self.areas[-1].add(data, self.pre > 0)
 

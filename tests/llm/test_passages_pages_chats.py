@@ -41,6 +41,19 @@ def test_pages_read_as_shown():
     assert render_html("<div>" * 5000 + "deep") == "deep"
 
 
+def test_an_open_head_ends_where_the_page_starts():
+    assert render_html("<head><title>T</title><p>Text") == "Text"
+    assert render_html("<html><head><meta charset=x><style>a {}</style>\n Plain <b>text</b>") == "Plain text"
+    assert render_html("<head><template><p>no</p></template><script>x</script><img src=a>yes") == "yes"
+    assert render_html("<title>T</title><p>Text") == "Text"
+
+
+def test_form_fields_and_drawings_are_read():
+    assert render_html("<p>Note <textarea>a  b\nc</textarea> end") == "Note a  b\nc end"
+    assert render_html("<p>Pick <select><optgroup><option>Red<option>Blue</select> now") == "Pick\nRed\nBlue\nnow"
+    assert render_html("<p>See <svg><title>t</title><defs><text>d</text></defs><path d='x'/><text>Up</text><text>Down</text></svg>") == "See\nUp\nDown"
+
+
 def test_pages_table(spark):
     df = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<b>hé", "y")], "page_id long, url string, html string, text string")
     assert {tuple(r) for r in extract_text(df).collect()} == {(1, None, "", 0), (2, "u", "hé", 2)}
