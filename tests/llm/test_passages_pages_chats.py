@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from carespark.llm.chat import rotate_perspectives
-from carespark.llm.decontaminate import drop_contaminated, find_benchmark_passages
+from carespark.llm.decontaminate import MASKS, drop_contaminated, find_benchmark_passages
 from carespark.llm.html import extract_text, render_html
 
 
@@ -31,6 +31,32 @@ def test_passages_survive_replaced_words(spark):
     assert find_benchmark_passages(documents.limit(0), benchmark).collect() == []
 
 
+def test_a_mask_fits_every_accepted_passage():
+    """All ways to replace words in 9 to 17 that leave 80% of twelve words, or of a shorter passage."""
+    masks = [(sum(1 << p for p in mask), mask[-1] + 1) for mask, _ in MASKS]
+    assert all({shift, shift + 1, shift + 2} <= set(mask) for mask, shift in MASKS)
+    for size in range(9, 18):
+        part = min(12, size)
+        placed = [mask << at for mask, span in masks for at in range(size - span + 1)]
+        windows = [((1 << part) - 1) << at for at in range(size - part + 1)]
+        for replaced in range(1 << size):
+            if any(100 * (part - (replaced & window).bit_count()) >= 80 * part for window in windows):
+                assert any(not replaced & mask for mask in placed), (size, bin(replaced))
+
+
+def test_short_items_and_close_replacements_are_found(spark):
+    """Made-up questions of one to eight words, and a passage of 15 with words 6 and 7 replaced."""
+    rng = random.Random(5)
+    items = [(n, words(rng, n)) for n in (1, 2, 3, 8, 15)]
+    edited = [*items[-1][1][:5], *words(rng, 2), *items[-1][1][7:]]
+    rows = [(n, " ".join(words(rng, 4) + w + words(rng, 4))) for n, w in items[:-1]] + [(15, " ".join(edited)), (20, items[0][1][0])]
+    rows += [(30, " ".join(items[3][1][:4] + words(rng, 1) + items[3][1][5:]))]
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(w)) for n, w in items], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.word_position) for r in found if r.doc_id < 15} == {(n, n, 4) for n in (1, 2, 3, 8)}
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id >= 15} == {(15, 15), (20, 1)}
+
+
 def test_pages_read_as_shown():
     assert render_html("<p>One<p>Two <b>bold</b>,<br>line<ul><li>a<li>b<ol><li>c</ol></ul>") == "One\n\nTwo bold,\nline\n\n- a\n- b\n  1. c"
     assert render_html("<table><tr><th>Name<th>n<tr><td>Stone</td><td>12</td></table>after") == "Name   n\nStone  12\n\nafter"
