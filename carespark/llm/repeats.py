@@ -9,7 +9,9 @@ one. Neighbouring windows mostly agree and form a run. The rounds, each over lon
 1. Runs are sorted by their rank pair: the short string, then the whole text the run covers. Runs
    whose short string is unique drop out. A run equal to an earlier one is repeated as a whole.
 2. Runs left over share the short string but not all their text. Only these are ranked again,
-   window by window at the full length.
+   window by window at the full length. Many runs under one string are dealt into blocks.
+3. The first of equal windows in each such block are ranked across blocks, so no task holds all runs
+   of a common string.
 
 Everything is decided on the input text. Work and traffic grow with the corpus, and copies of a
 run are reduced to one per batch before they are shuffled.
@@ -32,6 +34,10 @@ _RUNS = "key long, whole long, doc_id long, start int, extra int, repeated boole
 _FOUND = "key long, doc_id long, start int, extra int, repeated boolean"
 _PIECES = "key long, doc_id long, start int, extra int, content binary"
 _SPANS = "doc_id long, start int, extra int"
+_WINDOWS = "name long, doc_id long, start int"
+
+#: Runs of one short string whose windows a task ranks at a time.
+BLOCK = 1 << 14
 
 
 def _smallest(names: np.ndarray, width: int) -> np.ndarray:
@@ -109,36 +115,44 @@ def _sample(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
-def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rank_runs(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Read runs sorted by rank pair; pass on the repeated ones and those that need another round.
 
     The first run of a short string waits until a different text under the same string shows up,
-    so one row is held however many runs share a string.
+    so one row is held however many runs share a string. Its first ``block`` + 1 texts keep an even
+    key; each further block gets an odd key of its own.
     """
-    last_key = last_text = waiting = None
-    texts_so_far = 0
-    for batch in batches:
-        key, text, ids, start, extra, settled = (
-            batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-        if not len(key):
-            continue
-        new_key, new_text = _new(key), _new(key, text)
-        new_key[0] = key[0] != last_key
-        new_text[0] = new_key[0] or text[0] != last_text
-        group = np.cumsum(new_key)
-        texts = np.bincount(group, new_text)
-        texts[0] += texts_so_far
-        if waiting is not None and texts[0] > 1:
-            yield waiting
-            waiting = None
-        repeated = settled | ~new_text
-        emit = repeated | (texts[group] > 1)
-        yield _frame(_FOUND, key[emit], ids[emit], start[emit], extra[emit], repeated[emit])
-        last_key, last_text, texts_so_far = key[-1], text[-1], int(texts[-1])
-        if group[-1]:
-            head = np.flatnonzero(new_key)[-1:]
-            alone = texts_so_far == 1 and not settled[head[0]]
-            waiting = _frame(_FOUND, key[head], ids[head], start[head], extra[head], repeated[head]) if alone else None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key = last_text = waiting = None
+        texts_so_far = 0
+        for batch in batches:
+            key, text, ids, start, extra, settled = (
+                batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            if not len(key):
+                continue
+            new_key, new_text = _new(key), _new(key, text)
+            new_key[0] = key[0] != last_key
+            new_text[0] = new_key[0] or text[0] != last_text
+            group = np.cumsum(new_key)
+            texts = np.bincount(group, new_text)
+            texts[0] += texts_so_far
+            if waiting is not None and texts[0] > 1:
+                yield waiting
+                waiting = None
+            seen = np.cumsum(new_text)
+            before = np.append(-texts_so_far, seen[new_key] - 1)
+            part = np.maximum(seen - before[group] - 2, 0) // block
+            dealt = np.where(part > 0, mix(key.view(np.uint64) + part.astype(np.uint64)) | U64(1),
+                             key.view(np.uint64) & ~U64(1)).view(np.int64)
+            repeated = settled | ~new_text
+            emit = repeated | (texts[group] > 1)
+            yield _frame(_FOUND, dealt[emit], ids[emit], start[emit], extra[emit], repeated[emit])
+            last_key, last_text, texts_so_far = key[-1], text[-1], int(texts[-1])
+            if group[-1]:
+                head = np.flatnonzero(new_key)[-1:]
+                alone = texts_so_far == 1 and not settled[head[0]]
+                waiting = _frame(_FOUND, dealt[head], ids[head], start[head], extra[head], repeated[head]) if alone else None
+    return run
 
 
 def _cut_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -159,9 +173,18 @@ def _cut_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _rank_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rank the windows of runs that share a short string; the first of equal windows stays."""
+def _rank_windows(length: int, block: int, firsts: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rank the windows of runs that share a short string; the first of equal windows stays.
+
+    With ``firsts``, these first windows are returned instead, where the string has further blocks.
+    """
     def settle(table: pa.Table) -> pa.RecordBatch:
+        if firsts:
+            key = table.column("key").to_numpy()
+            _, which, runs = np.unique(key, return_inverse=True, return_counts=True)
+            table = table.filter(pa.array((key & 1 == 1) | (runs[which] > block)))
+            if not len(table):
+                return _frame(_WINDOWS, *[np.zeros(0, np.int64)] * 3)
         table = table.combine_chunks()
         pieces = table.column("content").combine_chunks()
         offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:pieces.offset + len(pieces) + 1].astype(np.int64)
@@ -174,6 +197,9 @@ def _rank_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         at = start[row] + shift
         order = np.lexsort((at, ids[row], names, key[row]))
         again = ~_new(key[row][order], names[order])
+        if firsts:
+            order = order[~again]
+            return _frame(_WINDOWS, names[order], ids[row][order], at[order])
         doc, at = ids[row][order][again], at[order][again]
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
@@ -185,7 +211,7 @@ def _rank_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         held: list[pa.RecordBatch] = []
         for batch in batches:
             whole = batch.filter(batch.column("content").is_null())
-            if len(whole):
+            if len(whole) and not firsts:
                 yield whole.select(["doc_id", "start", "extra"])
             batch = batch.filter(batch.column("content").is_valid())
             if not len(batch):
@@ -202,6 +228,18 @@ def _rank_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read windows sorted by name and place; pass on all but the first of each name."""
+    last = None
+    for batch in batches:
+        name, ids, start = (batch.column(i).to_numpy() for i in range(3))
+        if len(name):
+            again = ~_new(name)
+            again[0] = name[0] == last
+            last = name[-1]
+            yield _frame(_SPANS, ids[again], start[again], np.zeros(again.sum(), np.int32))
+
+
 def _window_names(data: np.ndarray, positions: np.ndarray, length: int, block: int = 1 << 17) -> np.ndarray:
     """Names at ascending positions, computed block by block to keep arrays small.
 
@@ -215,23 +253,26 @@ def _window_names(data: np.ndarray, positions: np.ndarray, length: int, block: i
     return out
 
 
-def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(documents: DataFrame, length: int = 100, block: int = BLOCK) -> DataFrame:
     """Documents with the windows to remove: ``doc_id, text, spans``.
 
     ``spans`` is an array of (start, extra): the ``length`` bytes at ``start`` and at each of the
     next ``extra`` positions occur earlier in the corpus. NULL when there are none. ``doc_id`` must
-    be unique and not NULL; a NULL text counts as empty. An empty table gives an empty result.
+    be unique and not NULL; a NULL text counts as empty. An empty table gives an empty result. ``block``
+    bounds the runs that a task holds; it does not change the result.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     texts = documents.select("doc_id", "text")
     found = (texts.mapInArrow(_sample(length), _RUNS)
              .repartition("key").sortWithinPartitions("key", "whole", "doc_id", "start")
-             .mapInArrow(_rank_runs, _FOUND)
+             .mapInArrow(_rank_runs(block), _FOUND)
              .groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "extra", "repeated")).alias("runs")))
-    spans = (texts.join(found, "doc_id", "left").mapInArrow(_cut_pieces(length), _PIECES)
-             .repartition("key").sortWithinPartitions("key", "doc_id", "start")
-             .mapInArrow(_rank_windows(length), _SPANS)
+    pieces = (texts.join(found, "doc_id", "left").mapInArrow(_cut_pieces(length), _PIECES)
+              .repartition("key").sortWithinPartitions("key", "doc_id", "start"))
+    across = (pieces.mapInArrow(_rank_windows(length, block, firsts=True), _WINDOWS)
+              .repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(_later_windows, _SPANS))
+    spans = (pieces.mapInArrow(_rank_windows(length, block, firsts=False), _SPANS).union(across)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "extra")).alias("spans")))
     return texts.join(spans, "doc_id", "left")
 

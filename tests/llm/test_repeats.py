@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from carespark.llm.repeats import removal_report, remove_repeats
+from carespark.llm.repeats import _rank_runs, removal_report, remove_repeats, repeated_spans
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -59,3 +61,26 @@ def test_cut_texts_keep_other_columns(spark):
 
 def test_empty_table(spark):
     assert removal_report(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def removed_bytes(rows, length):
+    return {r.doc_id: {s.start + step for s in r.spans or () for step in range(s.extra + length)} for r in rows}
+
+
+def test_a_common_string_is_ranked_in_blocks(spark):
+    """Made-up notices that share a phrase, with different names around it."""
+    rng = random.Random(2)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(12)) for _ in range(12)]
+    rows = [(i, f"{rng.choice(names)} {rng.choice(names)} signed the common notice of today for {rng.choice(names)} {rng.choice(names)}", "en")
+            for i in range(150)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = removed_bytes(repeated_spans(df, 60, block=3).collect(), 60)
+    assert got == removed_bytes(repeated_spans(df, 60).collect(), 60)
+    assert {i: len(gone) for i, gone in got.items()} == {i: counts[1] for i, counts in brute_force(rows, 60).items()}
+
+    count = 50
+    runs = pa.RecordBatch.from_arrays(
+        [pa.array([7] * count), pa.array(range(count)), pa.array(range(count)), pa.array([0] * count, pa.int32()),
+         pa.array([5] * count, pa.int32()), pa.array([False] * count)], names=["key", "whole", "doc_id", "start", "extra", "repeated"])
+    dealt = [key for batch in _rank_runs(3)(iter([runs.slice(0, 1), runs.slice(1, 20), runs.slice(21)])) for key in batch.column("key").to_pylist()]
+    assert len(dealt) == count and max(Counter(dealt).values()) == 4
