@@ -1,7 +1,8 @@
 """Pack documents into training windows next to documents on the same subject.
 
-Whole windows of a long document stand alone. What is left of each document is dealt into shards, and
-every shard builds a BM25 inverted index over token ids. The longest unused rest seeds a window; its
+Whole windows of a long document stand alone. What is left of each document is filed under rare terms
+that it shares with others, and documents filed next to each other form a shard. Every shard builds a
+BM25 inverted index over token ids. The longest unused rest seeds a window; its
 best-scoring unused neighbours fill it greedily, and the last one is cut where the window ends, its
 remainder going back to the index. Term weights come from all documents.
 """
@@ -14,15 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
-from carespark.llm.textbytes import text_slices
+from carespark.llm.textbytes import mix, text_slices
 from carespark.llm.tokens import forget_encoders, text_encoder
 
-#: Documents of one shard; a task holds one shard's rests at a time.
+#: Documents of one shard, or up to twice as many in a task's last one; a task holds no more at a time.
 SHARD_DOCUMENTS = 1000
+#: Terms that a document is filed under, and the documents that must share a term for that.
+FILED_TERMS, FILED_DOCUMENTS = 4, 4
 #: Text pieces whose tokens a Python worker remembers, about 200 bytes each.
 REMEMBERED = 250_000
 #: Neighbours tried whole before one is cut.
@@ -58,8 +62,8 @@ def cut_windows(documents: DataFrame, vocabulary: str, end_id: int, window: int)
     return documents.select("doc_id", "text").mapInArrow(run, _PIECE)
 
 
-def term_weights(rests: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every token id over all rests.
+def term_weights(rests: DataFrame) -> tuple[np.ndarray, int]:
+    """Inverse document frequency of every token id over all rests, and the number of rests.
 
     One count per token id reaches the driver, so the vocabulary bounds its size.
     """
@@ -81,8 +85,39 @@ def term_weights(rests: DataFrame) -> np.ndarray:
     total = found.pop(-1, 0)
     weights = np.zeros(max(found, default=0) + 1)
     for token, n in found.items():
-        weights[token] = np.log(1 + (total - n + 0.5) / (n + 0.5))
-    return weights
+        weights[token] = _weight(n, total)
+    return weights, total
+
+
+def _weight(n: int, total: int) -> float:
+    return np.log(1 + (total - n + 0.5) / (n + 0.5))
+
+
+def filing_order(weights: np.ndarray, total: int) -> np.ndarray:
+    """Place of every token id in one shuffled order in which heavy terms tend to come first.
+
+    Documents are filed under the first of their terms in it, so the more weight two documents share,
+    the likelier they are filed together. Terms of too few documents come last, all at one place.
+    """
+    draws = (mix(np.arange(1, len(weights) + 1, dtype=np.uint64)) >> np.uint64(11)).astype(float) + 1
+    arrival = -np.log(draws / 2.0**53) / np.maximum(weights, 1e-9) ** 2
+    places = np.empty(len(weights), np.uint32)
+    places[np.argsort(arrival, kind="stable")] = np.arange(len(weights))
+    places[weights > _weight(FILED_DOCUMENTS, total) + 1e-9] = len(weights)
+    return places
+
+
+def file_documents(rests: DataFrame, places: np.ndarray) -> DataFrame:
+    """The rests with the column ``filed``: the places of their first terms, as bytes that sort alike."""
+    shared = rests.sparkSession.sparkContext.broadcast(places)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
+        for batch in batches:
+            filed = [np.unique(shared.value[np.frombuffer(ids, np.uint32)])[:FILED_TERMS].astype(">u4").tobytes()
+                     for ids in batch.column("ids").to_pylist()]
+            yield batch.append_column("filed", pa.array(filed, pa.binary()))
+    return rests.mapInArrow(run, _PIECE + ", filed binary")
 
 
 class _Index:
@@ -155,14 +190,15 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, windo
     cut_windows(documents, vocabulary, end_id, window).write.parquet(path)
     pieces = spark.read.schema(_PIECE).parquet(path)
     rests = pieces.where(F.col("length") < window)
-    weights = spark.sparkContext.broadcast(term_weights(rests))
-    shards = max(1, -(-rests.count() // SHARD_DOCUMENTS))
+    term_weight, total = term_weights(rests)
+    weights = spark.sparkContext.broadcast(term_weight)
+    # A task packs one shard after the other, so large corpora need no more tasks than other shuffles.
+    tasks = max(1, min(total // SHARD_DOCUMENTS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
-    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def pack(held: list[pa.RecordBatch], base: int) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         doc_ids, starts, sizes = (table.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens"))
         ids = [np.frombuffer(b, np.uint32) for b in table.column("ids").to_pylist()]
-        base = table.column("shard")[0].as_py() << 32
         out = []
         for number, parts in enumerate(_fill(ids, weights.value, window)):
             offset = 0
@@ -177,20 +213,24 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, windo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
         held: list[pa.RecordBatch] = []
+        count, base = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            shard = batch.column("shard").to_numpy()
-            cuts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1).tolist(), len(shard)]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if b > a:
-                    if held and held[0].column("shard")[0].as_py() != shard[a]:
-                        yield pack(held)
-                        held = []
-                    held.append(batch.slice(a, b - a))
+            while len(batch):
+                part = batch.slice(0, 2 * SHARD_DOCUMENTS - count)
+                batch = batch.slice(len(part))
+                held.append(part)
+                count += len(part)
+                if count == 2 * SHARD_DOCUMENTS:
+                    table = pa.Table.from_batches(held)
+                    yield pack(table.slice(0, SHARD_DOCUMENTS).to_batches(), base)
+                    held = table.slice(SHARD_DOCUMENTS).to_batches()
+                    count -= SHARD_DOCUMENTS
+                    base += SHARD_DOCUMENTS
         if held:
-            yield pack(held)
+            yield pack(held, base)
 
-    packed = (rests.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-              .repartition("shard").sortWithinPartitions("shard", "doc_id").mapInArrow(run, _PACKED))
+    packed = (file_documents(rests, filing_order(term_weight, total)).repartitionByRange(tasks, "filed", "doc_id")
+              .sortWithinPartitions("filed", "doc_id").mapInArrow(run, _PACKED))
     # A whole window is a sequence of its own. Negative numbers keep it apart from the packed ones.
     whole = pieces.where(F.col("length") == window).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",

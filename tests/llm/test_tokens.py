@@ -105,3 +105,18 @@ def test_neighbours_share_the_subject():
     rests = [rng.integers(0, 50, 60).astype(np.uint32) + 100 * (i % 2) for i in range(40)]
     for parts in packing._fill(rests, np.ones(200), 240):
         assert len({at % 2 for at, _, _ in parts}) == 1 or len(parts) < 4
+
+
+def test_windows_keep_to_a_subject_across_shards(spark, monkeypatch):
+    """Forty made-up subjects of ten documents each, far more documents than a shard holds."""
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 25)
+    rng = random.Random(4)
+    known = sorted(w[1:] for w in Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).get_vocab() if w[0] == "Ġ" and w[1:].isascii() and w[1:].isalpha())
+    rng.shuffle(known)
+    rows = [(i, "".join(" " + known[30 * (i % 40) + rng.randrange(30)] for _ in range(60))) for i in range(400)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary("byte_bpe_50k.json"), window=244).collect()
+    sequences = {}
+    for p in pieces:
+        sequences.setdefault(p.sequence_id, []).append(p.doc_id % 40)
+    same = sum(max(map(subjects.count, subjects)) for subjects in sequences.values())
+    assert same > 0.7 * len(pieces), same / len(pieces)
