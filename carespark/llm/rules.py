@@ -20,12 +20,14 @@ from carespark.llm.textbytes import (IS_SPACE, combine, mix, rows_of, span_names
                                      word_bounds)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: The counts and the number of lines with a word.
+COUNTED = (*COUNTS, "n_lines")
 
 #: Measures over the counts: (name, expression, least slack). A value may exceed the upper quartile
 #: by ``spread`` times the distance between the quartiles, or by the slack if that is more.
 MEASURES = (
     ("symbol_share", "n_symbols / greatest(word_chars, 1)", 0.05),
-    ("duplicate_lines", "n_dup_lines / greatest(n_words, 1)", 0.05),
+    ("duplicate_lines", "n_dup_lines / greatest(n_lines, 1)", 0.2),
     ("repeated_words", "n_repeat_words / greatest(n_words, 1)", 0.3),
     ("word_length", "word_chars / greatest(n_words, 1)", 3.0),
 )
@@ -84,6 +86,7 @@ def count_text(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "n_symbols": _sums(_IS_SYMBOL[data], offsets),
         "n_dup_lines": np.bincount(line_rows[again], minlength=rows),
         "n_repeat_words": np.bincount(row[covered], minlength=rows),
+        "n_lines": np.bincount(line_rows, minlength=rows),
     }
 
 
@@ -93,10 +96,10 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
         for batch, data, offsets in text_slices(batches):
             counts = count_text(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", *keep)), *(pa.array(counts[c], pa.int64()) for c in COUNTS)],
-                names=["doc_id", *keep, *COUNTS])
+                [*(batch.column(c) for c in ("doc_id", *keep)), *(pa.array(counts[c], pa.int64()) for c in COUNTED)],
+                names=["doc_id", *keep, *COUNTED])
     kinds = dict(documents.dtypes)
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in ("doc_id", *keep)), *(f"{c} long" for c in COUNTS)])
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in ("doc_id", *keep)), *(f"{c} long" for c in COUNTED)])
     return documents.select("doc_id", *keep, "text").mapInArrow(run, schema)
 
 

@@ -21,7 +21,7 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
-    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered), len(lines))
 
 
 def test_counts_match_plain_python(spark):
@@ -43,6 +43,21 @@ def test_rules_follow_their_source(spark):
     assert rules.judge_documents(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_long_repeated_lines_are_outliers(spark):
+    """Made-up prose in lines of twelve words; one document repeats a fourth of its lines.
+
+    Repeated phrases are common in its source, so only the lines give it away.
+    """
+    line = lambda doc, n: " ".join(f"w{doc}x{n}x{k}" for k in range(12))
+    plain = lambda doc: [line(doc, n) for n in range(12)]
+    phrases = lambda doc: " ".join(f"p{doc}x{k % 30}" for k in range(60)) + "\n" + "\n".join(line(doc, n) for n in range(6))
+    rows = [(i, phrases(i) if i % 2 else "\n".join(plain(i)), "en", "news") for i in range(40)]
+    rows.append((100, "\n".join(plain(100)[:9] + plain(100)[:3]), "en", "news"))
+    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.judge_documents(spark.createDataFrame(rows, SCHEMA), least_group=10).collect()}
+    assert got.pop(100) == (False, False)
+    assert set(got.values()) == {(False, True)}
+
+
 def longest_phrases(sample, text):
     """Greedy parse into phrases of a sample, cut at segment borders; an unknown letter ends a phrase."""
     phrases = 0
