@@ -1,4 +1,4 @@
-"""Exact removal of repeated byte strings across a corpus, by prefix doubling over sampled suffixes.
+"""Exact removal of repeated byte strings across a corpus, by grouping hashes of sampled strings.
 
 A byte goes when a string of ``length`` bytes around it also starts earlier: in a document with a
 smaller id, or earlier in the same one. Ranking every suffix of a corpus would move many times its
