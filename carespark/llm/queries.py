@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
-from carespark.llm import chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules
+from carespark.llm import (chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,15 @@ def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Visible text of every web page, laid out as on the page."""
     return html.extract_text(_table(spark, root, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one row each."""
+    embeddings = _table(spark, root, "embeddings")
+    model = whitening.fit_whitening(embeddings, components=4)
+    count, explained, error = (model.count, model.variances / model.total_variance, model.identity_error) if model else (0, [], 0.0)
+    shares = F.array(*map(F.lit, map(float, explained))).cast("array<double>")
+    return (whitening.whiten(embeddings, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
