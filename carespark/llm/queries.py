@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
-from carespark.llm import (chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules, whitening)
+from carespark.llm import (chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules, spelling,
+                           whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +98,8 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
             .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The more common form of every word of the corpus, with some misprints planted."""
+    return spelling.group_variants(spelling.count_words(_table(spark, root, "documents"), misprint=199))
