@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
-from carespark.llm import (chat, codes, decontaminate, html, jaccard, language, packing, quality, repeats, rules, spelling,
-                           whitening)
+from carespark.llm import (chat, codes, curve, decontaminate, html, jaccard, language, packing, quality, repeats, rules,
+                           spelling, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -103,3 +103,14 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """The more common form of every word of the corpus, with some misprints planted."""
     return spelling.group_variants(spelling.count_words(_table(spark, root, "documents"), misprint=199))
+
+
+def curve_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Store the corpus in 16 shards along a Hilbert curve and report what each document's place is."""
+    documents = _table(spark, root, "documents")
+    path = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"
+    curve.write_shards(documents, path, shards=16)
+    text = F.coalesce("text", F.lit(""))
+    return curve.read_shards(spark, path, documents.schema).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
