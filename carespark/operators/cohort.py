@@ -6,6 +6,8 @@ held once per side, so no key is hot; the fixed ``trials`` list is broadcast aft
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,3 +200,24 @@ def site_enrollment_pace(enrollments: DataFrame, trials: DataFrame, as_of="2025-
         (target * F.col("planned") / plan_months).alias("expected_to_date"),
         (F.col("enrolled_to_date") * F.col("sites") * plan_months
          < F.col("target_enrollment") * F.col("planned")).alias("slow"))
+
+
+def retention_curve_by_arm(enrollments: DataFrame, horizons: Sequence[int] = (30, 60, 90, 120, 150, 180)) -> DataFrame:
+    """Share of participants still enrolled after so many days, treatment against control, per trial.
+
+    Counts known outcomes only, and no dropout whose day is unknown. The standard error is that of the
+    difference between two independent shares. Without participants in an arm it has no share.
+    """
+    usable = F.col("arm").isin("treatment", "control") & (
+        (F.col("dropout") == 0) | ((F.col("dropout") == 1) & F.col("dropout_on").isNotNull()))
+    stayed = F.when(F.col("dropout") == 1, F.datediff("dropout_on", "enrolled_on"))
+    arms = {arm: F.col("arm") == arm for arm in ("treatment", "control")}
+    per_trial = enrollments.where(usable).groupBy("trial_id").agg(
+        *[F.count_if(mine).alias(f"{arm}_participants") for arm, mine in arms.items()],
+        *[F.count_if(mine & (F.coalesce(stayed > days, F.lit(True)))).alias(f"{arm}_{days}") for arm, mine in arms.items() for days in horizons])
+    rows = per_trial.select("trial_id", *[f"{arm}_participants" for arm in arms], F.inline(F.array(*[
+        F.struct(F.lit(days).alias("days"), *[pct(F.col(f"{arm}_{days}"), F.col(f"{arm}_participants")).alias(f"{arm}_retained_pct") for arm in arms])
+        for days in horizons])))
+    variance = sum(F.col(f"{arm}_retained_pct") * (100 - F.col(f"{arm}_retained_pct")) / F.col(f"{arm}_participants") for arm in arms)
+    return rows.select("trial_id", "days", *[f"{arm}_{c}" for arm in arms for c in ("participants", "retained_pct")],
+                       (F.col("treatment_retained_pct") - F.col("control_retained_pct")).alias("difference"), F.sqrt(variance).alias("std_error"))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespark.schemas import DOUBLE_FIELDS, FORM_FIELD_NAMES
+from carespark.schemas import DOUBLE_FIELDS, FORM_FIELD_NAMES, PARTICIPANT_RECORDS
 from carespark.sources.tables import nan_to_null
 from carespark.operators.versions import latest_version, latest_with_counts
 
@@ -97,6 +97,12 @@ def with_violations(df: DataFrame, domains: dict | None = None,
     return df.withColumn("violations", F.filter(names, lambda x: x.isNotNull()))
 
 
+def form_records(records: DataFrame) -> DataFrame:
+    """Key, time and form fields in their declared types; fields that ``records`` lacks are NULL."""
+    kinds = {f.name: f.dataType for f in PARTICIPANT_RECORDS if f.name in ("participant_id", "submitted_at", *FORM_FIELD_NAMES)}
+    return records.select(*[(F.col(c) if c in records.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
 def current_records(records: DataFrame) -> DataFrame:
     """Each participant's latest submission, normalized."""
     return latest_version(normalize_records(records), "participant_id", "submitted_at")

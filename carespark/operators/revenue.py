@@ -618,3 +618,62 @@ def approx_billed_quantiles_by_department(rs: DataFrame, accuracy: int = 10000)
     return per.select("department", F.col("claims").cast("long"),
                       *[F.col("q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(names)],
                       "mean_billed")
+
+
+# -- comparison over time and triage ----------------------------------------------------------
+
+#: KPIs that change in points or days; the others change in percent.
+POINT_KPIS = ("collection_rate", "approval_rate", "denial_rate", "avg_days_in_ar")
+PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def kpi_change_by_group(rs: DataFrame, as_of="2025-12-31", by: str = "department", period: str = "month") -> DataFrame:
+    """Ten KPIs per value of ``by`` and ``period``, with their change from the period before and a year earlier.
+
+    Earlier periods are found by calendar distance, so a group without claims in a period has no
+    previous value after it. NULL is a group of its own.
+    """
+    months = PERIOD_MONTHS[period]
+    start = F.trunc("service_date", period)
+    sums = rs.groupBy(F.col(by).alias("group_value"), start.alias("period_start")).agg(
+        F.count_distinct("encounter_id").alias("encounters"), F.count(F.lit(1)).alias("claims"),
+        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(n)
+          for n, c in (("billed", "billed_amount"), ("allowed", "allowed_amount"), ("paid", "paid_amount"))],
+        count_status(DENIED).alias("denied"), F.coalesce(F.sum(underpaid_amount()).cast("double"), F.lit(0.0)).alias("underpayment"),
+        F.avg(days_in_ar(as_of)).alias("avg_days_in_ar"))
+    kpis = sums.withColumns({"collection_rate": pct(F.col("paid"), F.col("billed")), "approval_rate": pct(F.col("allowed"), F.col("billed")),
+                             "denial_rate": pct(F.col("denied"), F.col("claims"))})
+    names = ("encounters", "claims", "billed", "allowed", "paid", "collection_rate", "approval_rate", "denial_rate", "underpayment", "avg_days_in_ar")
+    values = kpis.select("group_value", "period_start", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("kpi"), F.col(n).cast("double").alias("value")) for n in names])))
+    number = F.year("period_start") * 12 + F.month("period_start")
+    order = Window.partitionBy("group_value", "kpi").orderBy(number)
+
+    def change(earlier: str) -> Column:
+        difference = F.col("value") - F.col(earlier)
+        return F.when(F.col("kpi").isin(*POINT_KPIS), difference).otherwise(pct(difference, F.col(earlier)))
+    return (values.withColumns({n: F.max("value").over(order.rangeBetween(-back, -back))
+                                for n, back in (("previous_value", months), ("year_ago_value", 12))})
+            .select("group_value", "period_start", "kpi", "value", "previous_value", change("previous_value").alias("change"),
+                    "year_ago_value", change("year_ago_value").alias("year_ago_change")))
+
+
+def denied_claim_triage(rs: DataFrame, as_of="2025-12-31", appeal_cost: float = 0.0) -> DataFrame:
+    """What to do with each denied claim, by what past appeals for the same reason and payer type recovered.
+
+    A claim whose appeal was lost is written off and one under appeal waits. Of the others those are
+    appealed whose expected recovery exceeds ``appeal_cost``, or is unknown for lack of past appeals.
+    """
+    claims = rs.withColumn("reason", normalized_reason())
+    decided = F.col("appealed") & F.col("appeal_won").isNotNull()
+    won = F.coalesce(F.sum(F.when(F.col("appeal_won"), F.col("paid_amount"))), F.lit(0))
+    past = claims.where(decided).groupBy(F.col("reason").alias("past_reason"), F.col("payer_type").alias("past_payer")).agg(
+        F.count(F.lit(1)).alias("past_appeals"), ratio(won, F.sum("billed_amount")).alias("recovery_rate"))
+    alike = F.col("reason").eqNullSafe(F.col("past_reason")) & F.col("payer_type").eqNullSafe(F.col("past_payer"))
+    expected = F.col("recovery_rate") * F.col("billed_amount").cast("double")
+    action = (F.when(F.col("appealed") & ~F.col("appeal_won"), "write off").when(F.col("appealed"), "await appeal")
+              .when(expected <= appeal_cost, "write off").otherwise("appeal"))
+    return claims.where(is_status(DENIED)).join(past, alike, "left").select(
+        "claim_id", "payer_type", "reason", age_days(as_of).alias("age_days"), "billed_amount",
+        F.coalesce("past_appeals", F.lit(0)).cast("long").alias("past_appeals"), "recovery_rate", expected.alias("expected_recovery"),
+        action.alias("action"))

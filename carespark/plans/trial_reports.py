@@ -185,6 +185,10 @@ def cohort_risk_distribution(spark, root):
     return K.cohort_risk_distribution(_enrolled(spark, root))
 
 
+def retention_curve_by_arm(spark, root, horizons=(30, 60, 90, 120, 150, 180)):
+    return K.retention_curve_by_arm(read_enrollments(spark, root), horizons)
+
+
 def site_enrollment_pace(spark, root, as_of="2025-12-31", plan_months=24):
     return K.site_enrollment_pace(read_enrollments(spark, root), read_trials(spark, root), as_of, plan_months)
 
@@ -448,3 +452,15 @@ SELECT trial_id, site_code, month, enrolled, to_date AS enrolled_to_date, target
        to_date * sites * 24 < target * least(date_diff('month', first, month) + 1, 24) AS slow
 FROM n
 """
+
+RETENTION_CURVE_BY_ARM_SQL = """
+WITH e AS (SELECT trial_id, arm, CASE WHEN dropout = 1 THEN dropout_on - enrolled_on END AS stayed FROM enrollments
+  WHERE arm IN ('treatment', 'control') AND (dropout = 0 OR (dropout = 1 AND dropout_on IS NOT NULL))),
+c AS (SELECT trial_id, days, count(*) FILTER (WHERE arm = 'treatment') AS t, count(*) FILTER (WHERE arm = 'control') AS c,
+    100.0 * count(*) FILTER (WHERE arm = 'treatment' AND coalesce(stayed > days, true)) / nullif(t, 0) AS tp,
+    100.0 * count(*) FILTER (WHERE arm = 'control' AND coalesce(stayed > days, true)) / nullif(c, 0) AS cp
+  FROM e, (VALUES (30), (60), (90), (120), (150), (180)) h(days) GROUP BY ALL)
+SELECT trial_id, days, t AS treatment_participants, tp AS treatment_retained_pct, c AS control_participants, cp AS control_retained_pct,
+  tp - cp AS difference, sqrt(tp * (100 - tp) / t + cp * (100 - cp) / c) AS std_error
+FROM c
+"""
