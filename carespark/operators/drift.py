@@ -70,4 +70,4 @@ def drift(rows: DataFrame, is_current: Column, numbers: Sequence[str], categorie
     return found.select(
         "group.*", "measure", "submissions", pct(F.col("submissions") - F.col("mine_known"), F.col("submissions")).alias("missing_pct"),
         pct(F.col("base_rows") - F.col("base_known"), F.col("base_rows")).alias("baseline_missing_pct"),
-        mean["mine"].alias("mean"), mean["base"].alias("baseline_mean"), F.least(shift, F.lit(1.0)).alias("shift"))
+        mean["mine"].alias("mean"), mean["base"].alias("baseline_mean"), F.when(shift > 1, 1.0).otherwise(shift).alias("shift"))

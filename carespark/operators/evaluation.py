@@ -104,6 +104,27 @@ def ranking_metrics(labelled: DataFrame) -> DataFrame:
         F.when(p > 0, F.col("ap") / p).alias("average_precision"))
 
 
+def quality_by(labelled: DataFrame, by: Sequence[str], threshold: float = 0.30) -> DataFrame:
+    """Rows, positives, exact ROC-AUC (ties count one half) and recall, precision and accuracy per group.
+
+    All groups are ranked in one pass over their distinct scores. What a group cannot show is NULL.
+    """
+    hit = F.col("probability") >= threshold
+    per_score = labelled.groupBy(*by, F.col("probability").alias("score")).agg(
+        F.count_if(F.col("dropout") == 1).alias("pos"), F.count_if(F.col("dropout") == 0).alias("neg"),
+        F.count_if(hit & (F.col("dropout") == 1)).alias("tp"), F.count_if(hit & (F.col("dropout") == 0)).alias("fp"))
+    ranked = running_sums(per_score, [*map(F.col, by), F.col("score").desc()], ["neg"])
+    sums = ranked.groupBy(*by).agg(
+        *[F.sum(c).cast("double").alias(c) for c in ("pos", "neg", "tp", "fp")],
+        F.min(F.col("cum_neg") - F.col("neg")).alias("before"), F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2)).alias("above"))
+    p, n, tp, fp = (F.col(c) for c in ("pos", "neg", "tp", "fp"))
+    return sums.select(
+        *by, (p + n).cast("long").alias("rows"), p.cast("long").alias("positives"),
+        F.when((p > 0) & (n > 0), 1 - (F.col("above") - F.col("before") * p) / (p * n)).alias("roc_auc"),
+        F.when(p > 0, tp / p).alias("recall"), F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
+        F.when(p + n > 0, (tp + n - fp) / (p + n)).alias("accuracy"))
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row (broadcast, keyed on a constant)."""
     key = "_scalar_key"

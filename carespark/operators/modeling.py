@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 
 from carespark.operators import participants as P
 from carespark.operators.cohort import class_weights, split_key
-from carespark.operators.evaluation import ranking_metrics
+from carespark.operators.evaluation import quality_by, ranking_metrics
 from carespark.operators.features import FeatureStats, feature_names, fit_feature_stats, with_features
 from carespark.operators.ordering import global_row_number
-from carespark.operators.trees import prediction_expr, risk_bucket_expr
+from carespark.operators.trees import (TreeModel, load_tree_model, margin_column, prediction_expr, probability_expr,
+                                       risk_bucket_expr)
 
 THRESHOLD = 0.30
 SEED = 42
-#: Partitions that training rows are dealt into by participant; raise it with the number of executors.
-FIT_PARTITIONS = 8
+#: Training rows per partition. Every tree takes several short jobs, which many small tasks would slow down.
+ROWS_PER_PARTITION = 50_000
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -80,28 +82,43 @@ class GbtParams:
     step_size: float = 0.1
 
 
+@dataclass
+class ForestParams:
+    max_depth: int = 7
+    num_trees: int = 100
+
+
+def classifier(params: GbtParams | ForestParams):
+    """The MLlib estimator for weighted rows with ``features``, ``label`` and ``weight``."""
+    columns = {"featuresCol": "features", "labelCol": "label", "weightCol": "weight", "seed": SEED, "maxBins": 64}
+    if isinstance(params, ForestParams):
+        return RandomForestClassifier(maxDepth=params.max_depth, numTrees=params.num_trees, **columns)
+    return GBTClassifier(maxDepth=params.max_depth, maxIter=params.num_trees, stepSize=params.step_size, **columns)
+
+
 def weighted(train: DataFrame, label: str = "dropout") -> DataFrame:
     """Add ``weight``: n / (2 x class size) over the given rows."""
     weights = class_weights(train.select(label), label).select(label, "weight")
     return train.join(F.broadcast(weights), label)
 
 
-def fit_model(train: DataFrame, params: GbtParams, stats: FeatureStats | None = None,
-              partitions: int = FIT_PARTITIONS) -> PipelineModel:
-    """Fit statistics (on ``train`` only, unless given) and the weighted GBT classifier.
+def dealt(rows: DataFrame) -> DataFrame:
+    """Rows dealt and sorted by participant.
 
-    Split points come from a seeded sample that depends on where rows lie, so rows are dealt and
-    sorted by participant first: the same rows and ``partitions`` give the same model.
+    Split points come from a seeded sample that depends on where rows lie, so the same rows give the
+    same model.
     """
+    partitions = rows.count() // ROWS_PER_PARTITION + 1
+    return rows.repartition(partitions, "participant_id").sortWithinPartitions("participant_id")
+
+
+def fit_model(train: DataFrame, params: GbtParams | ForestParams, stats: FeatureStats | None = None) -> PipelineModel:
+    """Fit statistics (on ``train`` only, unless given) and the weighted classifier."""
     rules = ClinicalRules()
     stats = stats or fit_feature_stats(rules.transform(train))
     features = FeatureEncoder(stats.to_json())
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                        maxDepth=params.max_depth, maxIter=params.num_trees,
-                        stepSize=params.step_size, seed=SEED, maxBins=64)
-    rows = weighted(train).withColumn("label", F.col("dropout").cast("double"))
-    rows = rows.repartition(partitions, "participant_id").sortWithinPartitions("participant_id")
-    return build_pipeline([rules, features, gbt]).fit(rows)
+    rows = dealt(weighted(train).withColumn("label", F.col("dropout").cast("double")))
+    return build_pipeline([rules, features, classifier(params)]).fit(rows)
 
 
 def probability_of_dropout(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -146,54 +163,98 @@ def assign_folds(train: DataFrame, folds: int = 3) -> DataFrame:
 DEFAULT_GRID = [GbtParams(d, t, s) for d in (3, 5) for t in (50, 100) for s in (0.05, 0.1)]
 
 
-def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams] = DEFAULT_GRID,
-                   folds: int = 3, parallelism: int = 8, partitions: int = FIT_PARTITIONS) -> list[dict]:
-    """Fold AUCs and recall per candidate; statistics are refit on each fold's training part.
+def encode_folds(train: DataFrame, path: str, folds: int = 3) -> DataFrame:
+    """Model inputs for every fold, written to ``path``: ``held`` rows are scored, the others fitted on.
 
-    The fold assignment is written once under ``work_dir`` so every candidate, fitted in
-    parallel threads, reads the same rows and the lineage of each fit starts at that table.
+    Statistics and class weights of a fold come from the rows that its models are fitted on.
     """
-    spark = train.sparkSession
-    dealt = assign_folds(train, folds).repartition(partitions, "participant_id")
-    dealt.write.mode("overwrite").parquet(f"{work_dir}/folds")
-    with_folds = spark.read.parquet(f"{work_dir}/folds")
-    fold_stats = {}
-    for k in range(folds):
-        fit_rows = with_folds.where(F.col("fold") != k)
-        fold_stats[k] = fit_feature_stats(P.clean(P.normalize_records(fit_rows)))
-
-    def run(params: GbtParams) -> dict:
-        aucs, recalls = [], []
-        for k in range(folds):
-            model = fit_model(with_folds.where(F.col("fold") != k), params, fold_stats[k], partitions)
-            held = probability_of_dropout(model, with_folds.where(F.col("fold") == k))
-            q = quality(held).first()
-            aucs.append(q["roc_auc"])
-            recalls.append(q["recall"])
-        mean = sum(aucs) / len(aucs)
-        std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5
-        return {"max_depth": params.max_depth, "num_trees": params.num_trees,
-                "step_size": float(params.step_size), "folds": folds, "mean_roc_auc": mean,
-                "std_roc_auc": std, "mean_recall": sum(r or 0.0 for r in recalls) / len(recalls)}
-
+    dealt_rows = assign_folds(train, folds).withColumn("label", F.col("dropout").cast("double")).checkpoint()
+    for fold in range(folds):
+        held = F.col("fold") == fold
+        rules = ClinicalRules()
+        stats = fit_feature_stats(rules.transform(dealt_rows.where(~held)))
+        weights = class_weights(dealt_rows.where(~held).select("dropout")).select("dropout", "weight")
+        encoded = with_features(rules.transform(dealt_rows), stats).withColumn("held", held)
+        (dealt(encoded.join(F.broadcast(weights), "dropout", "left").select("participant_id", "dropout", "label", "weight", "features", "held"))
+         .write.mode("overwrite").parquet(f"{path}/fold={fold}"))
+    return train.sparkSession.read.parquet(path)
+
+
+def _held_out_scores(encoded: DataFrame, fold: int, params: GbtParams | ForestParams, sizes: list[int], path: str) -> DataFrame:
+    """Fit one model on a fold and score its held rows, also by only the first trees: ``num_trees, dropout, probability``.
+
+    Boosting adds trees one by one, so the first 50 of 100 trees are the model of 50 trees.
+    """
+    rows = encoded.where(F.col("fold") == fold).withColumn("vector", array_to_vector("features"))
+    model = classifier(params).setFeaturesCol("vector").fit(rows.where("not held"))
+    held = rows.where("held")
+    if isinstance(params, ForestParams):
+        scores = model.transform(held).select(F.lit(params.num_trees).alias("num_trees"), "dropout", vector_to_array("probability")[1].alias("probability"))
+    else:
+        model.write().overwrite().save(f"{path}/model")
+        whole = load_tree_model(tree_nodes(encoded.sparkSession, f"{path}/model"))
+        inputs = held.select("dropout", *[F.col("features")[n].alias(name) for n, name in enumerate(feature_names())])
+        first = {size: TreeModel({t: nodes for t, nodes in whole.trees.items() if t < size}, whole.features) for size in sizes}
+        scores = inputs.select("dropout", *[margin_column(inputs, trees).alias(f"margin{size}") for size, trees in first.items()]).select(
+            "dropout", F.inline(F.array(*[F.struct(F.lit(size).alias("num_trees"), probability_expr(F.col(f"margin{size}")).alias("probability"))
+                                          for size in sizes]))).select("num_trees", "dropout", "probability")
+    scores.write.mode("overwrite").parquet(f"{path}/scores")
+    return encoded.sparkSession.read.parquet(f"{path}/scores")
+
+
+def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams | ForestParams] = DEFAULT_GRID,
+                   folds: int = 3, parallelism: int = 12) -> list[dict]:
+    """Mean and deviation of ROC-AUC and mean recall over the folds, one entry per candidate of ``grid``.
+
+    Candidates that differ only in their number of boosted trees share one fit per fold. Fits run in
+    parallel threads over one written table.
+    """
+    encoded = encode_folds(train, f"{work_dir}/folds", folds)
+    fits: dict[tuple, list[int]] = {}
+    for p in grid:
+        fits.setdefault((type(p).__name__, p.max_depth, getattr(p, "step_size", None)), []).append(p.num_trees)
+
+    def run(task: tuple[int, tuple, int]) -> DataFrame:
+        number, (kind, depth, step), fold = task
+        sizes = fits[kind, depth, step]
+        params = ForestParams(depth, max(sizes)) if step is None else GbtParams(depth, max(sizes), step)
+        scores = _held_out_scores(encoded, fold, params, sizes, f"{work_dir}/fits/{number}-{fold}")
+        return scores.select("*", F.lit(number).alias("fit"), F.lit(fold).alias("fold"))
+    tasks = [(number, key, fold) for number, key in enumerate(fits) for fold in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, grid))
-    best = sorted(results, key=lambda r: (-round(r["mean_roc_auc"], 12), r["num_trees"],
-                                          r["max_depth"], r["step_size"]))[0]
-    for r in results:
-        r["best"] = r is best
+        scores = reduce(DataFrame.union, pool.map(run, tasks))
+    measured: dict[tuple, list] = {}
+    for row in quality_by(scores, ["fit", "num_trees", "fold"], THRESHOLD).collect():
+        measured.setdefault((row.fit, row.num_trees), []).append(row)
+    results = []
+    for p in grid:
+        number = list(fits).index((type(p).__name__, p.max_depth, getattr(p, "step_size", None)))
+        rows = measured.get((number, p.num_trees), [])
+        aucs = [r.roc_auc for r in rows if r.roc_auc is not None]
+        mean = sum(aucs) / len(aucs) if aucs else None
+        results.append({
+            "params": p, "folds": folds, "mean_roc_auc": mean,
+            "std_roc_auc": (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None,
+            "mean_recall": sum(r.recall or 0.0 for r in rows) / len(rows) if rows else None})
     return results
 
 
 def export_trees(spark: SparkSession, model_path: str) -> DataFrame:
     """Node table (risk_model_nodes layout) of a saved pipeline's boosted trees.
 
-    Leaves are scaled to log-odds: MLlib's probability is ``sigmoid(2 x sum(weight x leaf))``.
-    Covers are the weighted training counts kept with each node.
+    See ``tree_nodes``.
     """
     meta = spark.read.json(f"{model_path}/metadata").select("paramMap.stageUids").first()[0]
     index, uid = next((i, u) for i, u in enumerate(meta) if u.startswith("GBTClassifier"))
-    gbt_dir = f"{model_path}/stages/{index}_{uid}"
+    return tree_nodes(spark, f"{model_path}/stages/{index}_{uid}")
+
+
+def tree_nodes(spark: SparkSession, gbt_dir: str) -> DataFrame:
+    """Node table of a saved boosted-tree classifier.
+
+    Leaves are scaled to log-odds: MLlib's probability is ``sigmoid(2 x sum(weight x leaf))``.
+    Covers are the weighted training counts kept with each node.
+    """
     names = F.array(*[F.lit(n) for n in feature_names()])
     data = spark.read.parquet(f"{gbt_dir}/data")
     # Tree metadata rows are (tree id, tree metadata JSON, tree weight).

@@ -9,6 +9,9 @@ shared checkpoint folder keyed by the input location, training it first if it is
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -22,8 +25,9 @@ from carespark.operators import modeling as M
 from carespark.operators import participants as P
 from carespark.operators import trees
 from carespark.operators.cohort import labelled_participants, stratified_split
+from carespark.operators.evaluation import quality_by
 from carespark.sources.sinks import write_table
-from carespark.sources.tables import read_enrollments, read_participant_records
+from carespark.sources.tables import read_enrollments, read_participant_records, read_risk_model_nodes
 
 
 # Saved-model layout; a new layout gets a new default folder instead of reading old models.
@@ -31,7 +35,12 @@ MODEL_LAYOUT = "v2"
 
 
 def default_home(spark: SparkSession, root: str) -> str:
-    digest = hashlib.sha1(root.encode()).hexdigest()[:12]
+    """Where models of these tables go by default; changed files get another folder, so no old model is reused."""
+    digest = hashlib.sha1(root.encode())
+    for table in (read_participant_records(spark, root), read_enrollments(spark, root)):
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        digest.update(str(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()).encode())
+    digest = digest.hexdigest()[:12]
     return f"{shared_dir(spark)}/carespark/dropout_model_{MODEL_LAYOUT}/{digest}"
 
 
@@ -114,20 +123,83 @@ def train_dropout_model(spark, root, home=None):
 
 
 def tune_dropout_model(spark, root, home=None, grid=None):
-    """Cross-validate candidates on the train part, refit the best on it and save it."""
+    """Cross-validate candidates on the train part, refit the best on it and save it.
+
+    Equal candidates are decided by fewer trees, then smaller depth, then smaller step.
+    """
     home = home or default_home(spark, root) + "_tuned"
-    rows = training_rows(spark, root)
-    results = M.cross_validate(rows.where(F.col("split") == "train"), f"{home}/cv",
-                               grid or M.DEFAULT_GRID)
-    best = next(r for r in results if r["best"])
-    model = M.fit_model(rows.where(F.col("split") == "train"),
-                        M.GbtParams(best["max_depth"], best["num_trees"], best["step_size"]))
-    model.write().overwrite().save(f"{home}/model")
+    train_rows = training_rows(spark, root).where(F.col("split") == "train").checkpoint()
+    results = M.cross_validate(train_rows, f"{home}/cv", grid or M.DEFAULT_GRID)
+    best = min(results, key=lambda r: (-round(r["mean_roc_auc"] or 0.0, 12), r["params"].num_trees, r["params"].max_depth, r["params"].step_size))
+    M.fit_model(train_rows, best["params"]).write().overwrite().save(f"{home}/model")
     return spark.createDataFrame(
-        [(r["max_depth"], r["num_trees"], r["step_size"], r["folds"], r["mean_roc_auc"],
-          r["std_roc_auc"], r["mean_recall"], r["best"]) for r in results],
-        "max_depth int, num_trees int, step_size double, folds int, mean_roc_auc double, "
-        "std_roc_auc double, mean_recall double, best boolean")
+        [(p.max_depth, p.num_trees, float(p.step_size), r["folds"], r["mean_roc_auc"], r["std_roc_auc"], r["mean_recall"], r is best)
+         for r in results for p in (r["params"],)],
+        "max_depth int, num_trees int, step_size double, folds int, mean_roc_auc double, std_roc_auc double, mean_recall double, best boolean")
+
+
+def compare_dropout_classifiers(spark, root, home=None, boosted=None, forest=None):
+    """Cross-validate boosted trees and a random forest on the train part, test both, and save the better one.
+
+    Only the folds of the train part decide; equal values go to the boosted trees.
+    """
+    home = home or default_home(spark, root) + "_compared"
+    rows = training_rows(spark, root).checkpoint()
+    train_rows, test_rows = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    learners = {"boosted_trees": boosted or M.GbtParams(), "random_forest": forest or M.ForestParams()}
+    checked = dict(zip(learners, M.cross_validate(train_rows, f"{home}/cv", list(learners.values())), strict=True))
+    selected = max(learners, key=lambda name: round(checked[name]["mean_roc_auc"] or 0.0, 12))
+    scored = []
+    for name, params in learners.items():
+        model = M.fit_model(train_rows, params)
+        if name == selected:
+            model.write().overwrite().save(f"{home}/model")
+        scored.append(M.probability_of_dropout(model, test_rows).select(F.lit(name).alias("algorithm"), "dropout", "probability"))
+    tested = quality_by(scored[0].union(scored[1]), ["algorithm"], M.THRESHOLD)
+    folds = spark.createDataFrame([(name, r["mean_roc_auc"], name == selected) for name, r in checked.items()],
+                                  "algorithm string, cv_roc_auc double, selected boolean")
+    return folds.join(tested, "algorithm", "left").select(
+        "algorithm", F.lit(train_rows.count()).cast("long").alias("train_rows"), F.coalesce("rows", F.lit(0)).cast("long").alias("test_rows"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("test_positives"), "cv_roc_auc", "roc_auc", "recall", "precision", "accuracy", "selected")
+
+
+def quarterly_retraining_backtest(spark, root, home=None, lag=180, params=None, parallelism=8):
+    """Replay quarterly retraining: each quarter's participants are scored by a model that knew only earlier ones.
+
+    A quarter's model learns from participants enrolled at least ``lag`` days before it begins, since
+    later outcomes were not known yet; so do all its fill values, scales and class weights. The model of
+    the latest quarter that has one is saved. ``given_roc_auc`` ranks the same participants by the node table of ``root``.
+    """
+    home = home or default_home(spark, root) + "_backtest"
+    enrollments = read_enrollments(spark, root)
+    rows = (current_records(spark, root).join(enrollments.where(F.col("dropout").isNotNull()).select("participant_id", "dropout", "enrolled_on"), "participant_id")
+            .withColumn("quarter_start", F.trunc("enrolled_on", "quarter")).checkpoint())
+    # A count per enrollment day tells the size of every training set.
+    per_day = rows.groupBy("enrolled_on", "quarter_start").agg(F.count("*").alias("n"), F.sum("dropout").alias("dropouts")).collect()
+    quarters = sorted({r.quarter_start for r in per_day})
+    known = {q: [r for r in per_day if r.enrolled_on <= q - timedelta(lag)] for q in quarters}
+    sizes = {q: sum(r.n for r in days) for q, days in known.items()}
+    trained = [q for q in quarters if 0 < sum(r.dropouts for r in known[q]) < sizes[q]]
+
+    def replay(quarter: date) -> DataFrame:
+        model = M.fit_model(rows.where(F.col("enrolled_on") <= F.lit(quarter - timedelta(lag))), params or M.GbtParams())
+        if quarter == trained[-1]:
+            model.write().overwrite().save(f"{home}/model")
+        path = f"{home}/scores/{quarter}"
+        write_table(M.probability_of_dropout(model, rows.where(F.col("quarter_start") == F.lit(quarter)))
+                    .select(F.lit("new").alias("model"), "quarter_start", "dropout", "probability"), path)
+        return spark.read.parquet(path)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(replay, trained))
+    given = trees.score(P.clean(rows), trees.load_tree_model(read_risk_model_nodes(spark, root))).select(
+        F.lit("given").alias("model"), "quarter_start", "dropout", F.round("probability", 9).alias("probability"))
+    quality = quality_by(reduce(DataFrame.union, scores, given), ["model", "quarter_start"], M.THRESHOLD)
+    mine = lambda name, column: F.max(F.when(F.col("model") == name, F.col(column)))
+    learned = spark.createDataFrame([(q, sizes[q]) for q in quarters], "quarter_start date, train_rows long")
+    return (quality.groupBy("quarter_start").agg(
+        mine("given", "rows").alias("scored_rows"), mine("given", "positives").alias("positives"),
+        *[mine("new", c).alias(c) for c in ("roc_auc", "recall", "precision")], mine("given", "roc_auc").alias("given_roc_auc"))
+        .join(learned, "quarter_start").select("quarter_start", "train_rows", "scored_rows", "positives", "roc_auc", "recall", "precision", "given_roc_auc"))
 
 
 def score_with_saved_model(spark, root, home=None, out=None):
