@@ -11,6 +11,11 @@ from carespark.plans.trial_reports import model
 from carespark.streaming import feeds
 
 
+def _source(root: str, name: str) -> str:
+    """The one table of that name, as a pattern: a stream would take a plain path for a folder only."""
+    return f"{root}/{name}.parque[t]"
+
+
 def _dirs(spark, work, name):
     base = work or scratch_path(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
@@ -18,17 +23,17 @@ def _dirs(spark, work, name):
 
 def claims_stream_upsert(spark, root, work=None):
     target, checkpoint = _dirs(spark, work, "claims_stream")
-    return feeds.stream_current_claims(spark, f"{root}/claims*.parquet", target, checkpoint)
+    return feeds.stream_current_claims(spark, _source(root, "claims"), target, checkpoint)
 
 
 def claims_kpi_stream(spark, root, work=None):
     target, checkpoint = _dirs(spark, work, "claims_kpi_stream")
-    return feeds.stream_claim_kpis(spark, f"{root}/claims*.parquet", target, checkpoint)
+    return feeds.stream_claim_kpis(spark, _source(root, "claims"), target, checkpoint)
 
 
 def score_submission_stream(spark, root, work=None):
     sink, checkpoint = _dirs(spark, work, "submission_scores")
-    return feeds.stream_submission_scores(spark, f"{root}/participant_records*.parquet",
+    return feeds.stream_submission_scores(spark, _source(root, "participant_records"),
                                           model(spark, root), sink, checkpoint)
 
 

@@ -6,11 +6,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from carespark import schemas
 from carespark.operators import claims as C
 from carespark.operators import participants as P
 from carespark.operators import trees
+from carespark.plans import stream_jobs
 from carespark.plans import trial_reports as T
 from carespark.streaming import feeds
 
@@ -128,3 +130,10 @@ def test_older_version_never_wins(spark, workdir, n):
     jobs.upsert_current_claims(spark, older, target, compact_every=None)
     cur = jobs.read_current_claims(spark, target).first()
     assert cur["status"] == "Paid" and cur["versions"] == 2
+
+
+def test_streams_leave_tables_of_similar_names_alone(spark, sf0001, workdir):
+    claims = spark.read.parquet(f"{sf0001}/claims.parquet")
+    claims.write.parquet(f"{workdir}/claims.parquet")
+    claims.withColumn("claim_id", -1 - F.col("claim_id")).coalesce(1).write.parquet(f"{workdir}/claims_archive.parquet")
+    assert stream_jobs.claims_stream_upsert(spark, workdir).where("claim_id < 0").count() == 0
