@@ -91,9 +91,7 @@ def write_codes(documents: DataFrame, path: str, vocabulary: str, end_id: int) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         for shard, (rows, data, offsets) in enumerate(text_slices(batches, max_bytes=1 << 21)):
-            content = data.tobytes()
-            texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            ids, ends = encoder.encode(texts)
+            ids, ends = encoder.encode(data, offsets)
             ids = np.insert(ids, ends[1:], end_id)
             codes = encode_ids(ids)
             binary = lambda arrays: pa.array([[a.tobytes() for a in arrays]], pa.list_(pa.binary()))

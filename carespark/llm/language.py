@@ -10,7 +10,7 @@ byte per step, so the work per byte is a table look-up, and whole texts are read
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,9 @@ from carespark.llm.textbytes import text_slices
 SEGMENT = 256
 UNKNOWN = "und"
 
+#: Phrases per byte above which a text is in no known language.
+MOST_PHRASES = 0.4
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -154,6 +157,17 @@ def sample_languages(documents: DataFrame, sample_chars: int = 20_000, sample_ro
     return samples
 
 
+def _has_letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which rows have a letter of any script; only rows without ASCII letters are read as text."""
+    is_letter = np.zeros(256, bool)
+    is_letter[65:91] = is_letter[97:123] = True
+    letters = np.concatenate([[0], np.cumsum(is_letter[data])])
+    known = letters[offsets[1:]] > letters[offsets[:-1]]
+    for r in np.flatnonzero(~known & (np.diff(offsets) > 0)):
+        known[r] = any(c.isalpha() for c in data[offsets[r]:offsets[r + 1]].tobytes().decode("utf-8", "ignore"))
+    return known
+
+
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every text: ``doc_id, lang_pred, score``.
 
@@ -165,21 +179,40 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        is_letter = np.zeros(256, bool)
-        is_letter[65:91] = is_letter[97:123] = True
         for batch, data, offsets in text_slices(batches, max_bytes=1 << 21):
-            letters = np.concatenate([[0], np.cumsum(is_letter[data])])
-            known = letters[offsets[1:]] > letters[offsets[:-1]]
-            for r in np.flatnonzero(~known & (np.diff(offsets) > 0)):
-                known[r] = any(c.isalpha() for c in data[offsets[r]:offsets[r + 1]].tobytes().decode("utf-8", "ignore"))
+            known = _has_letters(data, offsets) if model.languages else np.zeros(len(batch), bool)
             if model.languages:
                 phrases = count_phrases(model, data, offsets)
                 best = phrases.argmin(axis=1)
                 behind = phrases - phrases.min(axis=1, keepdims=True)
                 score = 1 / np.exp(-np.minimum(behind, 500.0)).sum(axis=1)
             else:
-                best, score, known = np.zeros(len(batch), int), np.zeros(len(batch)), known & False
+                best, score = np.zeros(len(batch), int), np.zeros(len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
                  pa.array(np.where(known, score, 0.0))], names=["doc_id", "lang_pred", "score"])
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_languages(documents: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None,
+                   most_phrases: float = MOST_PHRASES) -> DataFrame:
+    """Documents whose text is in one of the ``wanted`` languages (by default any that the model knows).
+
+    A text that needs more than ``most_phrases`` phrases per byte even in its best language is in none of
+    them; bytes of scripts that no sample has count as phrases. A few more are allowed for short texts. NULL texts and those without letters are dropped. With an empty model every text with letters
+    stays. Rows are dropped in the pass that reads them, with all their columns kept and nothing shuffled.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        is_wanted = np.array([wanted is None or name in wanted for name in model.languages], bool)
+        for batch, data, offsets in text_slices(batches, max_bytes=1 << 20):
+            kept = _has_letters(data, offsets)
+            if model.languages:
+                phrases = count_phrases(model, data, offsets)
+                strange = np.concatenate([[0], np.cumsum((data > 127) & (model.byte_classes[data] == 0))])
+                least = phrases.min(axis=1) + strange[offsets[1:]] - strange[offsets[:-1]]
+                kept &= is_wanted[phrases.argmin(axis=1)] & (least <= most_phrases * np.diff(offsets) + 3)
+            yield batch.filter(pa.array(kept))
+    return documents.mapInArrow(run, documents.schema)

@@ -27,8 +27,6 @@ from carespark.llm.tokens import forget_encoders, text_encoder
 SHARD_DOCUMENTS = 1000
 #: Terms that a document is filed under, and the documents that must share a term for that.
 FILED_TERMS, FILED_DOCUMENTS = 4, 4
-#: Text pieces whose tokens a Python worker remembers, about 200 bytes each.
-REMEMBERED = 250_000
 #: Neighbours tried whole before one is cut.
 TRIED = 32
 K1, B = 1.2, 0.75
@@ -43,11 +41,9 @@ def cut_windows(documents: DataFrame, vocabulary: str, end_id: int, window: int)
     Rows with ``ids`` are the rests, shorter than a window. Whole windows carry their ids as well.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(vocabulary, REMEMBERED)
-        for rows, data, offsets in text_slices(batches, max_bytes=1 << 19):
-            content = data.tobytes()
-            texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            ids, ends = encoder.encode(texts)
+        encoder = text_encoder(vocabulary)
+        for rows, data, offsets in text_slices(batches, max_bytes=1 << 20):
+            ids, ends = encoder.encode(data, offsets)
             ids = np.insert(ids, ends[1:], end_id).astype(np.uint32)
             ends = ends + np.arange(len(ends))
             out = []

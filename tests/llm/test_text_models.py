@@ -124,3 +124,18 @@ def test_quality_of_empty_texts_and_tables(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(described, model).collect())
     empty = quality.describe(spark.createDataFrame([], "doc_id long, text string"))
     assert quality.score_quality(empty, model).collect() == []
+
+
+def test_documents_in_no_known_language_are_dropped(spark):
+    """Made-up texts in two languages, random letters, another script, and rows without text."""
+    model = language.fit_languages({"en": "the river runs to the sea and the stone is in the river " * 3, "de": "der fluss und das meer und der stein im fluss " * 3})
+    rng = np.random.default_rng(2)
+    noise = "".join(map(chr, rng.integers(97, 123, 400)))
+    texts = ["the stone and the sea", "und das meer im stein", noise, "これは別の言語で書かれた文章です。" * 5, None, "", "12 !", "Ab"]
+    rows = [(n, "x", text, [n]) for n, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang_pred string, text string, more array<long>")
+    kept = language.keep_languages(documents, model)
+    assert kept.schema == documents.schema and [tuple(r) for r in kept.orderBy("doc_id").collect()] == [rows[0], rows[1], rows[7]]
+    assert [r.doc_id for r in language.keep_languages(documents, model, wanted=["de"]).where("doc_id < 3").collect()] == [1]
+    assert language.keep_languages(documents, language.fit_languages({})).count() == 5
+    assert language.keep_languages(documents.limit(0), model).collect() == []

@@ -3,16 +3,17 @@
 import os
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from carespark.llm import codes, packing
+from carespark.llm import codes, packing, tokens
 from carespark.llm.tokens import TextEncoder
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-ODD = ["", " ", "\n\n  a\t\tb \n", "It's  the end  x", "a\x1cb c", "a\x00\x01b", "ends\x00", "\x01starts", "<|endoftext|> no marker", "É́ é ÇA\r\nİ", "trailing  ",
+ODD = ["", " ", "\n\n  a\t\tb \n", "It's  the end  x", "a\x1cb c", "a\x00\x01b", "ends\x00", "\x01starts", "see <|endoftext|> here", "a.<|endoftext|>b<|startoftext|>", "<|endof", "it.'s Mr.Smith,the A.B.C.! x\n.y", "É́ é ÇA\r\nİ", "trailing  ",
        "  leading", "x" * 3000, "1234 56.78!? ...", "日本 語 text", "tab\t\n word", "don't we'll\n\n\nstop"]
 
 
@@ -27,10 +28,13 @@ def made_up_texts(count, seed=5):
             for _ in range(count)]
 
 
+@lru_cache
+def tokenizer(name):
+    return Tokenizer.from_file(vocabulary(name))
+
+
 def plain_ids(name, text, end_id):
-    tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return [*tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
@@ -38,7 +42,7 @@ def test_remembered_pieces_give_the_same_ids(name):
     encoder = TextEncoder(vocabulary(name), remembered=20)
     texts = ODD + made_up_texts(20)
     for _ in range(2):
-        ids, ends = encoder.encode(texts)
+        ids, ends = encoder.encode(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))
         for n, text in enumerate(texts):
             assert [*ids[ends[n]:ends[n + 1]].tolist(), 7] == plain_ids(name, text, 7), repr(text[:40])
 
@@ -120,3 +124,24 @@ def test_windows_keep_to_a_subject_across_shards(spark, monkeypatch):
         sequences.setdefault(p.sequence_id, []).append(p.doc_id % 40)
     same = sum(max(map(subjects.count, subjects)) for subjects in sequences.values())
     assert same > 0.7 * len(pieces), same / len(pieces)
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_pieces_with_equal_names_keep_their_own_ids(name, monkeypatch):
+    """With names of a few bits many pieces collide; the comparison of their bytes finds out."""
+    names = tokens.span_names
+    monkeypatch.setattr(tokens, "span_names", lambda *args: names(*args) % np.uint64(50))
+    texts = made_up_texts(5) + ["stone", " river of", ""]
+    ids, ends = TextEncoder(vocabulary(name)).encode(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    for n, text in enumerate(texts):
+        assert [*ids[ends[n]:ends[n + 1]].tolist(), 7] == plain_ids(name, text, 7)
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_random_strings_of_odd_characters(name):
+    rng = random.Random(8)
+    letters = "aB é́.,;:!?'’\n\t  \x1c\xa0  日½_-(19)sdll"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 30))) for _ in range(1500)]
+    ids, ends = TextEncoder(vocabulary(name)).encode(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)]))
+    for n, text in enumerate(texts):
+        assert [*ids[ends[n]:ends[n + 1]].tolist(), 7] == plain_ids(name, text, 7), repr(text)
