@@ -17,15 +17,11 @@ from carespark.llm import decontaminate, jaccard, language, packing, repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: empty ones and those without letters.
+    """Drop documents that are in none of the labelled languages; NULL and letterless texts are in none.
 
     Without any labelled text there is no model, and every document with a letter stays.
     """
-    model = language.fit_languages(language.sample_languages(docs))
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select("doc_id")
-    return docs.join(known, "doc_id", "left_semi")
+    return language.keep_languages(docs, language.fit_languages(language.sample_languages(docs)))
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
