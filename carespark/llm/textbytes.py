@@ -7,6 +7,7 @@ hashes; jobs that compare texts across documents pair two of them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,12 +61,25 @@ def _power_tables(length: int) -> list[np.ndarray]:
     return _powers
 
 
+def release_memory() -> None:
+    """Give back to the system what a task has freed: Python workers live on and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into slices of whole rows with at most ``max_bytes`` of text (one row at least).
 
     Yields the rows, their text as one byte array and the row offsets in it. NULL reads as empty.
     """
+    yield from _slices(batches, column, max_bytes)
+    release_memory()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
         texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
         if not len(texts):

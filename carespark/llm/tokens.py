@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
-from carespark.llm.textbytes import IS_SPACE, rows_of, span_names
+from carespark.llm.textbytes import IS_SPACE, release_memory, rows_of, span_names
 
 #: White space that is not one of the six ASCII characters, and the character that keeps pieces apart.
 _UNUSUAL = re.compile("[\x00\x1c-\x1f\x85\xa0  -     　]")
@@ -169,4 +169,6 @@ def text_encoder(path: str, remembered: int = 1_000_000) -> TextEncoder:
 
 def forget_encoders() -> None:
     """Free what this Python worker remembers of vocabularies, for tasks that only handle token ids."""
-    text_encoder.cache_clear()
+    if text_encoder.cache_info().currsize:
+        text_encoder.cache_clear()
+        release_memory()
