@@ -41,6 +41,10 @@ _KEYS = "key long, common int, size long, doc_id long, peer long"
 _LINKS = "a long, b long, exact boolean"
 
 
+#: Documents whose keys a task holds at a time; a small set alone can have hundreds of keys.
+LISTED_ROWS = 2000
+
+
 def _dropped(size: int, percent: int) -> int:
     """Most shingles of a set of this size that a linked partner can lack."""
     return size * (100 - percent) // 100
@@ -142,7 +146,7 @@ def _list_keys(width: int, percent: int, sure_size: int) -> Callable[[Iterator[p
     boundary = size_boundary(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole_batch in batches:
+        for whole_batch in (b.slice(at, LISTED_ROWS) for b in batches for at in range(0, len(b), LISTED_ROWS)):
             seen: set[tuple[int, int]] = set()
             part_ids, part_keys, small = [], [], []
             for batch, data, offsets in text_slices(iter([whole_batch])):
