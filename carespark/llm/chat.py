@@ -22,18 +22,19 @@ def rotate_perspectives(turns: DataFrame, system_role: str = "system", unknown:
     the turn in chat markup, and the characters of ``rendered`` to train on (length 0 for others' turns).
     A participant is trained on the message and its end marker.
 
-    A NULL role speaks as ``unknown`` and a NULL text is empty. Repeated turns are all kept. A dialogue
-    with system turns only has no participant and gives no rows. Chat markers inside a text are
-    broken up, so that a text cannot open or close a turn.
+    Turns without a role belong to the participant ``unknown``; pass another name where a speaker is called so.
+    A NULL text is empty. Repeated turns are all kept. A dialogue with system turns only has no participant
+    and gives no rows. Chat markers inside a text or name are broken up and names stay on one line, so that
+    neither can open or close a turn.
     """
-    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit(unknown)).alias("speaker"),
-                        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("message"))
+    unmarked = lambda text: F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit(unknown)).alias("speaker"), unmarked(F.coalesce("text", F.lit(""))).alias("message"))
     sides = (said.where(F.col("speaker") != system_role)
              .groupBy("conv_id", F.col("speaker").alias("perspective")).agg(F.count("*").alias("own_turns"))
              .select(F.col("conv_id").alias("side_conv"), "perspective"))
     own = F.col("speaker") == F.col("perspective")
     role = F.when(own, "assistant").when(F.col("speaker") == system_role, "system").otherwise("user")
-    name = F.when(role == "user", F.col("speaker"))
+    name = F.when(role == "user", unmarked(F.regexp_replace("speaker", r"\s+", " ")))
     head = F.concat(F.lit(START), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
     return (said.join(sides, F.col("conv_id") == F.col("side_conv"))
             .select("conv_id", "perspective", "turn", role.alias("role"), name.alias("name"),
