@@ -8,7 +8,7 @@ version of each claim whose service date is known and not after ``as_of``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carespark.functions.metrics import DENIED, PAID, PENDING, as_date
@@ -37,6 +37,28 @@ def current_claims_with_versions(claims: DataFrame) -> DataFrame:
     return latest_with_counts(claims, "claim_id", "updated_at", "versions")
 
 
+def _by_time() -> WindowSpec:
+    return Window.partitionBy("claim_id").orderBy("updated_at")
+
+
+def version_spans(claims: DataFrame) -> DataFrame:
+    """Every version of every claim once, with ``valid_to``: when the next one replaces it, or NULL."""
+    following = F.lead("updated_at").over(_by_time())
+    spans = claims.withColumn("valid_to", following)
+    # Copies of a version follow each other; only the last of them has a later successor.
+    return spans.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("updated_at")))
+
+
+def numbered_versions(claims: DataFrame) -> DataFrame:
+    """``version_spans`` with each claim's versions numbered from 1 by time."""
+    return version_spans(claims).withColumn("version", F.row_number().over(_by_time()).cast("long"))
+
+
+def claims_as_of(claims: DataFrame, moment: str) -> DataFrame:
+    """All claims as they stood at ``moment``, from a feed or history of their versions."""
+    return current_claims(claims.where(F.col("updated_at") <= F.to_timestamp(F.lit(moment))))
+
+
 def reporting_set(current: DataFrame, as_of="2025-12-31") -> DataFrame:
     """Current claims with a known service date on or before ``as_of``."""
     return current.where(F.col("service_date").isNotNull()

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carespark.functions.metrics import as_date, is_open, open_amount, pct
+from carespark.functions.metrics import as_date, is_open, open_amount, pct, ratio
+from carespark.operators.claims import version_spans
 from carespark.operators.revenue import AR_EDGES, band_labels
 
 _MONEY = "decimal(29,2)"
@@ -25,14 +26,6 @@ def utc_date(moment: str) -> Column:
     return F.to_date(F.to_utc_timestamp(moment, F.current_timezone()))
 
 
-def version_spans(claims: DataFrame) -> DataFrame:
-    """Every version of every claim once, with ``valid_to``: when the next one replaces it, or NULL."""
-    following = F.lead("updated_at").over(Window.partitionBy("claim_id").orderBy("updated_at"))
-    spans = claims.withColumn("valid_to", following)
-    # Copies of a version follow each other; only the last of them has a later successor.
-    return spans.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("updated_at")))
-
-
 def month_number(day: Column) -> Column:
     """Months since year 0; the end of that month is the first month end on or after ``day``."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -114,3 +107,44 @@ def rollforward(claims: DataFrame, start="2024-01-01", end="2025-12-01") -> Data
     return sums.withColumn("found", found).where("found").select(
         _month_start(F.col("month")).alias("month"), "department", balance[1].cast(_MONEY).alias("opening"),
         *[m.cast(_MONEY).alias(n) for n, m in moved.items()], balance[0].cast(_MONEY).alias("closing"))
+
+
+def forecast_collections(claims: DataFrame, start="2024-01-01", end="2025-12-01") -> DataFrame:
+    """What each service month from ``start`` to ``end`` was billed and paid so far, and what it will reach.
+
+    A month is expected to develop as the earlier months did at the ages that it has not reached yet: billed
+    dollars grow by the same factors, payments by the same shares of what is finally billed. The first month
+    counts as fully developed.
+    """
+    first, last = month_number(as_date(start)), month_number(as_date(end))
+    spans = version_spans(claims.select("claim_id", "updated_at", "service_date", "billed_amount", "paid_amount"))
+    held = spans.select(month_number(F.col("service_date")).alias("month"), "billed_amount", "paid_amount",
+                        utc_date("updated_at").alias("begin"), utc_date("valid_to").alias("stop")).where(F.col("month").between(first, last))
+    changes = (_changes(held, ["month"], first, last, {"billed": F.col("billed_amount"), "paid": F.col("paid_amount")})
+               .groupBy("month").agg(F.collect_list(F.struct("at", "billed", "paid")).alias("changes")))
+    months = claims.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("month")).join(changes, "month", "left")
+
+    def known(name: str, upto: Column) -> Column:
+        return F.coalesce(_total(F.col("changes"), name, upto), F.lit(0).cast(_MONEY))
+
+    # From here on there is one row per month and age in months.
+    reached = F.col("month") + F.col("age")
+    cells = (months.select("month", "changes", known("billed", last).alias("billed"), known("paid", last).alias("paid"),
+                           F.explode(F.sequence(F.lit(0), last - first)).alias("age"))
+             .select("month", "age", "billed", "paid", (reached <= last).alias("seen"), *[
+                 known(name, reached - back).alias(f"{name}_{back}") for name in ("billed", "paid") for back in (0, 1)]))
+    same_age, same_month = Window.partitionBy("age"), Window.partitionBy("month")
+
+    def seen_sum(amount: str) -> Column:
+        return F.sum(F.when(F.col("seen"), F.col(amount))).over(same_age)
+
+    growth = cells.withColumn("growth", F.coalesce(ratio(seen_sum("billed_0"), seen_sum("billed_1")), F.lit(1.0)))
+    ahead = F.sort_array(F.collect_list(F.when(~F.col("seen"), F.col("growth"))).over(same_month))
+    final = growth.withColumn("expected_billed", F.col("billed").cast("double") * F.aggregate(ahead, F.lit(1.0), lambda product, factor: product * factor))
+    gains = final.withColumn("gain", F.coalesce(ratio(seen_sum("paid_0") - seen_sum("paid_1"), seen_sum("expected_billed")), F.lit(0.0)))
+    later_gains = F.coalesce(F.sum(F.when(~F.col("seen"), F.col("gain"))).over(same_month), F.lit(0.0))
+    rows = gains.withColumn("expected_paid", F.col("paid").cast("double") + F.col("expected_billed") * later_gains).where("age = 0")
+    return rows.select(
+        _month_start(F.col("month")).alias("month"), F.col("billed").cast("decimal(28,2)"), F.col("paid").cast("decimal(28,2)"),
+        pct(F.col("paid"), F.col("billed")).alias("collection_rate"), "expected_billed", "expected_paid",
+        pct(F.col("expected_paid"), F.col("expected_billed")).alias("expected_rate"))

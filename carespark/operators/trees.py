@@ -334,6 +334,23 @@ def top_drivers(explained: DataFrame, features: list[str], k: int = 10) -> DataF
                 "d.raises_risk")
 
 
+def score_changes(explained: DataFrame, features: list[str]) -> DataFrame:
+    """Compare the two scored and explained forms of each participant; those with one form are left out."""
+    forms = F.sort_array(F.collect_list(F.struct("submitted_at", "margin", "probability", "risk_bucket", "shap")), asc=False)
+    pairs = explained.groupBy("participant_id").agg(forms.alias("forms")).where(F.size("forms") == 2) \
+        .select("participant_id", F.col("forms")[0].alias("new"), F.col("forms")[1].alias("old"))
+    moved = F.zip_with("new.shap", "old.shap", lambda new, old: F.round(new - old, 9))
+    named = F.zip_with(F.array(*[F.lit(f) for f in features]), moved, lambda name, change: F.struct(
+        (-F.abs(change)).alias("k"), name.alias("feature"), change.alias("change")))
+    return pairs.select(
+        "participant_id", "new.submitted_at", F.col("old.submitted_at").alias("previous_at"), F.col("old.probability").alias("previous_probability"),
+        "new.probability", F.col("old.risk_bucket").alias("previous_bucket"), "new.risk_bucket",
+        ((F.col("new.risk_bucket") == "High") & (F.col("old.risk_bucket") != "High")).alias("escalated"),
+        F.round(F.col("new.margin") - F.col("old.margin"), 9).alias("margin_change"),
+        F.transform(F.sort_array(F.filter(named, lambda c: c["change"] != 0)), lambda c: F.struct(c["feature"].alias("feature"), c["change"].alias("change")))
+        .alias("changes"))
+
+
 def main_driver_expr(features: list[str]) -> Column:
     """The largest positive contribution (rounded to 9 decimals, ties by name), or NULL."""
     names = F.array(*[F.lit(f) for f in features])

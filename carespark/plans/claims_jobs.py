@@ -1,5 +1,5 @@
-"""Claims feed jobs that write tables: ingestion with quarantine, the current-claims table,
-period extracts and the full dashboard refresh."""
+"""Claims feed jobs that write tables: ingestion with quarantine, the claim history and
+current claims, period extracts and the full dashboard refresh."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from carespark.config import scratch_path
 from carespark.functions.metrics import as_date
 from carespark.operators import claims as C
 from carespark.operators import revenue as R
-from carespark.schemas import CLAIM_COLUMNS
-from carespark.sources import versioned
+from carespark.schemas import CLAIM_COLUMNS, CLAIMS
+from carespark.sources import history
 from carespark.sources.sinks import read_report, remove_table, write_report
 from carespark.sources.tables import read_claims, read_payers
 
@@ -32,46 +32,47 @@ def ingest_claims(spark, root, out=None):
     return spark.read.parquet(out).select(*CLAIM_COLUMNS, "problems")
 
 
-def upsert_current_claims(spark: SparkSession, claims: DataFrame, target: str,
-                          version: int | None = None, compact_every: int | None = 1) -> int:
-    """Merge claim versions into the current-claims table at ``target``, laid out by service
-    month; newer ``updated_at`` wins and ``versions`` counts distinct versions. A one-off load
-    compacts at once; a stream passes a larger ``compact_every``."""
-    rows = C.with_service_month(claims.select(*CLAIM_COLUMNS))
-    return versioned.merge(spark, target, rows, "claim_id", "updated_at", "versions",
-                           version=version, partition_by=["service_month"],
-                           compact_every=compact_every)
+def add_claim_versions(claims: DataFrame, target: str) -> None:
+    """Append the claim versions that the history at ``target`` does not hold yet."""
+    history.add_versions(claims.select(*CLAIM_COLUMNS), target, "claim_id", "updated_at")
+
+
+def read_claim_versions(spark: SparkSession, target: str) -> DataFrame:
+    return history.stored_versions(spark, target, CLAIMS)
 
 
 def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
-    """Current claims with ``versions`` and the ``service_month`` layout column."""
-    current = versioned.read_current(spark, target, "claim_id", "updated_at", "versions")
-    return current.select(*CLAIM_COLUMNS, "versions", "service_month")
+    """Each claim's latest version in the history at ``target``, with its number of ``versions``."""
+    return C.current_claims_with_versions(read_claim_versions(spark, target)).select(*CLAIM_COLUMNS, "versions")
 
 
 def claims_current_upsert(spark, root, target=None):
-    target = _out(spark, target, "claims_current")
-    upsert_current_claims(spark, read_claims(spark, root), target)
-    return read_current_claims(spark, target).select(*CLAIM_COLUMNS, "versions")
+    """Merge the feed into the claim history at ``target``; returns the current claims."""
+    target = _out(spark, target, "claims_history")
+    add_claim_versions(read_claims(spark, root), target)
+    return read_current_claims(spark, target)
+
 
+def claims_history(spark, root, target=None):
+    """Merge the feed into the claim history at ``target``; returns every version with the time it was valid."""
+    target = _out(spark, target, "claims_history")
+    add_claim_versions(read_claims(spark, root), target)
+    return C.numbered_versions(read_claim_versions(spark, target)).select(*CLAIM_COLUMNS, "version", "valid_to")
 
-def claims_for_period_from_table(spark: SparkSession, target: str, start="2024-01-01",
-                                 end="2025-12-31") -> DataFrame:
-    """Current claims in a period, read from the current table; on a compacted table the month
-    bounds prune whole service-month folders."""
-    current = read_current_claims(spark, target)
-    return C.claims_for_period(current, start, end).select(*CLAIM_COLUMNS)
 
+def publish_current_claims(spark: SparkSession, target: str, out: str) -> str:
+    """Write the current claims of the history at ``target`` as a table with a folder per service month."""
+    return write_report(C.with_service_month(read_current_claims(spark, target)), out, partition_by=["service_month"])
 
-def claims_for_period(spark, root, start="2024-01-01", end="2025-12-31", target=None):
-    """Read the months of the period from the current-claims table at ``target``.
 
-    Without ``target`` the table is first built from the change feed.
+def claims_for_period(spark, root, start="2024-01-01", end="2025-12-31", current=None):
+    """Current claims with a service date from ``start`` to ``end``.
+
+    They come from the feed, or from a table of current claims (``publish_current_claims``), of which only
+    the months of the period are read.
     """
-    if target is None:
-        target = scratch_path(spark, "claims_current")
-        upsert_current_claims(spark, read_claims(spark, root), target)
-    return claims_for_period_from_table(spark, target, start, end)
+    claims = spark.read.parquet(current) if current else C.current_claims(read_claims(spark, root))
+    return C.claims_for_period(claims, start, end).select(*CLAIM_COLUMNS)
 
 
 DASHBOARD_REPORTS = (
@@ -151,3 +152,9 @@ SELECT c.*, v.versions FROM (
   SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at DESC) = 1) c
 JOIN (SELECT claim_id, count(DISTINCT updated_at) AS versions FROM claims GROUP BY claim_id) v USING (claim_id)
 """
+
+CLAIMS_HISTORY_SQL = """
+SELECT *, row_number() OVER v AS version, lead(updated_at) OVER v AS valid_to FROM (
+  SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id, updated_at ORDER BY loaded_at) = 1)
+WINDOW v AS (PARTITION BY claim_id ORDER BY updated_at)
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from carespark.operators import receivables
 from carespark.operators import revenue as R
+from carespark.operators.claims import current_claims
+from carespark.operators.rate_change import collection_rate_change
 from carespark.plans.revenue_reports import AS_OF, NORMALIZED_REASON_SQL, REPORTING_SET_SQL, reporting
 from carespark.sources.tables import read_claims
 
@@ -28,6 +30,16 @@ def denied_claim_triage(spark, root, as_of=AS_OF, appeal_cost=0.0):
     return R.denied_claim_triage(reporting(spark, root, as_of), as_of, appeal_cost)
 
 
+def forecast_collections(spark, root, start="2024-01-01", end="2025-12-01"):
+    """What each service month will finally collect, so that recent months are not misread as a dip."""
+    return receivables.forecast_collections(read_claims(spark, root), start, end)
+
+
+def explain_collection_rate_change(spark, root, base=("2024-01-01", "2024-06-30"), period=("2025-01-01", "2025-06-30"), by="payer_type"):
+    """Whether the collection rate moved by payer mix or by payer performance, to prepare contract negotiations."""
+    return collection_rate_change(current_claims(read_claims(spark, root)), base, period, by)
+
+
 # -- reference SQL (DuckDB) -------------------------------------------------------------------
 
 _STATES_SQL = """
@@ -93,3 +105,33 @@ d AS (SELECT claim_id, k.payer_type, k.reason, DATE '2025-12-31' - service_date
 SELECT * EXCLUDE (appealed, appeal_won), CASE WHEN appealed AND NOT appeal_won THEN 'write off' WHEN appealed THEN 'await appeal'
   WHEN expected_recovery <= 0 THEN 'write off' ELSE 'appeal' END AS action FROM d
 """
+
+FORECAST_COLLECTIONS_SQL = _STATES_SQL.format(first="DATE '2024-01-01'") + """
+, cells AS (SELECT date_trunc('month', m.month_end)::DATE AS month, datediff('month', m.month_end, e.month_end) AS age,
+    coalesce(sum(billed_amount), 0)::DOUBLE AS b, coalesce(sum(paid_amount), 0)::DOUBLE AS p
+  FROM ends m JOIN ends e ON e.month_end >= m.month_end
+  LEFT JOIN states s ON s.month_end = e.month_end AND last_day(s.service_date) = m.month_end GROUP BY ALL),
+steps AS (SELECT *, lag(b) OVER k AS b0, lag(p) OVER k AS p0, max(age) OVER (PARTITION BY month) AS reached
+  FROM cells WINDOW k AS (PARTITION BY month ORDER BY age)),
+growth AS (SELECT age, coalesce(sum(b) / nullif(sum(b0), 0), 1) AS factor FROM steps WHERE age > 0 GROUP BY age),
+final AS (SELECT month, reached, b, p, b * coalesce((SELECT product(factor) FROM growth g WHERE g.age > s.reached), 1) AS expected_billed
+  FROM steps s WHERE age = reached),
+gains AS (SELECT age, coalesce((sum(s.p) - sum(s.p0)) / nullif(sum(expected_billed), 0), 0) AS gain
+  FROM steps s JOIN final f USING (month) WHERE age > 0 GROUP BY age),
+paid AS (SELECT *, p + expected_billed * coalesce((SELECT sum(gain) FROM gains g WHERE g.age > f.reached), 0) AS expected_paid FROM final f)
+SELECT month, b::DECIMAL(28,2) AS billed, p::DECIMAL(28,2) AS paid, 100 * p / nullif(b, 0) AS collection_rate, expected_billed, expected_paid,
+  100 * expected_paid / nullif(expected_billed, 0) AS expected_rate FROM paid
+"""
+
+EXPLAIN_COLLECTION_RATE_CHANGE_SQL = """
+WITH cur AS (SELECT *, service_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AS was, service_date BETWEEN DATE '2025-01-01' AND DATE '2025-06-30' AS now
+  FROM claims QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at DESC) = 1),
+g AS (SELECT payer_type AS group_value, coalesce(sum(billed_amount) FILTER (WHERE was), 0)::DOUBLE AS b0, coalesce(sum(paid_amount) FILTER (WHERE was), 0)::DOUBLE AS p0,
+    coalesce(sum(billed_amount) FILTER (WHERE now), 0)::DOUBLE AS b1, coalesce(sum(paid_amount) FILTER (WHERE now), 0)::DOUBLE AS p1
+  FROM cur WHERE was OR now GROUP BY ALL),
+t AS (SELECT sum(b0) AS tb0, sum(b1) AS tb1, 100 * sum(p0) / sum(b0) AS r0, 100 * sum(p1) / sum(b1) AS r1 FROM g),
+s AS (SELECT group_value, 100 * b0 / tb0 AS base_share, 100 * b1 / tb1 AS share, 100 * p0 / nullif(b0, 0) AS base_rate, 100 * p1 / nullif(b1, 0) AS rate, r0, r1 FROM g, t)
+SELECT group_value, base_share, share, base_rate, rate,
+  coalesce((coalesce(rate, base_rate) - coalesce(base_rate, rate)) * (base_share + share) / 200, 0) AS rate_effect,
+  coalesce((share - base_share) / 100 * ((coalesce(rate, base_rate) + coalesce(base_rate, rate)) / 2 - (r0 + r1) / 2), 0) AS mix_effect FROM s
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carespark.config import scratch_path
+from carespark.operators import calibration
 from carespark.operators import features as FT
 from carespark.operators import modeling as M
 from carespark.operators import participants as P
@@ -13,7 +15,7 @@ from carespark.operators import trees
 from carespark.operators.drift import drift
 from carespark.plans import model_jobs, trial_reports
 from carespark.schemas import NUMERIC_FIELDS
-from carespark.sources.tables import read_participant_records
+from carespark.sources.tables import read_enrollments, read_participant_records
 
 KEYS = ("participant_id", "submitted_at")
 
@@ -52,3 +54,30 @@ def model_drift_by_source(spark: SparkSession, root: str, baseline_end: str = "2
     scored = trees.score(P.clean(P.normalize_records(submissions)), trial_reports.model(spark, root))
     return drift(scored.withColumn("probability", F.round("probability", 9)), F.col("submitted_at") >= F.to_timestamp(F.lit(baseline_end)),
                  ("probability", *NUMERIC_FIELDS), tuple(P.CATEGORIES))
+
+
+def explain_risk_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Whose dropout risk changed since their previous form, and which answers moved it.
+
+    Participants with one form only are left out. ``changes`` lists the features whose contribution changed,
+    the largest first, rounded to 9 decimals; two forms with equal answers give none.
+    """
+    newest = Window.partitionBy("participant_id").orderBy(F.desc("submitted_at"))
+    recent = read_participant_records(spark, root).dropDuplicates(list(KEYS)).withColumn("recency", F.row_number().over(newest)).where("recency <= 2")
+    model = trial_reports.model(spark, root)
+    explained = trees.with_scores(trees.explain(P.clean(P.normalize_records(recent.drop("recency"))), model, keep=list(KEYS)), trial_reports.THRESHOLD)
+    return trees.score_changes(explained, model.features)
+
+
+def recalibrate_risk_scores(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Predicted dropout probabilities corrected by the outcomes observed so far, so that forecasts add up.
+
+    The curve is saved in ``home``; load it as an ``IsotonicRegressionModel`` and pass it to ``calibration.calibrate``
+    to correct later scores.
+    """
+    scores = trial_reports.score_cohort_batch(spark, root).select("participant_id", F.round("probability", 9).alias("probability"))
+    known = read_enrollments(spark, root).where(F.col("dropout").isin(0, 1)).select("participant_id", "dropout")
+    curve = calibration.fit_curve(scores.join(known, "participant_id"))
+    if curve is not None:
+        curve.write().overwrite().save(home or scratch_path(spark, "calibration_curve"))
+    return calibration.calibrate(scores, curve)

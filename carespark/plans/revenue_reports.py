@@ -182,11 +182,6 @@ def claims_data_quality(spark, root):
     return C.feed_quality(read_claims(spark, root), read_payers(spark, root))
 
 
-def claims_for_period(spark, root, start="2024-01-01", end="2025-12-31"):
-    """Current claims in a service-date period, straight from the raw feed."""
-    return C.claims_for_period(C.current_claims(read_claims(spark, root)), start, end)
-
-
 # -- reference SQL (DuckDB) -------------------------------------------------------------------
 
 REPORTING_SET_SQL = """

@@ -17,7 +17,8 @@ from carespark.operators import evaluation as E
 from carespark.operators import participants as P
 from carespark.operators import trees
 from carespark.operators.model_checks import validate_node_table
-from carespark.sources import versioned
+from carespark.operators.versions import latest_with_counts
+from carespark.sources.history import add_versions, stored_versions
 from carespark.sources.sinks import write_table
 from carespark.sources.tables import (
     read_enrollments, read_participant_records, read_risk_model_nodes, read_trials,
@@ -57,12 +58,11 @@ def ingest_participant_records(spark, root, out=None):
 
 
 def participant_current_upsert(spark, root, target=None):
-    """Merge submissions into the current-participant table; returns the current table."""
-    target = _out(spark, target, "participants_current")
+    """Merge submissions into the submission history at ``target``; returns each participant's latest one."""
+    target = _out(spark, target, "participant_submissions")
     rows = P.normalize_records(read_participant_records(spark, root))
-    versioned.merge(spark, target, rows, "participant_id", "submitted_at", "n_submissions",
-                    compact_every=1)
-    return versioned.read_current(spark, target, "participant_id", "submitted_at", "n_submissions")
+    add_versions(rows, target, "participant_id", "submitted_at")
+    return latest_with_counts(stored_versions(spark, target, rows.schema), "participant_id", "submitted_at", "n_submissions")
 
 
 def clean_participants(spark, root, out=None):

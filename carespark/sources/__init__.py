@@ -1,4 +1,4 @@
-"""Readers with declared schemas, and writers for reports and versioned tables."""
+"""Readers with declared schemas, and writers for reports and tables of all versions."""
 
 from carespark.sources.sinks import write_report, write_table
 from carespark.sources.tables import (

@@ -3,13 +3,12 @@
 Sources are file streams with declared schemas, read in arrival (file) order. Every query keeps
 a checkpoint, so a restart resumes from the last committed batch:
 
-* ``stream_current_claims`` merges each micro-batch into the committed-snapshot table of
-  ``sources.versioned`` under the batch's own number, so a replayed batch rewrites the same
-  snapshot and neither loses nor repeats versions.
+* ``stream_current_claims`` merges each micro-batch into a table of all claim versions
+  (``sources.history``). A replayed batch adds nothing, so restarts neither lose nor repeat versions.
 * ``stream_claim_kpis`` keeps each claim's current version in Spark's state store
   (``applyInPandasWithState``) and emits a retraction of the old version and an addition of the
-  new one whenever a newer version arrives; a ``foreachBatch`` sink adds the deltas to monthly
-  totals kept as committed snapshots.
+  new one whenever a newer version arrives; each batch writes its monthly sums to its own partition,
+  which a replay replaces, and the report adds them up.
 * ``stream_submission_scores`` drops re-sent submissions with streaming deduplication on
   ``(participant_id, submitted_at)`` and appends scores to a file sink, which commits each batch
   exactly once.
@@ -27,8 +26,7 @@ from pyspark.sql.streaming.state import GroupState
 from carespark import schemas
 from carespark.operators import participants as P
 from carespark.operators import trees
-from carespark.plans.claims_jobs import read_current_claims, upsert_current_claims
-from carespark.sources import versioned
+from carespark.plans.claims_jobs import add_claim_versions, read_current_claims
 
 KPI_COUNTS = ("claims", "paid_claims", "denied_claims", "pending_claims")
 KPI_CENTS = ("billed_cents", "paid_cents")
@@ -54,20 +52,13 @@ def _run(query) -> None:
 # -- current claims ---------------------------------------------------------------------------
 
 def stream_current_claims(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          glob: str | None = None,
-                          compact_every: int = versioned.DEFAULT_COMPACT_EVERY) -> DataFrame:
-    """Keep ``target`` equal to the current version of every claim seen on the stream; each
-    micro-batch writes only its own rows, and deltas are compacted every ``compact_every``."""
-    stream = file_stream(spark, source, schemas.CLAIMS, glob)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_claims(batch.sparkSession, batch, target, version=batch_id + 1,
-                              compact_every=compact_every)
-
-    query = (stream.writeStream.foreachBatch(merge_batch)
+                          glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Merge every claim version seen on the stream into ``target``; returns the current claims."""
+    stream = file_stream(spark, source, schemas.CLAIMS, glob, files_per_batch)
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: add_claim_versions(batch, target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return read_current_claims(spark, target).select(*schemas.CLAIM_COLUMNS, "versions")
+    return read_current_claims(spark, target)
 
 
 # -- monthly KPIs -----------------------------------------------------------------------------
@@ -120,14 +111,16 @@ def stream_claim_kpis(spark: SparkSession, source: str, target: str, checkpoint:
     deltas = stream.groupBy("claim_id").applyInPandasWithState(
         claim_version_deltas, KPI_DELTA_SCHEMA, KPI_STATE_SCHEMA, "append", "NoTimeout")
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        versioned.add_to_totals(batch.sparkSession, target, batch, ["service_month"],
-                                list(KPI_COUNTS + KPI_CENTS), version=batch_id + 1)
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("service_month").agg(*[F.sum(name).alias(name) for name in KPI_COUNTS + KPI_CENTS])
+        (sums.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(target))
 
-    query = (deltas.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+    query = (deltas.writeStream.foreachBatch(write_sums).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
-    totals = versioned.read_totals(spark, target)
+    totals = spark.read.schema(KPI_DELTA_SCHEMA).parquet(target).groupBy("service_month").agg(
+        *[F.sum(name).alias(name) for name in KPI_COUNTS + KPI_CENTS])
     return totals.where(F.col("claims") > 0).select(
         "service_month", *[F.col(c).cast("long") for c in KPI_COUNTS],
         (F.col("billed_cents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("billed"),

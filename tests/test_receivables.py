@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from carespark.operators import receivables, revenue
+from carespark.operators.rate_change import collection_rate_change
 from carespark.plans import receivables_reports as reports
 from frames import spark_vs_sql
 
@@ -24,7 +25,8 @@ FEED = [version(1, dt.date(2025, 1, 31), "Pending", 100, 0), version(1, dt.date(
         version(1, dt.date(2025, 5, 2), "Paid", 100, 70), version(2, dt.date(2025, 1, 1), "Pending", 999, 0, None)]
 
 
-@pytest.mark.parametrize("name", ["payer_aging_trend", "ar_rollforward", "kpi_change_by_group", "denied_claim_triage"])
+@pytest.mark.parametrize("name", ["payer_aging_trend", "ar_rollforward", "kpi_change_by_group", "denied_claim_triage",
+                                  "forecast_collections", "explain_collection_rate_change"])
 def test_reports_match_sql(spark, sf001, duck001, name):
     assert spark_vs_sql(getattr(reports, name)(spark, sf001), duck001, getattr(reports, f"{name.upper()}_SQL")) == []
 
@@ -94,3 +96,28 @@ def test_every_action_of_the_triage(spark):
     got = {r.claim_id: (r.action, r.past_appeals, r.recovery_rate, r.age_days) for r in revenue.denied_claim_triage(df, appeal_cost=5).collect()}
     assert got == {2: ("write off", 2, 0.3, 30), 3: ("appeal", 2, 0.3, 30), 4: ("write off", 2, 0.3, 30),
                    5: ("await appeal", 2, 0.3, 30), 6: ("appeal", 0, None, 30)}
+
+
+def test_a_young_month_develops_as_the_old_one_did(spark):
+    """January is billed 100, 200 a month later, and paid 80 two months after its own end; March is one month old."""
+    jan, mar = dt.date(2025, 1, 10), dt.date(2025, 3, 1)
+    feed = [version(1, dt.date(2025, 1, 20), "Pending", 100, 0, jan), version(1, dt.date(2025, 2, 3), "Pending", 200, 0, jan),
+            version(1, dt.date(2025, 3, 31), "Paid", 200, 80, jan), version(2, mar, "Pending", 50, 0, mar), version(3, mar, "Pending", 9, 0, None)]
+    got = {r.month.month: r for r in receivables.forecast_collections(spark.createDataFrame(feed, SCHEMA), "2025-01-01", "2025-03-01").collect()}
+    assert (int(got[1].billed), int(got[1].paid), got[1].expected_billed, got[1].expected_rate) == (200, 80, 200.0, 40.0)
+    assert (got[2].collection_rate, got[2].expected_billed, got[2].expected_rate) == (None, 0.0, None)
+    assert (int(got[3].billed), got[3].expected_billed, got[3].expected_paid) == (50, 100.0, 40.0)
+
+
+def test_effects_sum_to_the_change_of_the_rate(spark):
+    old, new = dt.date(2024, 2, 1), dt.date(2025, 2, 1)
+    feed = [version(1, old, "Paid", 100, 50, old, "A"), version(2, old, "Paid", 100, 90, old, None), version(3, new, "Paid", 300, 120, new, "A"),
+            version(4, new, "Paid", 100, 100, new, "New"), version(5, new, "Denied", 0, 0, new, "Free")]
+    changed = collection_rate_change(spark.createDataFrame(feed, SCHEMA), ("2024-01-01", "2024-06-30"), ("2025-01-01", "2025-06-30"))
+    got = {r.group_value: r for r in changed.collect()}
+    assert sum(r.rate_effect + r.mix_effect for r in got.values()) == pytest.approx(100 * 220 / 400 - 100 * 140 / 200)
+    assert got["A"].rate_effect == pytest.approx(-10 * (50 + 75) / 200)
+    assert (got["New"].base_share, got["New"].base_rate, got["New"].rate_effect) == (0.0, None, 0.0)
+    assert (got["Free"].rate, got["Free"].rate_effect, got["Free"].mix_effect) == (None, 0.0, 0.0)
+    idle = collection_rate_change(spark.createDataFrame(feed[:2], SCHEMA), ("2024-01-01", "2024-06-30"), ("2025-01-01", "2025-06-30")).first()
+    assert idle.share is None and idle.mix_effect is None and idle.base_share == 50.0

@@ -149,8 +149,9 @@ def test_business_day_due_date(spark):
 def test_partition_pruning_on_current_table(spark, sf001, workdir, capsys):
     target = f"{workdir}/current"
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf001}/claims.parquet")
-    jobs.upsert_current_claims(spark, raw, target)
-    df = jobs.claims_for_period_from_table(spark, target, "2025-01-01", "2025-03-31")
+    jobs.add_claim_versions(raw, f"{workdir}/history")
+    jobs.publish_current_claims(spark, f"{workdir}/history", target)
+    df = jobs.claims_for_period(spark, sf001, "2025-01-01", "2025-03-31", current=target)
     df.explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters" in plan and "service_month" in plan.split("PartitionFilters")[1][:300]

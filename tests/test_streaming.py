@@ -43,10 +43,9 @@ def test_claims_upsert_survives_restart(spark, sf0001, workdir):
     paths = _split_files(f"{sf0001}/claims.parquet", staged, "loaded_at", 4, "claims")
     target, ckpt = f"{workdir}/current", f"{workdir}/ckpt"
     _stage(paths, landing, 2)
-    feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet", compact_every=3)
+    feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet")
     _stage(paths, landing, 4)
-    streamed = feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet",
-                                           compact_every=3)
+    streamed = feeds.stream_current_claims(spark, landing, target, ckpt, "claims-*.parquet")
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf0001}/claims.parquet")
     batch = C.current_claims_with_versions(raw).select(*schemas.CLAIM_COLUMNS, "versions")
     assert streamed.count() == batch.count()
@@ -96,14 +95,14 @@ def test_submission_stream_scores_each_distinct_submission_once(spark, sf0001, w
 
 def test_upsert_rerun_changes_nothing(spark, sf0001, workdir):
     from carespark.plans import claims_jobs as jobs
-    from carespark.sources import versioned
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf0001}/claims.parquet")
     target = f"{workdir}/t"
-    jobs.upsert_current_claims(spark, raw, target)
+    jobs.add_claim_versions(raw, target)
     first = jobs.read_current_claims(spark, target)
     first_rows = first.collect()
-    jobs.upsert_current_claims(spark, raw, target, compact_every=None)
+    jobs.add_claim_versions(raw, target)
     again = jobs.read_current_claims(spark, target)
+    assert jobs.read_claim_versions(spark, target).count() == raw.dropDuplicates(["claim_id", "updated_at"]).count()
     assert sorted(map(tuple, first_rows)) == sorted(map(tuple, again.collect()))
 
 
@@ -112,7 +111,6 @@ def test_older_version_never_wins(spark, workdir, n):
     import datetime as dt
     from decimal import Decimal
     from carespark.plans import claims_jobs as jobs
-    from carespark.sources import versioned
     base = {c: None for c in schemas.CLAIM_COLUMNS}
 
     def row(at, status):
@@ -126,8 +124,8 @@ def test_older_version_never_wins(spark, workdir, n):
     target = f"{workdir}/t"
     newer = spark.createDataFrame([row(dt.datetime(2025, 3, 1), "Paid")], schemas.CLAIMS)
     older = spark.createDataFrame([row(dt.datetime(2025, 2, 1), "Pending")], schemas.CLAIMS)
-    jobs.upsert_current_claims(spark, newer, target, compact_every=None)
-    jobs.upsert_current_claims(spark, older, target, compact_every=None)
+    jobs.add_claim_versions(newer, target)
+    jobs.add_claim_versions(older, target)
     cur = jobs.read_current_claims(spark, target).first()
     assert cur["status"] == "Paid" and cur["versions"] == 2
 
