@@ -1,4 +1,4 @@
-"""Streaming jobs: current claims, monthly claim KPIs and submission scoring.
+"""Streaming jobs: current claims, alerts on ageing claims, monthly claim KPIs and submission scoring.
 
 Sources are file streams with declared schemas, read in arrival (file) order. Every query keeps
 a checkpoint, so a restart resumes from the last committed batch:
@@ -26,8 +26,12 @@ from pyspark.sql.streaming.state import GroupState
 from carespark import schemas
 from carespark.operators import participants as P
 from carespark.operators import trees
-from carespark.plans.claims_jobs import add_claim_versions, read_current_claims
+from carespark.operators.alerts import threshold_alerts
+from carespark.operators.versions import latest_version
+from carespark.plans.claims_jobs import add_claim_versions, read_claim_versions, read_current_claims
 
+ALERT_SCHEMA = ("claim_id long, alert_on date, status string, department string, payer_type string, service_date date, "
+                "open_amount decimal(19,2), decision_due date, closed_on date")
 KPI_COUNTS = ("claims", "paid_claims", "denied_claims", "pending_claims")
 KPI_CENTS = ("billed_cents", "paid_cents")
 
@@ -61,6 +65,37 @@ def stream_current_claims(spark: SparkSession, source: str, target: str, checkpo
     return read_current_claims(spark, target)
 
 
+# -- alerts on ageing claims --------------------------------------------------------------------
+
+def stream_threshold_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, as_of="2025-12-31", glob: str | None = None,
+                            files_per_batch: int = 1, **limits: int) -> DataFrame:
+    """Raise and correct alerts on open claims nearing the age limit while their versions arrive.
+
+    Each micro-batch joins the stored versions (``<target>/versions``), and the claims it touched are judged anew.
+    Their alerts, or rows without ``alert_on`` where none holds any more, go to the batch's own partition of
+    ``<target>/alerts``, which a replay replaces. A claim's row of the latest batch counts.
+    """
+    versions, alerts = f"{target}/versions", f"{target}/alerts"
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        add_claim_versions(batch, versions)
+        touched = batch.select("claim_id").distinct()
+        known = read_claim_versions(batch.sparkSession, versions).join(touched, "claim_id", "left_semi")
+        (touched.join(threshold_alerts(known, as_of, **limits), "claim_id", "left").withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(alerts))
+
+    query = (file_stream(spark, source, schemas.CLAIMS, glob, files_per_batch).writeStream.foreachBatch(judge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(query)
+    return current_alerts(spark, alerts)
+
+
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that hold after the last batch written to ``path``; also readable while the stream runs."""
+    rows = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(path)
+    return latest_version(rows, "claim_id", "batch").where(F.col("alert_on").isNotNull()).drop("batch")
+
+
 # -- monthly KPIs -----------------------------------------------------------------------------
 
 KPI_DELTA_SCHEMA = ("service_month date, claims long, paid_claims long, denied_claims long, "
