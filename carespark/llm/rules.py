@@ -2,17 +2,20 @@
 
 Fixed limits misjudge sources that write differently. Here every measure is summarized by a
 mergeable quantile sketch per language and source, and a document is rejected only when it lies far
-outside what its own group shows. Small groups use the merged sketch of their language. The
+outside what its own group shows. The sketch counts values in bins of equal ratio: sketches merge by
+adding counts, and the same documents always give the same limits. Each group is merged with a
+fixed weight of its language's sketch, which decides in small groups and fades in large ones. The
 thresholds are then joined back to the documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.config import shared_dir
@@ -32,6 +35,10 @@ MEASURES = (
     ("word_length", "word_chars / greatest(n_words, 1)", 3.0),
 )
 
+#: Bins of the sketch reach to powers of this ratio, so quantiles are at most 2 % too high.
+BIN_RATIO = 1.02
+QUARTILES = (0.25, 0.75)
+
 #: The characters counted as symbols.
 SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = np.zeros(256, bool)
@@ -103,27 +110,46 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
     return documents.select("doc_id", *keep, "text").mapInArrow(run, schema)
 
 
-def adaptive_limits(counts: DataFrame, spread: float = 4.0, least_group: int = 200) -> DataFrame:
+def bin_top(value: Column) -> Column:
+    """The upper end of the bin that holds a value; 0 has a bin of its own."""
+    step = math.log(BIN_RATIO)
+    return F.when(value > 0, F.exp(F.ceil(F.log(value) / step) * step)).otherwise(0.0)
+
+
+def quantile(bins: Column, share: float) -> Column:
+    """The smallest value that ``share`` of the weight does not exceed; ``bins`` is sorted by value."""
+    least = share * F.aggregate(bins, F.lit(0.0), lambda total, b: total + b["weight"])
+    start = F.struct(F.lit(0.0).alias("below"), F.lit(None).cast("double").alias("value"))
+
+    def step(state: Column, b: Column) -> Column:
+        below = state["below"] + b["weight"]
+        return F.struct(below.alias("below"), F.when(state["value"].isNull() & (below >= least), b["value"]).otherwise(state["value"]).alias("value"))
+    return F.aggregate(bins, start, step, lambda state: state["value"])
+
+
+def adaptive_limits(counts: DataFrame, spread: float = 4.0, language_weight: int = 200) -> DataFrame:
     """Upper limits of every measure per language and source (``limit_lang, limit_source, most_...``).
 
-    Documents that fail the base rules do not shape the limits. A group with fewer than
-    ``least_group`` documents takes the limits of its language.
+    Documents that fail the base rules do not shape the limits. The language's own distribution counts as
+    ``language_weight`` further documents of each group.
     """
-    values = counts.where("not base_failed").select("lang", "source", *(F.expr(e).alias(n) for n, e, _ in MEASURES))
-    groups = values.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(n).alias(n) for n, _, _ in MEASURES))
-    languages = groups.groupBy(F.col("lang").alias("all_lang")).agg(
-        *(F.kll_merge_agg_double(n).alias(f"all_{n}") for n, _, _ in MEASURES))
-    joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang")))
-    limits = []
-    for name, _, slack in MEASURES:
-        sketch = F.when(F.col("n") >= least_group, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(spread * (high - low), F.lit(slack))).alias(f"most_{name}"))
-    return joined.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits)
-
-
-def judge_documents(documents: DataFrame, spread: float = 4.0, least_group: int = 200) -> DataFrame:
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), bin_top(F.expr(e)).alias("value")) for name, e, _ in MEASURES))
+    bins = (counts.where("not base_failed").select("lang", "source", F.inline(values))
+            .groupBy("lang", "source", "measure", "value").agg(F.count("*").cast("double").alias("weight")))
+    sketch = F.collect_list(F.struct("value", "weight"))
+    groups = bins.groupBy("lang", "source", "measure").agg(sketch.alias("own"))
+    languages = (bins.groupBy(F.col("lang").alias("all_lang"), F.col("measure").alias("all_measure"), "value").agg(F.sum("weight").alias("weight"))
+                 .groupBy("all_lang", "all_measure").agg(F.sum("weight").alias("size"), sketch.alias("all")))
+    joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang")) & (F.col("measure") == F.col("all_measure")))
+    shared = F.transform("all", lambda b: F.struct(b["value"].alias("value"), (b["weight"] * language_weight / F.col("size")).alias("weight")))
+    quartiles = joined.withColumn("bins", F.sort_array(F.concat("own", shared))).select(
+        "lang", "source", "measure", *(quantile(F.col("bins"), q).alias(side) for side, q in zip(("low", "high"), QUARTILES)))
+    limits = [F.max(F.when(F.col("measure") == name, F.col("high") + F.greatest(spread * (F.col("high") - F.col("low")), F.lit(slack)))).alias(f"most_{name}")
+              for name, _, slack in MEASURES]
+    return quartiles.groupBy(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source")).agg(*limits)
+
+
+def judge_documents(documents: DataFrame, spread: float = 4.0, language_weight: int = 200) -> DataFrame:
     """Base counts of each document, whether the base rules fail it, and whether it is kept.
 
     ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``. The base rules reject fewer than 50
@@ -133,7 +159,7 @@ def judge_documents(documents: DataFrame, spread: float = 4.0, least_group: int
     shared_dir(documents.sparkSession)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = text_counts(documents, "lang", "source").withColumn("base_failed", failed).checkpoint()
-    limits = adaptive_limits(counts, spread, least_group)
+    limits = adaptive_limits(counts, spread, language_weight)
     fits = F.lit(True)
     for name, measure, _ in MEASURES:
         fits = fits & (F.expr(measure) <= F.col(f"most_{name}"))

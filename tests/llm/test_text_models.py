@@ -36,7 +36,7 @@ def test_rules_follow_their_source(spark):
     marked = " ".join(f"word{i}#" if i % 2 else f"word{i}" for i in range(80))
     rows = [(i, plain, "en", "news") for i in range(30)] + [(100 + i, marked, "en", "tags") for i in range(30)]
     rows += [(200, marked, "en", "news"), (201, None, None, None), (202, plain, None, None)]
-    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.judge_documents(spark.createDataFrame(rows, SCHEMA), least_group=10).collect()}
+    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.judge_documents(spark.createDataFrame(rows, SCHEMA), language_weight=10).collect()}
     assert got.pop(200) == (False, False)
     assert got.pop(201) == (True, False)
     assert set(got.values()) == {(False, True)}
@@ -53,11 +53,27 @@ def test_long_repeated_lines_are_outliers(spark):
     phrases = lambda doc: " ".join(f"p{doc}x{k % 30}" for k in range(60)) + "\n" + "\n".join(line(doc, n) for n in range(6))
     rows = [(i, phrases(i) if i % 2 else "\n".join(plain(i)), "en", "news") for i in range(40)]
     rows.append((100, "\n".join(plain(100)[:9] + plain(100)[:3]), "en", "news"))
-    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.judge_documents(spark.createDataFrame(rows, SCHEMA), least_group=10).collect()}
+    got = {r.doc_id: (r.base_failed, r.kept) for r in rules.judge_documents(spark.createDataFrame(rows, SCHEMA), language_weight=10).collect()}
     assert got.pop(100) == (False, False)
     assert set(got.values()) == {(False, True)}
 
 
+def test_limits_are_quartiles_and_repeat(spark):
+    """Word lengths in two made-up sources; limits do not depend on how the rows are dealt."""
+    chars = {"a": [100 + 7 * n for n in range(300)], "b": [900] * 20}
+    rows = [("en", source, 100, c, 0, 0, 0, 10, False) for source, values in chars.items() for c in values]
+    counts = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{c} long" for c in rules.COUNTED) + ", base_failed boolean")
+    limits = {r.limit_source: r for r in rules.adaptive_limits(counts, language_weight=0).collect()}
+    low, high = np.quantile(np.array(chars["a"]) / 100, [0.25, 0.75])
+    assert abs(limits["a"].most_word_length - (high + 4 * (high - low))) < 0.02 * 9 * high
+    assert 12.0 <= limits["b"].most_word_length <= 12.0 + 0.02 * 9
+    assert limits["a"].most_symbol_share == 0.05
+    weighed = [sorted(rules.adaptive_limits(counts.repartition(n)).collect()) for n in (1, 7)]
+    assert weighed[0] == weighed[1]
+    # The larger source shapes the smaller one's limit through their language.
+    assert weighed[0][1].most_word_length > limits["b"].most_word_length
+
+
 def longest_phrases(sample, text):
     """Greedy parse into phrases of a sample, cut at segment borders; an unknown letter ends a phrase."""
     phrases = 0
