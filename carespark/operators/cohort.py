@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carespark.functions.metrics import as_date, pct
 from carespark.operators.ordering import global_row_number
+from carespark.operators.trees import shap_long
 
 BUCKETS = ("Low", "Moderate", "High")
 
@@ -159,17 +160,18 @@ def quarter_label(day: Column) -> Column:
     return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
 
 
-def importance_shift(long: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Mean |SHAP| per enrollment quarter and feature, and its change from the prior quarter."""
-    rows = long.join(enrollments.select("participant_id", "enrolled_on"), "participant_id")
-    per = rows.groupBy(F.trunc("enrolled_on", "quarter").alias("q"), "feature").agg(
+def importance_shift(explained: DataFrame, features: list[str], enrollments: DataFrame) -> DataFrame:
+    """Mean |SHAP| per enrollment quarter and feature, and its change from the quarter before.
+
+    After a quarter without enrollments there is no change to state.
+    """
+    dated = explained.join(enrollments.select("participant_id", F.trunc("enrolled_on", "quarter").alias("q")), "participant_id")
+    per = shap_long(dated, features, keep="q").groupBy("q", "feature").agg(
         F.count(F.lit(1)).alias("participants"), F.avg(F.abs("shap_value")).alias("mean_abs_shap"))
-    prev = per.select(F.add_months("q", 3).alias("q"), "feature",
-                      F.col("mean_abs_shap").alias("_prev"))
-    out = per.join(prev, ["q", "feature"], "left")
-    return out.select(quarter_label(F.col("q")).alias("period"), "feature",
-                      F.col("participants").cast("long"), "mean_abs_shap",
-                      (F.col("mean_abs_shap") - F.col("_prev")).alias("change"))
+    in_order = Window.partitionBy("feature").orderBy("q")
+    follows = F.add_months(F.lag("q").over(in_order), 3) == F.col("q")
+    return per.select(quarter_label(F.col("q")).alias("period"), "feature", F.col("participants").cast("long"), "mean_abs_shap",
+                      F.when(follows, F.col("mean_abs_shap") - F.lag("mean_abs_shap").over(in_order)).alias("change"))
 
 
 def site_enrollment_pace(enrollments: DataFrame, trials: DataFrame, as_of="2025-12-31",

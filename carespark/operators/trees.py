@@ -362,10 +362,10 @@ def main_driver_expr(features: list[str]) -> Column:
     return F.get(F.sort_array(keyed), 0)
 
 
-def shap_long(explained: DataFrame, features: list[str]) -> DataFrame:
-    """One row per participant and feature with ``shap_value`` and ``raises_risk``."""
+def shap_long(explained: DataFrame, features: list[str], keep: str = "participant_id") -> DataFrame:
+    """One row per explained row and feature with ``shap_value``, ``raises_risk`` and the column ``keep``."""
     names = F.array(*[F.lit(f) for f in features])
-    exploded = explained.select("participant_id", F.posexplode("shap").alias("pos", "shap_value"))
+    exploded = explained.select(keep, F.posexplode("shap").alias("pos", "shap_value"))
     return exploded.select(
-        "participant_id", F.element_at(names, F.col("pos") + 1).alias("feature"), "shap_value",
+        keep, F.element_at(names, F.col("pos") + 1).alias("feature"), "shap_value",
         (F.col("shap_value") > 0).alias("raises_risk"))

@@ -143,7 +143,7 @@ def high_risk_worklist(spark, root):
 
 def importance_shift(spark, root):
     rows, features = explained(spark, root)
-    return K.importance_shift(trees.shap_long(rows, features), read_enrollments(spark, root))
+    return K.importance_shift(rows, features, read_enrollments(spark, root))
 
 
 # -- cohort and evaluation --------------------------------------------------------------------

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import functions as F
 
-from carespark.operators import calibration
+from carespark.operators import calibration, cohort
 from carespark.plans import record_scoring, trial_reports
 from carespark.sources.tables import read_enrollments, read_participant_records
 
@@ -61,3 +63,25 @@ def test_values_lie_on_lines_between_points(spark):
     assert [r.calibrated_probability for r in got.collect()] == pytest.approx([0.0, 0.25, 0.75, 1.0])
     assert calibration.fit_curve(outcomes.limit(0)) is None
     assert calibration.calibrate(scores, None).where(F.col("calibrated_probability").isNotNull()).count() == 0
+
+
+def test_importance_shift_by_hand(spark):
+    """Quarters one, two and four of a year; the gap leaves no change in the last."""
+    explained = spark.createDataFrame([(1, [0.5, -1.0]), (2, [-0.25, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 3.0]), (5, [9.0, 9.0])],
+                                      "participant_id long, shap array<double>")
+    days = {1: dt.date(2024, 2, 1), 2: dt.date(2024, 3, 31), 3: dt.date(2024, 4, 1), 4: dt.date(2024, 12, 31)}
+    enrollments = spark.createDataFrame(list(days.items()), "participant_id long, enrolled_on date")
+    got = {(r.period, r.feature): tuple(r[2:]) for r in cohort.importance_shift(explained, ["age", "BMI"], enrollments).collect()}
+    assert got == {("2024-Q1", "age"): (2, 0.375, None), ("2024-Q1", "BMI"): (2, 0.5, None), ("2024-Q2", "age"): (1, 1.0, 0.625),
+                   ("2024-Q2", "BMI"): (1, 0.0, -0.5), ("2024-Q4", "age"): (1, 0.0, None), ("2024-Q4", "BMI"): (1, 3.0, None)}
+
+
+def test_worklist_names_the_strongest_driver(spark, sf0001):
+    high = {r.participant_id for r in trial_reports.scored(spark, sf0001).collect() if r.probability >= 0.3}
+    raised = {}
+    for r in trial_reports.explain_shap(spark, sf0001).where("shap_value > 0").collect():
+        raised.setdefault(r.participant_id, []).append((-round(r.shap_value, 9), r.feature))
+    site = {r.participant_id: r.site_code for r in read_enrollments(spark, sf0001).collect()}
+    rows = trial_reports.high_risk_worklist(spark, sf0001).collect()
+    assert len(rows) == len(high) > 0
+    assert {r.participant_id: (r.site_code, r.main_driver) for r in rows} == {p: (site.get(p), min(raised[p])[1]) for p in high}
