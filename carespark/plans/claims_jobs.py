@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.config import scratch_path
-from carespark.functions.metrics import as_date
 from carespark.operators import claims as C
 from carespark.operators import revenue as R
 from carespark.schemas import CLAIM_COLUMNS, CLAIMS
