@@ -5,10 +5,9 @@ a checkpoint, so a restart resumes from the last committed batch:
 
 * ``stream_current_claims`` merges each micro-batch into a table of all claim versions
   (``sources.history``). A replayed batch adds nothing, so restarts neither lose nor repeat versions.
-* ``stream_claim_kpis`` keeps each claim's current version in Spark's state store
-  (``applyInPandasWithState``) and emits a retraction of the old version and an addition of the
-  new one whenever a newer version arrives; each batch writes its monthly sums to its own partition,
-  which a replay replaces, and the report adds them up.
+* ``stream_claim_kpis`` stores the columns it needs of each batch. Claims with a newer version take the
+  old one out of the monthly sums and add the new one; each batch writes its versions and its sums to
+  partitions of its own, which a replay replaces, and the report adds the sums up.
 * ``stream_submission_scores`` drops re-sent submissions with streaming deduplication on
   ``(participant_id, submitted_at)`` and appends scores to a file sink, which commits each batch
   exactly once.
@@ -16,12 +15,8 @@ a checkpoint, so a restart resumes from the last committed batch:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from carespark import schemas
 from carespark.operators import participants as P
@@ -32,19 +27,28 @@ from carespark.plans.claims_jobs import add_claim_versions, read_claim_versions,
 
 ALERT_SCHEMA = ("claim_id long, alert_on date, status string, department string, payer_type string, service_date date, "
                 "open_amount decimal(19,2), decision_due date, closed_on date")
+#: Micro-batches that the files present are dealt into, unless the caller sets the number of files for each.
+BACKLOG_BATCHES = 4
 KPI_COUNTS = ("claims", "paid_claims", "denied_claims", "pending_claims")
 KPI_CENTS = ("billed_cents", "paid_cents")
 
 
 def file_stream(spark: SparkSession, directory: str, schema, glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream over ``directory`` (files matching ``glob``) with a declared
-    schema, one file per micro-batch in arrival order."""
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", "false"))
+                files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``directory`` (files matching ``glob``) with a declared schema, in arrival order.
+
+    A micro-batch takes ``files_per_batch`` files. By default the files present are dealt by size into at most
+    ``BACKLOG_BATCHES`` batches, since each batch costs a pass over what is stored, however small it is.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    files = spark.read.format("binaryFile")
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(directory)
+        reader, files = reader.option("pathGlobFilter", glob), files.option("pathGlobFilter", glob)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(directory)
+    # With room for the largest file, no batch ends before it has its share.
+    total, largest = files.load(directory).agg(F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.max("length"), F.lit(0))).first()
+    return reader.option("maxBytesPerTrigger", total // BACKLOG_BATCHES + largest + 1).parquet(directory)
 
 
 def _run(query) -> None:
@@ -53,10 +57,16 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows of a micro-batch to its own partition of ``path``, in place of those of an earlier try."""
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+
+
 # -- current claims ---------------------------------------------------------------------------
 
 def stream_current_claims(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Merge every claim version seen on the stream into ``target``; returns the current claims."""
     stream = file_stream(spark, source, schemas.CLAIMS, glob, files_per_batch)
     query = (stream.writeStream.foreachBatch(lambda batch, batch_id: add_claim_versions(batch, target))
@@ -68,7 +78,7 @@ def stream_current_claims(spark: SparkSession, source: str, target: str, checkpo
 # -- alerts on ageing claims --------------------------------------------------------------------
 
 def stream_threshold_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, as_of="2025-12-31", glob: str | None = None,
-                            files_per_batch: int = 1, **limits: int) -> DataFrame:
+                            files_per_batch: int | None = None, **limits: int) -> DataFrame:
     """Raise and correct alerts on open claims nearing the age limit while their versions arrive.
 
     Each micro-batch joins the stored versions (``<target>/versions``), and the claims it touched are judged anew.
@@ -100,61 +110,44 @@ def current_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 KPI_DELTA_SCHEMA = ("service_month date, claims long, paid_claims long, denied_claims long, "
                     "pending_claims long, billed_cents long, paid_cents long")
-KPI_STATE_SCHEMA = ("updated_us long, service_month date, status string, billed_cents long, "
-                    "paid_cents long")
-
-
-def _kpi_row(month, status, billed, paid, sign: int) -> dict:
-    return {"service_month": month, "claims": sign,
-            "paid_claims": sign * int(status == "Paid"), "denied_claims": sign * int(status == "Denied"),
-            "pending_claims": sign * int(status == "Pending"),
-            "billed_cents": sign * int(billed), "paid_cents": sign * int(paid)}
-
-
-def claim_version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per claim: when a newer version arrives, retract the old one and add the new one."""
-    newest = None
-    for pdf in batches:
-        top = pdf.loc[pdf["updated_us"].idxmax()]
-        if newest is None or top["updated_us"] > newest["updated_us"]:
-            newest = top
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["updated_us"]:
-        return
-    rows = []
-    if old is not None:
-        rows.append(_kpi_row(old[1], old[2], old[3], old[4], -1))
-    month = newest["service_month"]
-    month = None if pd.isna(month) else month
-    status = None if pd.isna(newest["status"]) else newest["status"]
-    rows.append(_kpi_row(month, status, newest["billed_cents"], newest["paid_cents"], 1))
-    state.update((int(newest["updated_us"]), month, status, int(newest["billed_cents"]),
-                  int(newest["paid_cents"])))
-    yield pd.DataFrame(rows)
+KPI_VERSION_SCHEMA = "claim_id long, updated_at timestamp, service_month date, status string, billed_cents long, paid_cents long"
+
+
+def claim_version_deltas(versions: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes in the monthly sums: claims with a newer version lose the old one and gain the new one.
+
+    ``versions`` holds the versions of this and all earlier batches, with their ``batch``.
+    """
+    version = F.struct("updated_at", "service_month", "status", "billed_cents", "paid_cents")
+    claims = versions.where(F.col("batch") <= batch_id).groupBy("claim_id").agg(
+        F.max(F.when(F.col("batch") < batch_id, version)).alias("old"), F.max(version).alias("new"), F.max("batch").alias("batch"))
+    changes = claims.where((F.col("batch") == batch_id) & ~F.col("old").eqNullSafe(F.col("new"))).select(F.inline(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))))
+    status = {"paid_claims": "Paid", "denied_claims": "Denied", "pending_claims": "Pending"}
+    return changes.where("v IS NOT NULL").groupBy("v.service_month").agg(
+        F.sum("sign").alias("claims"),
+        *[F.sum(F.when(F.col("v.status") == value, F.col("sign")).otherwise(0)).alias(name) for name, value in status.items()],
+        *[F.sum(F.col("sign") * F.col(f"v.{name}")).alias(name) for name in KPI_CENTS])
 
 
 def stream_claim_kpis(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      glob: str | None = None) -> DataFrame:
+                      glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Monthly claim counts and dollars over the current version of each streamed claim."""
-    stream = file_stream(spark, source, schemas.CLAIMS, glob).select(
-        "claim_id", F.unix_micros("updated_at").alias("updated_us"),
-        F.trunc("service_date", "month").alias("service_month"), "status",
+    stream = file_stream(spark, source, schemas.CLAIMS, glob, files_per_batch).select(
+        "claim_id", "updated_at", F.trunc("service_date", "month").alias("service_month"), "status",
         (F.col("billed_amount") * 100).cast("long").alias("billed_cents"),
         (F.col("paid_amount") * 100).cast("long").alias("paid_cents"))
-    deltas = stream.groupBy("claim_id").applyInPandasWithState(
-        claim_version_deltas, KPI_DELTA_SCHEMA, KPI_STATE_SCHEMA, "append", "NoTimeout")
+    versions, sums = f"{target}/versions", f"{target}/sums"
 
-    def write_sums(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("service_month").agg(*[F.sum(name).alias(name) for name in KPI_COUNTS + KPI_CENTS])
-        (sums.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(target))
+    def add_sums(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, batch_id, versions)
+        stored = batch.sparkSession.read.schema(f"{KPI_VERSION_SCHEMA}, batch long").parquet(versions)
+        _write_batch(claim_version_deltas(stored, batch_id), batch_id, sums)
 
-    query = (deltas.writeStream.foreachBatch(write_sums).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(add_sums).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)
-    totals = spark.read.schema(KPI_DELTA_SCHEMA).parquet(target).groupBy("service_month").agg(
+    totals = spark.read.schema(KPI_DELTA_SCHEMA).parquet(sums).groupBy("service_month").agg(
         *[F.sum(name).alias(name) for name in KPI_COUNTS + KPI_CENTS])
     return totals.where(F.col("claims") > 0).select(
         "service_month", *[F.col(c).cast("long") for c in KPI_COUNTS],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -108,7 +109,6 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, workdir):
 
 @pytest.mark.parametrize("n", [1])
 def test_older_version_never_wins(spark, workdir, n):
-    import datetime as dt
     from decimal import Decimal
     from carespark.plans import claims_jobs as jobs
     base = {c: None for c in schemas.CLAIM_COLUMNS}
@@ -135,3 +135,30 @@ def test_streams_leave_tables_of_similar_names_alone(spark, sf0001, workdir):
     claims.write.parquet(f"{workdir}/claims.parquet")
     claims.withColumn("claim_id", -1 - F.col("claim_id")).coalesce(1).write.parquet(f"{workdir}/claims_archive.parquet")
     assert stream_jobs.claims_stream_upsert(spark, workdir).where("claim_id < 0").count() == 0
+
+
+def _many_files(spark, table, target):
+    spark.read.parquet(table).repartition(12).write.parquet(target)
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_kpi_stream_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
+    _many_files(spark, f"{sf0001}/claims.parquet", f"{workdir}/claims.parquet")
+    streamed = stream_jobs.claims_kpi_stream(spark, workdir, f"{workdir}/work")
+    assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
+    claims = spark.read.parquet(f"{workdir}/claims.parquet")
+    assert streamed.agg(F.sum("claims")).first()[0] == claims.select("claim_id").distinct().count()
+
+
+def test_newer_version_takes_the_old_one_out_of_the_sums(spark):
+    # Claim versions made up for the test: (claim, day of the version, month, status, billed, paid, batch).
+    rows = [(1, 5, 1, "Pending", 100, 0, 0), (2, 5, 1, "Pending", 40, 0, 0),
+            (1, 9, 2, "Paid", 100, 90, 1), (2, 1, 1, "Denied", 40, 0, 1), (3, 9, 2, "Denied", 7, None, 1)]
+    stored = spark.createDataFrame(
+        [(c, dt.datetime(2025, 3, day), dt.date(2025, month, 1), *rest) for c, day, month, *rest in rows], f"{feeds.KPI_VERSION_SCHEMA}, batch long")
+    sums = [{tuple(r)[0].month: tuple(r)[1:] for r in feeds.claim_version_deltas(stored, batch).collect()} for batch in (0, 1)]
+    # The late version of claim 2 changes nothing; a second try of the first batch ignores the later one.
+    assert sums == [{1: (2, 0, 0, 2, 140, 0)}, {1: (-1, 0, 0, -1, -100, 0), 2: (2, 1, 1, 0, 107, 90)}]
