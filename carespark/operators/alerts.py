@@ -10,6 +10,8 @@ from carespark.functions.metrics import as_date, is_open, open_amount
 from carespark.operators.claims import version_spans
 from carespark.operators.receivables import utc_date
 
+#: The columns of a claim version that alerts follow from.
+VERSION_COLUMNS = ("claim_id", "updated_at", "status", "department", "payer_type", "service_date", "billed_amount", "paid_amount")
 DETAILS = ("status", "department", "payer_type", "service_date", "open_amount", "decision_due")
 
 
@@ -21,9 +23,8 @@ def threshold_alerts(claims: DataFrame, as_of="2025-12-31", age: int = 90, lead:
     versions alone: one that arrives late corrects the alert or withdraws it.
     """
     last = as_date(as_of)
-    columns = ["claim_id", "updated_at", "status", "department", "payer_type", "service_date", "billed_amount", "paid_amount"]
     # Each version is due over at most one span of days, and the spans of a claim's versions do not overlap.
-    due = (version_spans(claims.select(*columns)).where(is_open())
+    due = (version_spans(claims.select(*VERSION_COLUMNS)).where(is_open())
            .withColumn("begin", F.greatest(utc_date("updated_at"), F.date_add("service_date", age - lead)))
            .withColumn("stop", F.coalesce(utc_date("valid_to"), F.date_add(last, 1)))
            .where(F.col("service_date").isNotNull() & (F.col("begin") < F.col("stop")) & (F.col("begin") <= last)))

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from carespark import schemas
 from carespark.operators import participants as P
 from carespark.operators import trees
-from carespark.operators.alerts import threshold_alerts
+from carespark.operators.alerts import VERSION_COLUMNS, threshold_alerts
 from carespark.operators.versions import latest_version
-from carespark.plans.claims_jobs import add_claim_versions, read_claim_versions, read_current_claims
+from carespark.plans.claims_jobs import add_claim_versions, read_current_claims
 
+ALERT_VERSION_SCHEMA = ("claim_id long, updated_at timestamp, status string, department string, payer_type string, service_date date, "
+                        "billed_amount decimal(18,2), paid_amount decimal(18,2)")
 ALERT_SCHEMA = ("claim_id long, alert_on date, status string, department string, payer_type string, service_date date, "
                 "open_amount decimal(19,2), decision_due date, closed_on date")
 #: Micro-batches that the files present are dealt into, unless the caller sets the number of files for each.
@@ -81,18 +83,18 @@ def stream_threshold_alerts(spark: SparkSession, source: str, target: str, check
                             files_per_batch: int | None = None, **limits: int) -> DataFrame:
     """Raise and correct alerts on open claims nearing the age limit while their versions arrive.
 
-    Each micro-batch joins the stored versions (``<target>/versions``), and the claims it touched are judged anew.
-    Their alerts, or rows without ``alert_on`` where none holds any more, go to the batch's own partition of
-    ``<target>/alerts``, which a replay replaces. A claim's row of the latest batch counts.
+    Each micro-batch joins the stored versions (``<target>/versions``, only the columns that alerts follow from), and
+    the claims it touched are judged anew. Their alerts, or rows without ``alert_on`` where none holds any more, go to
+    ``<target>/alerts``. Both tables have a partition per batch, which a replay replaces. A claim's row of the latest batch counts.
     """
     versions, alerts = f"{target}/versions", f"{target}/alerts"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        add_claim_versions(batch, versions)
-        touched = batch.select("claim_id").distinct()
-        known = read_claim_versions(batch.sparkSession, versions).join(touched, "claim_id", "left_semi")
-        (touched.join(threshold_alerts(known, as_of, **limits), "claim_id", "left").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(alerts))
+        _write_batch(batch.select(*VERSION_COLUMNS), batch_id, versions)
+        stored = batch.sparkSession.read.schema(f"{ALERT_VERSION_SCHEMA}, batch long").parquet(versions).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("claim_id").distinct()
+        known = stored.join(touched, "claim_id", "left_semi")
+        _write_batch(touched.join(threshold_alerts(known, as_of, **limits), "claim_id", "left"), batch_id, alerts)
 
     query = (file_stream(spark, source, schemas.CLAIMS, glob, files_per_batch).writeStream.foreachBatch(judge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

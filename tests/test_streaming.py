@@ -162,3 +162,9 @@ def test_newer_version_takes_the_old_one_out_of_the_sums(spark):
     sums = [{tuple(r)[0].month: tuple(r)[1:] for r in feeds.claim_version_deltas(stored, batch).collect()} for batch in (0, 1)]
     # The late version of claim 2 changes nothing; a second try of the first batch ignores the later one.
     assert sums == [{1: (2, 0, 0, 2, 140, 0)}, {1: (-1, 0, 0, -1, -100, 0), 2: (2, 1, 1, 0, 107, 90)}]
+
+
+def test_alerts_take_a_backlog_in_few_batches(spark, sf0001, workdir):
+    _many_files(spark, f"{sf0001}/claims.parquet", f"{workdir}/claims.parquet")
+    stream_jobs.ar_threshold_alerts_stream(spark, workdir, f"{workdir}/work")
+    assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
