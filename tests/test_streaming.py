@@ -168,3 +168,10 @@ def test_alerts_take_a_backlog_in_few_batches(spark, sf0001, workdir):
     _many_files(spark, f"{sf0001}/claims.parquet", f"{workdir}/claims.parquet")
     stream_jobs.ar_threshold_alerts_stream(spark, workdir, f"{workdir}/work")
     assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
+
+
+def test_scoring_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
+    _many_files(spark, f"{sf0001}/participant_records.parquet", f"{workdir}/participant_records.parquet")
+    spark.read.parquet(f"{sf0001}/risk_model_nodes.parquet").write.parquet(f"{workdir}/risk_model_nodes.parquet")
+    stream_jobs.score_submission_stream(spark, workdir, f"{workdir}/work")
+    assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
