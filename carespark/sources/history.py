@@ -8,7 +8,7 @@ therefore all end in the same rows, without a log of what was loaded.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,10 @@ def stored_versions(spark: SparkSession, target: str, schema: StructType) -> Dat
 def add_versions(rows: DataFrame, target: str, key: str, version: str) -> None:
     """Append the rows of ``rows`` whose key and version are not stored at ``target`` yet.
 
-    Only the two columns that tell versions apart are read from the stored table.
+    Only the two columns that tell versions apart are read from the stored table. They are shuffled together
+    with the new rows, which therefore move once.
     """
-    held = stored_versions(rows.sparkSession, target, rows.schema).select(F.col(key).alias("_key"), F.col(version).alias("_version"))
-    known = F.col(key).eqNullSafe(F.col("_key")) & F.col(version).eqNullSafe(F.col("_version"))
-    rows.dropDuplicates([key, version]).join(held, known, "left_anti").write.mode("append").parquet(target)
+    held = stored_versions(rows.sparkSession, target, rows.schema).select(key, version, F.lit(True).alias("_held"))
+    copies = Window.partitionBy(key, version).orderBy(F.col("_held").desc())
+    (rows.withColumn("_held", F.lit(False)).unionByName(held, allowMissingColumns=True).withColumn("_copy", F.row_number().over(copies))
+     .where("_copy = 1 AND NOT _held").drop("_copy", "_held").write.mode("append").parquet(target))

@@ -13,6 +13,7 @@ from carespark import schemas
 from carespark.operators import claims as C
 from carespark.operators import participants as P
 from carespark.operators import trees
+from carespark.plans import claims_jobs as jobs
 from carespark.plans import stream_jobs
 from carespark.plans import trial_reports as T
 from carespark.streaming import feeds
@@ -95,7 +96,6 @@ def test_submission_stream_scores_each_distinct_submission_once(spark, sf0001, w
 
 
 def test_upsert_rerun_changes_nothing(spark, sf0001, workdir):
-    from carespark.plans import claims_jobs as jobs
     raw = spark.read.schema(schemas.CLAIMS).parquet(f"{sf0001}/claims.parquet")
     target = f"{workdir}/t"
     jobs.add_claim_versions(raw, target)
@@ -110,7 +110,6 @@ def test_upsert_rerun_changes_nothing(spark, sf0001, workdir):
 @pytest.mark.parametrize("n", [1])
 def test_older_version_never_wins(spark, workdir, n):
     from decimal import Decimal
-    from carespark.plans import claims_jobs as jobs
     base = {c: None for c in schemas.CLAIM_COLUMNS}
 
     def row(at, status):
@@ -175,3 +174,14 @@ def test_scoring_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
     spark.read.parquet(f"{sf0001}/risk_model_nodes.parquet").write.parquet(f"{workdir}/risk_model_nodes.parquet")
     stream_jobs.score_submission_stream(spark, workdir, f"{workdir}/work")
     assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
+
+
+def test_claims_upsert_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
+    _many_files(spark, f"{sf0001}/claims.parquet", f"{workdir}/claims.parquet")
+    stream_jobs.claims_stream_upsert(spark, workdir, f"{workdir}/work")
+    assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
+    # Merging all of it again adds no version.
+    stored = jobs.read_claim_versions(spark, f"{workdir}/work/table")
+    before = stored.count()
+    jobs.add_claim_versions(spark.read.parquet(f"{workdir}/claims.parquet"), f"{workdir}/work/table")
+    assert jobs.read_claim_versions(spark, f"{workdir}/work/table").count() == before
