@@ -359,6 +359,9 @@ def similar_components(documents: DataFrame, width: int = 3, percent: int = 90,
                         "doc_id", "shingles")
                 .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
                 .mapInArrow(_scan_families(percent), "a long, b long"))
+    # Stored first: the component search would else run in the same tasks, with a second Python worker for each,
+    # and an executor keeps its workers for all later stages.
+    overlaps = overlaps.checkpoint()
 
     links = overlaps.union(found.where("exact").select("a", "b")).union(copies)
     components = connected_components(links)

@@ -14,7 +14,7 @@ one. Neighbouring windows mostly agree and form a run. The rounds, each over lon
    of a common string.
 
 Everything is decided on the input text. Work and traffic grow with the corpus, and copies of a
-run are reduced to one per batch before they are shuffled.
+run are reduced to one per portion of text before they are shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carespark.llm.textbytes import U64, combine, mix, rolling_names, text_slices
+from carespark.llm.textbytes import U64, combine, mix, release_memory, rolling_names, text_slices
 
 _RUNS = "key long, whole long, doc_id long, start int, extra int, repeated boolean"
 _FOUND = "key long, doc_id long, start int, extra int, repeated boolean"
@@ -38,6 +38,8 @@ _WINDOWS = "name long, doc_id long, start int"
 
 #: Runs of one short string whose windows a task ranks at a time.
 BLOCK = 1 << 14
+#: Text that a task works on at a time; what it derives from a text takes several times its size.
+PORTION_BYTES = 1 << 22
 
 
 def _smallest(names: np.ndarray, width: int) -> np.ndarray:
@@ -96,9 +98,9 @@ def _new(*columns: np.ndarray) -> np.ndarray:
 
 def _sample(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for portion, _, _ in text_slices(batches, max_bytes=PORTION_BYTES):
             parts = []
-            for rows, data, offsets in text_slices(iter([batch])):
+            for rows, data, offsets in text_slices(iter([portion])):
                 key, whole, first, last = _runs(data, offsets, length)
                 row = np.searchsorted(offsets, first, side="right") - 1
                 ids = rows.column("doc_id").to_numpy()[row]
@@ -109,7 +111,7 @@ def _sample(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             order = np.lexsort((start, ids, whole, key))
             key, whole, ids, start, extra = (c[order] for c in (key, whole, ids, start, extra))
             repeated = ~_new(key, whole)
-            # Copies inside the batch are settled; they travel under scattered keys.
+            # Copies inside the portion are settled; they travel under scattered keys.
             key = np.where(repeated, mix(ids.astype(np.uint64) * U64(1 << 32) + start.astype(np.uint64)), key)
             yield _frame(_RUNS, key, whole, ids, start, extra, repeated)
     return run
@@ -225,6 +227,8 @@ def _rank_windows(length: int, block: int, firsts: bool) -> Callable[[Iterator[p
             held.append(batch.slice(cut))
         if held:
             yield settle(pa.Table.from_batches(held))
+            held.clear()
+        release_memory()
     return run
 
 
@@ -299,7 +303,7 @@ def removal_report(documents: DataFrame, length: int = 100) -> DataFrame:
     runs, and the SHA-256 of the bytes that remain.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in text_slices(batches, max_bytes=PORTION_BYTES):
             rows = []
             for doc_id, text, spans in zip(*(c.to_pylist() for c in (
                     batch.column("doc_id"), batch.column("text").cast(pa.binary()), batch.column("spans"))), strict=True):
@@ -321,7 +325,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     A character that a cut splits is dropped. A NULL text stays NULL.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in text_slices(batches, max_bytes=PORTION_BYTES):
             texts = [None if text is None else b"".join(_kept_parts(text, spans, length)[0]).decode("utf-8", "ignore")
                      for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                             batch.column("spans").to_pylist(), strict=True)]
