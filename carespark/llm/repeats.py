@@ -257,14 +257,8 @@ def _window_names(data: np.ndarray, positions: np.ndarray, length: int, block: i
     return out
 
 
-def repeated_spans(documents: DataFrame, length: int = 100, block: int = BLOCK) -> DataFrame:
-    """Documents with the windows to remove: ``doc_id, text, spans``.
-
-    ``spans`` is an array of (start, extra): the ``length`` bytes at ``start`` and at each of the
-    next ``extra`` positions occur earlier in the corpus. NULL when there are none. ``doc_id`` must
-    be unique and not NULL; a NULL text counts as empty. An empty table gives an empty result. ``block``
-    bounds the runs that a task holds; it does not change the result.
-    """
+def find_spans(documents: DataFrame, length: int, block: int = BLOCK) -> DataFrame:
+    """The windows to remove of each document that has any: ``doc_id, spans``; see ``repeated_spans``."""
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     texts = documents.select("doc_id", "text")
@@ -272,13 +266,25 @@ def repeated_spans(documents: DataFrame, length: int = 100, block: int = BLOCK)
              .repartition("key").sortWithinPartitions("key", "whole", "doc_id", "start")
              .mapInArrow(_rank_runs(block), _FOUND)
              .groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "extra", "repeated")).alias("runs")))
-    pieces = (texts.join(found, "doc_id", "left").mapInArrow(_cut_pieces(length), _PIECES)
+    # With all their columns, as the caller joins the documents once more: Spark then shuffles them only once.
+    pieces = (documents.join(found, "doc_id", "left").mapInArrow(_cut_pieces(length), _PIECES)
               .repartition("key").sortWithinPartitions("key", "doc_id", "start"))
     across = (pieces.mapInArrow(_rank_windows(length, block, firsts=True), _WINDOWS)
               .repartition("name").sortWithinPartitions("name", "doc_id", "start").mapInArrow(_later_windows, _SPANS))
-    spans = (pieces.mapInArrow(_rank_windows(length, block, firsts=False), _SPANS).union(across)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "extra")).alias("spans")))
-    return texts.join(spans, "doc_id", "left")
+    return (pieces.mapInArrow(_rank_windows(length, block, firsts=False), _SPANS).union(across)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "extra")).alias("spans")))
+
+
+def repeated_spans(documents: DataFrame, length: int = 100, block: int = BLOCK) -> DataFrame:
+    """Documents with the windows to remove: ``doc_id, text, spans``.
+
+    ``spans`` is an array of (start, extra): the ``length`` bytes at ``start`` and at each of the
+    next ``extra`` positions occur earlier in the corpus. NULL when there are none. ``doc_id`` must
+    be unique and not NULL; a NULL text counts as empty. An empty table gives an empty result. ``block``
+    bounds the runs that a task holds; it does not change the result.
+    """
+    texts = documents.select("doc_id", "text")
+    return texts.join(find_spans(texts, length, block), "doc_id", "left")
 
 
 def _kept_parts(text: bytes, spans: list[dict] | None, length: int) -> tuple[list[bytes], int]:
@@ -324,12 +330,14 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     A character that a cut splits is dropped. A NULL text stays NULL.
     """
+    columns = documents.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, _ in text_slices(batches, max_bytes=PORTION_BYTES):
             texts = [None if text is None else b"".join(_kept_parts(text, spans, length)[0]).decode("utf-8", "ignore")
                      for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                                             batch.column("spans").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
-                                             names=["doc_id", "text"])
-    cut = repeated_spans(documents, length).mapInArrow(run, "doc_id long, text string")
-    return documents.drop("text").join(cut, "doc_id").select(documents.columns)
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(columns)
+    documents = documents.where("doc_id IS NOT NULL")
+    return documents.join(find_spans(documents, length), "doc_id", "left").mapInArrow(run, documents.schema)
