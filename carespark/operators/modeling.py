@@ -33,6 +33,8 @@ THRESHOLD = 0.30
 SEED = 42
 #: Training rows per partition. Every tree takes several short jobs, which many small tasks would slow down.
 ROWS_PER_PARTITION = 50_000
+#: From this many partitions on they grow instead, up to ``MOST_ROWS`` each: every task of every job reports to the driver.
+ENOUGH_PARTITIONS, MOST_ROWS = 24, 1_000_000
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -102,14 +104,18 @@ def weighted(train: DataFrame, label: str = "dropout") -> DataFrame:
     return train.join(F.broadcast(weights), label)
 
 
+def partitions_for(rows: int) -> int:
+    """Partitions for a number of training rows; it depends on nothing else, so a model can be repeated anywhere."""
+    return max(min(rows // ROWS_PER_PARTITION + 1, ENOUGH_PARTITIONS), -(-rows // MOST_ROWS))
+
+
 def dealt(rows: DataFrame) -> DataFrame:
     """Rows dealt and sorted by participant.
 
     Split points come from a seeded sample that depends on where rows lie, so the same rows give the
     same model.
     """
-    partitions = rows.count() // ROWS_PER_PARTITION + 1
-    return rows.repartition(partitions, "participant_id").sortWithinPartitions("participant_id")
+    return rows.repartition(partitions_for(rows.count()), "participant_id").sortWithinPartitions("participant_id")
 
 
 def fit_model(train: DataFrame, params: GbtParams | ForestParams, stats: FeatureStats | None = None) -> PipelineModel:

@@ -165,3 +165,7 @@ def test_changed_tables_get_another_default_model(spark, workdir, sf0001):
     assert first == ml.default_home(spark, workdir)
     spark.read.parquet(f"{sf0001}/enrollments.parquet").limit(1).write.mode("append").parquet(f"{workdir}/enrollments.parquet")
     assert first != ml.default_home(spark, workdir)
+
+
+def test_large_training_sets_get_larger_partitions():
+    assert [M.partitions_for(rows) for rows in (0, 60_000, 1_000_000, 9_000_000, 100_000_000)] == [1, 2, 21, 24, 100]
