@@ -15,6 +15,9 @@ a checkpoint, so a restart resumes from the last committed batch:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,9 @@ ALERT_SCHEMA = ("claim_id long, alert_on date, status string, department string,
                 "open_amount decimal(19,2), decision_due date, closed_on date")
 #: Micro-batches that the files present are dealt into, unless the caller sets the number of files for each.
 BACKLOG_BATCHES = 4
+#: Partitions of a stream's state at most. Each of its tasks reports a figure for every one of them, so what reaches Spark's
+#: driver grows with their square. A checkpoint keeps the number it began with.
+STATE_PARTITIONS = 48
 KPI_COUNTS = ("claims", "paid_claims", "denied_claims", "pending_claims")
 KPI_CENTS = ("billed_cents", "paid_cents")
 
@@ -53,6 +59,18 @@ def file_stream(spark: SparkSession, directory: str, schema, glob: str | None =
     return reader.option("maxBytesPerTrigger", total // BACKLOG_BATCHES + largest + 1).parquet(directory)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Streams started within have ``most`` state partitions at most; they copy the session's settings as they start."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -161,7 +179,7 @@ def stream_claim_kpis(spark: SparkSession, source: str, target: str, checkpoint:
 
 def stream_submission_scores(spark: SparkSession, source: str, model: trees.TreeModel, sink: str,
                              checkpoint: str, threshold: float = trees.DEFAULT_THRESHOLD,
-                             glob: str | None = None) -> DataFrame:
+                             glob: str | None = None, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
     """Score each distinct submission once as it arrives; append to a Parquet sink."""
     stream = file_stream(spark, source, schemas.PARTICIPANT_RECORDS, glob)
     distinct = stream.dropDuplicates(["participant_id", "submitted_at"])
@@ -169,8 +187,9 @@ def stream_submission_scores(spark: SparkSession, source: str, model: trees.Tree
     scored = trees.score(cleaned, model, threshold).select(
         "participant_id", "submitted_at", "received_at", "margin", "probability", "prediction",
         "risk_bucket")
-    query = (scored.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", sink)
-             .trigger(availableNow=True).start())
+    with _state_partitions(spark, state_partitions):
+        query = (scored.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).option("path", sink)
+                 .trigger(availableNow=True).start())
     _run(query)
     return spark.read.parquet(sink)

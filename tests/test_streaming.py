@@ -176,6 +176,19 @@ def test_scoring_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
     assert 1 < _batches(f"{workdir}/work/checkpoint") <= feeds.BACKLOG_BATCHES
 
 
+def test_scoring_state_stays_in_few_partitions(spark, sf0001, workdir):
+    name = "spark.sql.shuffle.partitions"
+    before, many = spark.conf.get(name), str(feeds.STATE_PARTITIONS + 12)
+    spark.conf.set(name, many)
+    try:
+        scored = stream_jobs.score_submission_stream(spark, sf0001, workdir)
+        assert spark.conf.get(name) == many
+    finally:
+        spark.conf.set(name, before)
+    assert len([n for n in os.listdir(f"{workdir}/checkpoint/state/0") if n.isdigit()]) == feeds.STATE_PARTITIONS
+    assert scored.count() == spark.read.parquet(f"{sf0001}/participant_records.parquet").select("participant_id", "submitted_at").distinct().count()
+
+
 def test_claims_upsert_takes_a_backlog_in_few_batches(spark, sf0001, workdir):
     _many_files(spark, f"{sf0001}/claims.parquet", f"{workdir}/claims.parquet")
     stream_jobs.claims_stream_upsert(spark, workdir, f"{workdir}/work")
