@@ -35,6 +35,8 @@ SEED = 42
 ROWS_PER_PARTITION = 50_000
 #: From this many partitions on they grow instead, up to ``MOST_ROWS`` each: every task of every job reports to the driver.
 ENOUGH_PARTITIONS, MOST_ROWS = 24, 1_000_000
+#: Rows that parallel fits hold together. Each keeps its own rows in memory for every tree and reads them from disk where they don't fit.
+ROWS_AT_ONCE = 2_500_000
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -109,6 +111,11 @@ def partitions_for(rows: int) -> int:
     return max(min(rows // ROWS_PER_PARTITION + 1, ENOUGH_PARTITIONS), -(-rows // MOST_ROWS))
 
 
+def fits_at_once(rows: int) -> int:
+    """Fits to run in parallel on ``rows`` rows each: many small ones, since a tree is mostly waiting then, but few large ones."""
+    return max(3, min(12, ROWS_AT_ONCE // max(rows, 1)))
+
+
 def dealt(rows: DataFrame) -> DataFrame:
     """Rows dealt and sorted by participant.
 
@@ -174,15 +181,18 @@ def encode_folds(train: DataFrame, path: str, folds: int = 3) -> DataFrame:
 
     Statistics and class weights of a fold come from the rows that its models are fitted on.
     """
-    dealt_rows = assign_folds(train, folds).withColumn("label", F.col("dropout").cast("double")).checkpoint()
-    for fold in range(folds):
+    cleaned = ClinicalRules().transform(assign_folds(train, folds)).select(
+        *P.clean_columns(), "dropout", F.col("dropout").cast("double").alias("label"), "fold").checkpoint()
+
+    def encode(fold: int) -> None:
         held = F.col("fold") == fold
-        rules = ClinicalRules()
-        stats = fit_feature_stats(rules.transform(dealt_rows.where(~held)))
-        weights = class_weights(dealt_rows.where(~held).select("dropout")).select("dropout", "weight")
-        encoded = with_features(rules.transform(dealt_rows), stats).withColumn("held", held)
+        stats = fit_feature_stats(cleaned.where(~held))
+        weights = class_weights(cleaned.where(~held).select("dropout")).select("dropout", "weight")
+        encoded = with_features(cleaned, stats).withColumn("held", held)
         (dealt(encoded.join(F.broadcast(weights), "dropout", "left").select("participant_id", "dropout", "label", "weight", "features", "held"))
          .write.mode("overwrite").parquet(f"{path}/fold={fold}"))
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        list(pool.map(encode, range(folds)))
     return train.sparkSession.read.parquet(path)
 
 
@@ -209,11 +219,11 @@ def _held_out_scores(encoded: DataFrame, fold: int, params: GbtParams | ForestPa
 
 
 def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams | ForestParams] = DEFAULT_GRID,
-                   folds: int = 3, parallelism: int = 12) -> list[dict]:
+                   folds: int = 3, parallelism: int | None = None) -> list[dict]:
     """Mean and deviation of ROC-AUC and mean recall over the folds, one entry per candidate of ``grid``.
 
     Candidates that differ only in their number of boosted trees share one fit per fold. Fits run in
-    parallel threads over one written table.
+    parallel threads over one written table, as many as ``fits_at_once`` says unless ``parallelism`` is given.
     """
     encoded = encode_folds(train, f"{work_dir}/folds", folds)
     fits: dict[tuple, list[int]] = {}
@@ -227,7 +237,7 @@ def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams | Fores
         scores = _held_out_scores(encoded, fold, params, sizes, f"{work_dir}/fits/{number}-{fold}")
         return scores.select("*", F.lit(number).alias("fit"), F.lit(fold).alias("fold"))
     tasks = [(number, key, fold) for number, key in enumerate(fits) for fold in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or fits_at_once(encoded.count() // folds)) as pool:
         scores = reduce(DataFrame.union, pool.map(run, tasks))
     measured: dict[tuple, list] = {}
     for row in quality_by(scores, ["fit", "num_trees", "fold"], THRESHOLD).collect():

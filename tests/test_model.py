@@ -169,3 +169,7 @@ def test_changed_tables_get_another_default_model(spark, workdir, sf0001):
 
 def test_large_training_sets_get_larger_partitions():
     assert [M.partitions_for(rows) for rows in (0, 60_000, 1_000_000, 9_000_000, 100_000_000)] == [1, 2, 21, 24, 100]
+
+
+def test_large_fits_run_few_at_once():
+    assert [M.fits_at_once(rows) for rows in (0, 100_000, 500_000, 7_000_000)] == [12, 12, 5, 3]
