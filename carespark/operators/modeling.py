@@ -36,7 +36,9 @@ ROWS_PER_PARTITION = 50_000
 #: From this many partitions on they grow instead, up to ``MOST_ROWS`` each: every task of every job reports to the driver.
 ENOUGH_PARTITIONS, MOST_ROWS = 24, 1_000_000
 #: Rows that parallel fits hold together. Each keeps its own rows in memory for every tree and reads them from disk where they don't fit.
-ROWS_AT_ONCE = 2_500_000
+ROWS_AT_ONCE = 5_000_000
+#: Rows per task of a boosted fit that runs beside others: the fits fill the cluster together, and every level of every tree is a job.
+ROWS_PER_TASK = 200_000
 
 
 class ClinicalRules(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -116,6 +118,11 @@ def fits_at_once(rows: int) -> int:
     return max(3, min(12, ROWS_AT_ONCE // max(rows, 1)))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions of about ``ROWS_PER_TASK``, however many files they are read from."""
+    return rows.coalesce(rows.count() // ROWS_PER_TASK + 1)
+
+
 def dealt(rows: DataFrame) -> DataFrame:
     """Rows dealt and sorted by participant.
 
@@ -202,8 +209,8 @@ def _held_out_scores(encoded: DataFrame, fold: int, params: GbtParams | ForestPa
     Boosting adds trees one by one, so the first 50 of 100 trees are the model of 50 trees.
     """
     rows = encoded.where(F.col("fold") == fold).withColumn("vector", array_to_vector("features"))
-    model = classifier(params).setFeaturesCol("vector").fit(rows.where("not held"))
-    held = rows.where("held")
+    fitted, held = rows.where("not held"), rows.where("held")
+    model = classifier(params).setFeaturesCol("vector").fit(fitted if isinstance(params, ForestParams) else in_few_tasks(fitted))
     if isinstance(params, ForestParams):
         scores = model.transform(held).select(F.lit(params.num_trees).alias("num_trees"), "dropout", vector_to_array("probability")[1].alias("probability"))
     else:
@@ -236,8 +243,9 @@ def cross_validate(train: DataFrame, work_dir: str, grid: list[GbtParams | Fores
         params = ForestParams(depth, max(sizes)) if step is None else GbtParams(depth, max(sizes), step)
         scores = _held_out_scores(encoded, fold, params, sizes, f"{work_dir}/fits/{number}-{fold}")
         return scores.select("*", F.lit(number).alias("fit"), F.lit(fold).alias("fold"))
-    tasks = [(number, key, fold) for number, key in enumerate(fits) for fold in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism or fits_at_once(encoded.count() // folds)) as pool:
+    # Deep trees take longest, so they start first.
+    tasks = sorted(((number, key, fold) for number, key in enumerate(fits) for fold in range(folds)), key=lambda task: -task[1][1])
+    with ThreadPoolExecutor(max_workers=parallelism or fits_at_once(encoded.where("not held").count() // folds)) as pool:
         scores = reduce(DataFrame.union, pool.map(run, tasks))
     measured: dict[tuple, list] = {}
     for row in quality_by(scores, ["fit", "num_trees", "fold"], THRESHOLD).collect():

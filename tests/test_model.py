@@ -172,4 +172,13 @@ def test_large_training_sets_get_larger_partitions():
 
 
 def test_large_fits_run_few_at_once():
-    assert [M.fits_at_once(rows) for rows in (0, 100_000, 500_000, 7_000_000)] == [12, 12, 5, 3]
+    assert [M.fits_at_once(rows) for rows in (0, 100_000, 500_000, 7_000_000)] == [12, 12, 10, 3]
+
+
+def test_parallel_boosted_fits_run_in_few_tasks(spark, monkeypatch):
+    """Rows in twelve small partitions are fitted in as many tasks as their number asks for, and none is lost."""
+    rows = spark.range(1_200).repartition(12)
+    assert M.in_few_tasks(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 500)
+    few = M.in_few_tasks(rows)
+    assert few.rdd.getNumPartitions() == 3 and few.agg(F.count_distinct("id")).first()[0] == 1_200
